@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vigil import config
-from vigil.operators import history, owners, report, rules, staging
+from vigil.operators import (
+    analytics, anomaly, approx, history, identity, owners, quality, report, rules, staging)
 from vigil.plans.warehouse import Warehouse
 from vigil.sources.tables import read_raw_tables
 
@@ -170,3 +171,154 @@ def report_rows(wh: Warehouse, report_dt=config.DEFAULT_REPORT_DT) -> DataFrame:
         rules.fraud_city_hop(fact, own, wh.terminal_history, report_dt),
         rules.fraud_amount_guess(fact, own, report_dt),
     ])
+
+
+def fraud_report_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four coded rules' hits for the default report date, without writing them."""
+    return report_rows(warehouse(spark, tables_dir))
+
+
+# Summaries of the report
+
+def fraud_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hits per coded rule and in total."""
+    return report.fraud_counts(report_rows(warehouse(spark, tables_dir)))
+
+
+def fraud_hits_by_holder(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report summarised per passport."""
+    return report.fraud_hits_by_holder(report_rows(warehouse(spark, tables_dir)))
+
+
+def fraud_daily_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report rows per transaction day and rule."""
+    return report.fraud_daily_trend(report_rows(warehouse(spark, tables_dir)))
+
+
+def rule_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often two rules flag the same client at the same moment."""
+    return report.rule_overlap(report_rows(warehouse(spark, tables_dir)))
+
+
+# Operational summaries
+
+def _located_fact(wh: Warehouse) -> DataFrame:
+    return history.attach_terminal_version(wh.fact_transactions, wh.terminal_history)
+
+
+def terminal_daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily operations, failures and turnover per terminal."""
+    return analytics.terminal_daily_volume(warehouse(spark, tables_dir).fact_transactions)
+
+
+def city_daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily operations, cards and turnover per city as located on each day."""
+    return analytics.city_daily_volume(_located_fact(warehouse(spark, tables_dir)))
+
+
+def card_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per card and day: operations, failures, time span and largest amount."""
+    return analytics.card_daily_activity(warehouse(spark, tables_dir).fact_transactions)
+
+
+def failure_rate_by_terminal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of failed operations per terminal."""
+    return analytics.failure_rate_by_terminal(warehouse(spark, tables_dir).fact_transactions)
+
+
+def top_failing_terminals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, the ten terminals with most failures."""
+    return analytics.top_failing_terminals(warehouse(spark, tables_dir).fact_transactions)
+
+
+def blacklist_size_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Growth of the blacklist after each blacklist file."""
+    wh = warehouse(spark, tables_dir)
+    return analytics.blacklist_size_by_day(wh.fact_blacklist, wh.staged_blacklist)
+
+
+def holder_portfolio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per client: accounts, cards, ended contracts and operations."""
+    wh = warehouse(spark, tables_dir)
+    return analytics.holder_portfolio(wh.dim_clients, wh.dim_accounts, wh.dim_cards,
+                                      wh.fact_transactions)
+
+
+def daily_operation_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily totals per operation type and result."""
+    return analytics.daily_operation_totals(warehouse(spark, tables_dir).fact_transactions)
+
+
+def expired_account_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account, use of its cards after the contract ended."""
+    wh = warehouse(spark, tables_dir)
+    return analytics.expired_account_usage(wh.fact_transactions, wh.dim_cards, wh.dim_accounts)
+
+
+# Data quality
+
+def check_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Violations of key, required-value, length and amount rules in the inputs."""
+    raw = read_raw_tables(spark, tables_dir)
+    return quality.check_constraints({
+        "card_transactions": raw.card_transactions,
+        "terminal_snapshots": raw.terminal_snapshots,
+        "passport_blacklist": raw.passport_blacklist,
+        "bank_cards": raw.bank_cards,
+        "bank_accounts": raw.bank_accounts,
+        "account_holders": raw.account_holders,
+    })
+
+
+def orphan_references(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """References that lead nowhere, per kind."""
+    wh = warehouse(spark, tables_dir)
+    located = history.attach_terminal_version(
+        wh.fact_transactions.select("transaction_id", "transaction_date", "terminal"),
+        wh.terminal_history)
+    return quality.orphan_references(wh.fact_transactions, located, wh.dim_cards,
+                                     wh.dim_accounts, wh.dim_clients)
+
+
+def duplicate_transaction_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transaction ids delivered more than once."""
+    return quality.duplicate_transaction_deliveries(
+        read_raw_tables(spark, tables_dir).card_transactions)
+
+
+def late_transaction_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows delivered after their operation's day, by file date and delay."""
+    return quality.late_transaction_rows(read_raw_tables(spark, tables_dir).card_transactions)
+
+
+# Approximate answers and models
+
+def approx_distinct_cards_per_terminal_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct cards per terminal and day."""
+    return approx.approx_distinct_cards_per_terminal_day(
+        warehouse(spark, tables_dir).fact_transactions)
+
+
+def approx_amount_quantiles_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated amount percentiles of successful operations per city."""
+    return approx.approx_amount_quantiles_by_city(_located_fact(warehouse(spark, tables_dir)))
+
+
+def approx_heavy_terminals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Terminals carrying at least one percent of all operations."""
+    return approx.approx_heavy_terminals(warehouse(spark, tables_dir).fact_transactions)
+
+
+def sampled_review_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A repeatable one-percent sample of fact transactions."""
+    return approx.sampled_review_set(warehouse(spark, tables_dir).fact_transactions)
+
+
+def shared_identity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clients linked by shared phone numbers or passports."""
+    return identity.shared_identity_groups(warehouse(spark, tables_dir).dim_clients)
+
+
+def amount_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per operation, how unusual its amount, hour and city are for its card."""
+    return anomaly.amount_anomaly_scores(_located_fact(warehouse(spark, tables_dir)))
