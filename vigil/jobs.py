@@ -14,7 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from vigil import config
 from vigil.operators import (
     analytics, anomaly, approx, history, identity, owners, quality, report, rules, staging)
+from vigil.plans import daily
+from vigil.plans.storage import Store, create_warehouse_tables
 from vigil.plans.warehouse import Warehouse
+from vigil.session import scratch_dir
 from vigil.sources.tables import read_raw_tables
 
 
@@ -322,3 +325,76 @@ def shared_identity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def amount_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per operation, how unusual its amount, hour and city are for its card."""
     return anomaly.amount_anomaly_scores(_located_fact(warehouse(spark, tables_dir)))
+
+
+# Pipeline runs. Each writes a fresh warehouse under the shared checkpoint folder.
+
+def discover_daily_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered files of the three feeds with their dates, in date order."""
+    return daily.discover_daily_files(read_raw_tables(spark, tables_dir))
+
+
+def _fresh_store(spark: SparkSession, name: str) -> Store:
+    root = scratch_dir(spark, name)
+    create_warehouse_tables(spark, root)
+    return Store(spark, root)
+
+
+def extract_source_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Copy the source tables whole into staging; rows copied per table."""
+    raw = read_raw_tables(spark, tables_dir)
+    store = _fresh_store(spark, "extract")
+    daily.refresh_dimensions(store, raw)
+    return staging.rows_per_table({
+        "bank_cards": store.read("stg_cards"),
+        "bank_accounts": store.read("stg_accounts"),
+        "account_holders": store.read("stg_clients"),
+    })
+
+
+def ingest_new_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage the files the delivered ledger does not show as processed; the ledger rows added."""
+    raw = read_raw_tables(spark, tables_dir)
+    store = _fresh_store(spark, "ingest")
+    store.append("meta_load_files", raw.load_history)
+    todo = daily.materialize_file_list(
+        daily.new_files(daily.discover_daily_files(raw), store.read("meta_load_files")))
+    return daily.load_files(store, raw, todo, config.DEFAULT_REPORT_DT, stage_only=True)
+
+
+def resume_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the stopped runs' warehouse from the ledger, then load what is missing."""
+    raw = read_raw_tables(spark, tables_dir)
+    store = _fresh_store(spark, "resume")
+    store.append("meta_load_files", raw.load_history)
+    done = daily.materialize_file_list(daily.discover_daily_files(raw).join(
+        daily.processed_files(raw.load_history), "file_name", "left_semi"))
+    daily.load_files(store, raw, done, config.DEFAULT_REPORT_DT, record=False)
+    return daily.resume_after_stop(spark, raw, store.root, store.read("meta_load_files"))
+
+
+def daily_batch_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily job for the default batch date on a fresh warehouse."""
+    store = _fresh_store(spark, "daily")
+    return daily.daily_batch_run(spark, read_raw_tables(spark, tables_dir), store.root)
+
+
+def backfill_daily_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every delivery day replayed through the daily job; hits per day and rule."""
+    store = _fresh_store(spark, "backfill")
+    return daily.backfill_daily_reports(spark, read_raw_tables(spark, tables_dir), store.root)
+
+
+def fraud_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily report for the default report date, written as its own partition."""
+    store = _fresh_store(spark, "report")
+    written = daily.write_report(store, report_rows(warehouse(spark, tables_dir)),
+                                 config.DEFAULT_REPORT_DT)
+    return written.select(*rules.REPORT_COLUMNS)
+
+
+def assign_report_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The default report date's report rows numbered 1..N."""
+    store = _fresh_store(spark, "report-ids")
+    return daily.write_report(store, report_rows(warehouse(spark, tables_dir)),
+                              config.DEFAULT_REPORT_DT)
