@@ -166,3 +166,58 @@ def city_hop_pairs(rows: DataFrame, minutes: int = 60) -> DataFrame:
     return (later.join(earlier, cond)
             .select("earlier_id", "later_id", "card_num", "earlier_city", "later_city",
                     F.col("_ets").alias("earlier_dt"), F.col("_lts").alias("later_dt")))
+
+
+def card_sessions(fact: DataFrame, gap_minutes: int = 20,
+                  bucket_minutes: int = DEFAULT_BUCKET_MINUTES) -> DataFrame:
+    """Split each card's operations into sessions broken by more than ``gap_minutes`` of silence.
+
+    Done in two steps so no task holds a card's whole history: within each
+    (card, time bucket) consecutive rows form fragments, then fragments of a
+    card merge when the next starts at most ``gap_minutes`` after the
+    previous ends. A card has at most a few fragments per bucket, so the
+    second step is bounded by elapsed time, not by how busy the card is.
+    """
+    return merge_session_fragments(session_fragments(fact, gap_minutes, bucket_minutes),
+                                   gap_minutes)
+
+
+def session_fragments(fact: DataFrame, gap_minutes: int = 20,
+                      bucket_minutes: int = DEFAULT_BUCKET_MINUTES) -> DataFrame:
+    """Maximal runs of a card's rows within one time bucket, gaps at most ``gap_minutes``."""
+    from vigil.config import FAILURE
+
+    length = bucket_minutes * MICROS_PER_MINUTE
+    rows = (fact.where(F.col("card_num").isNotNull() & F.col("transaction_date").isNotNull())
+            .select("card_num", "transaction_date", "transaction_id", "oper_result")
+            .withColumn("_bucket", F.floor(epoch_micros("transaction_date") / F.lit(length))))
+    w = Window.partitionBy("card_num", "_bucket").orderBy("transaction_date", "transaction_id")
+    prev = F.lag("transaction_date").over(w)
+    starts = F.when(prev.isNull() | (F.col("transaction_date") > prev + F.make_dt_interval(
+        F.lit(0), F.lit(0), F.lit(gap_minutes))), F.lit(1)).otherwise(F.lit(0))
+    rows = rows.withColumn("_start", starts)
+    rows = rows.withColumn("_frag", F.sum("_start").over(
+        w.rowsBetween(Window.unboundedPreceding, 0)))
+    return (rows.groupBy("card_num", "_bucket", "_frag")
+            .agg(F.min("transaction_date").alias("session_start"),
+                 F.max("transaction_date").alias("session_end"),
+                 F.count(F.lit(1)).alias("operations"),
+                 F.count(F.when(F.col("oper_result") == F.lit(FAILURE), F.lit(1))).alias("failures"))
+            .drop("_bucket", "_frag"))
+
+
+def merge_session_fragments(fragments: DataFrame, gap_minutes: int = 20) -> DataFrame:
+    """Merge a card's time-ordered fragments whose gap is at most ``gap_minutes``."""
+    w = Window.partitionBy("card_num").orderBy("session_start")
+    prev_end = F.max("session_end").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    new = F.when(prev_end.isNull() | (F.col("session_start") > prev_end + F.make_dt_interval(
+        F.lit(0), F.lit(0), F.lit(gap_minutes))), F.lit(1)).otherwise(F.lit(0))
+    marked = fragments.withColumn("_new", new)
+    marked = marked.withColumn("_session", F.sum("_new").over(
+        w.rowsBetween(Window.unboundedPreceding, 0)))
+    return (marked.groupBy("card_num", "_session")
+            .agg(F.min("session_start").alias("session_start"),
+                 F.max("session_end").alias("session_end"),
+                 F.sum("operations").cast("bigint").alias("operations"),
+                 F.sum("failures").cast("bigint").alias("failures"))
+            .drop("_session"))
