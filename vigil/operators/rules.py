@@ -9,6 +9,12 @@ instant into one row.
 Each rule first narrows the fact to its hits with the cheapest test (a
 small per-card or per-client flag table, or a per-card window) and only then
 joins the owners, so the wide join runs on hits, not on the whole fact.
+
+Every rule also accepts ``snapshot``: the name of a date column that tags
+each fact row (and each listing) with a warehouse state. Rows are then
+evaluated per state, as if each state were its own warehouse, and that
+column becomes the report date. This evaluates many daily reports in one
+pass.
 """
 
 from __future__ import annotations
@@ -26,24 +32,31 @@ REPORT_COLUMNS = ("event_dt", "passport", "fio", "phone", "event_type", "report_
 
 
 def _report_rows(hits: DataFrame, owners: DataFrame, event_type: str,
-                 report_dt: _dt.date, distinct: bool = True) -> DataFrame:
+                 report_dt: _dt.date, distinct: bool = True,
+                 snapshot: str | None = None) -> DataFrame:
     """Join hit transactions (card_num, transaction_date) to owners, shape report rows."""
+    day = F.col(snapshot) if snapshot else F.lit(report_dt).cast("date")
     out = (hits.join(owners.select("card_num", "passport_num", "fio", "phone"), "card_num")
            .where(F.col("passport_num").isNotNull())
            .select(F.col("transaction_date").alias("event_dt"),
                    F.col("passport_num").alias("passport"), "fio", "phone",
                    F.lit(event_type).alias("event_type"),
-                   F.lit(report_dt).cast("date").alias("report_dt")))
+                   day.alias("report_dt")))
     return out.distinct() if distinct else out
 
 
+def _keys(snapshot: str | None) -> tuple[str, ...]:
+    return (snapshot,) if snapshot else ()
+
+
 def _day():
     return F.to_date(F.col("transaction_date"))
 
 
 def fraud_blacklisted_passport(fact: DataFrame, owners: DataFrame, blacklist: DataFrame,
                                report_dt: _dt.date = config.DEFAULT_REPORT_DT,
-                               event_type: str = config.BLACKLISTED_PASSPORT) -> DataFrame:
+                               event_type: str = config.BLACKLISTED_PASSPORT,
+                               snapshot: str | None = None) -> DataFrame:
     """Operations on or after the day the owner's passport was listed.
 
     The listing day counts and failed operations count; the listing's
@@ -51,20 +64,22 @@ def fraud_blacklisted_passport(fact: DataFrame, owners: DataFrame, blacklist: Da
     the blacklist is first reduced to one row per passport and joined to the
     owners, giving one small row per listed card.
     """
-    first_listed = blacklist.groupBy("passport").agg(F.min("date").alias("_listed"))
+    keys = _keys(snapshot)
+    first_listed = blacklist.groupBy("passport", *keys).agg(F.min("date").alias("_listed"))
     listed_cards = (owners.where(F.col("passport_num").isNotNull())
                     .join(first_listed, F.col("passport_num") == F.col("passport"))
-                    .select("card_num", "_listed"))
-    hits = (fact.select("card_num", "transaction_date")
-            .join(listed_cards, "card_num")
+                    .select("card_num", "_listed", *keys))
+    hits = (fact.select("card_num", "transaction_date", *keys)
+            .join(listed_cards, ["card_num", *keys])
             .where(F.col("_listed") <= _day()))
-    return _report_rows(hits, owners, event_type, report_dt)
+    return _report_rows(hits, owners, event_type, report_dt, snapshot=snapshot)
 
 
 def fraud_invalid_contract(fact: DataFrame, owners: DataFrame, accounts: DataFrame,
                            report_dt: _dt.date = config.DEFAULT_REPORT_DT,
                            scope: str = "client",
-                           event_type: str = config.INVALID_CONTRACT) -> DataFrame:
+                           event_type: str = config.INVALID_CONTRACT,
+                           snapshot: str | None = None) -> DataFrame:
     """Operations by a client holding an ended contract, or one without an end date.
 
     ``scope='client'`` (default) tests every account of the card's owner;
@@ -83,27 +98,30 @@ def fraud_invalid_contract(fact: DataFrame, owners: DataFrame, accounts: DataFra
     else:
         raise ValueError(f"scope must be 'client' or 'account', not {scope!r}")
     flags = flags.where((F.col("_open_ended") == 1) | F.col("_earliest_end").isNotNull())
-    hits = (fact.select("card_num", "transaction_date")
+    hits = (fact.select("card_num", "transaction_date", *_keys(snapshot))
             .join(flags, "card_num")
             .where((F.col("_open_ended") == 1) | (F.col("_earliest_end") < _day())))
-    return _report_rows(hits, owners, event_type, report_dt)
+    return _report_rows(hits, owners, event_type, report_dt, snapshot=snapshot)
 
 
 def fraud_expired_passport(fact: DataFrame, owners: DataFrame,
                            report_dt: _dt.date = config.DEFAULT_REPORT_DT,
-                           event_type: str = config.EXPIRED_PASSPORT) -> DataFrame:
+                           event_type: str = config.EXPIRED_PASSPORT,
+                           snapshot: str | None = None) -> DataFrame:
     """Operations after the owner's passport expired (NULL expiry never expires)."""
     expiring = owners.where(F.col("passport_valid_to").isNotNull()).select(
         "card_num", "passport_valid_to")
-    hits = (fact.select("card_num", "transaction_date").join(expiring, "card_num")
+    hits = (fact.select("card_num", "transaction_date", *_keys(snapshot))
+            .join(expiring, "card_num")
             .where(F.col("passport_valid_to") < _day()))
-    return _report_rows(hits, owners, event_type, report_dt)
+    return _report_rows(hits, owners, event_type, report_dt, snapshot=snapshot)
 
 
 def fraud_city_hop(fact: DataFrame, owners: DataFrame, history: DataFrame,
                    report_dt: _dt.date = config.DEFAULT_REPORT_DT, minutes: int = 60,
                    dedupe: bool = False, event_type: str = config.CITY_HOP,
-                   bucket_minutes: int = DEFAULT_BUCKET_MINUTES) -> DataFrame:
+                   bucket_minutes: int = DEFAULT_BUCKET_MINUTES,
+                   snapshot: str | None = None) -> DataFrame:
     """The later of two operations on one card in different cities within an hour.
 
     Each side takes the city of its terminal's version valid on its own day.
@@ -111,22 +129,30 @@ def fraud_city_hop(fact: DataFrame, owners: DataFrame, history: DataFrame,
     compared, not only the previous one. Result and type are ignored. By
     default the later operation is reported once per pair; ``dedupe=True``
     reports distinct rows instead.
+
+    With ``snapshot``, each state D sees the history as loaded by D: its
+    version valid on the row's day, or on D for a row dated after D.
     """
+    keys = _keys(snapshot)
+    as_of = F.least(_day(), F.col(snapshot)) if snapshot else None
     located = attach_terminal_version(
-        fact.select("transaction_id", "transaction_date", "card_num", "terminal"),
-        history, columns=("terminal_city",))
-    partners = city_hop_partners(located, minutes, bucket_minutes).where(F.col("partners") > 0)
+        fact.select("transaction_id", "transaction_date", "card_num", "terminal", *keys),
+        history, columns=("terminal_city",), as_of=as_of)
+    partners = city_hop_partners(located, minutes, bucket_minutes, keys).where(
+        F.col("partners") > 0)
     if dedupe:
-        return _report_rows(partners, owners, event_type, report_dt)
+        return _report_rows(partners, owners, event_type, report_dt, snapshot=snapshot)
     once_per_pair = partners.withColumn("_pair", F.explode(F.sequence(F.lit(1), F.col("partners"))))
-    return _report_rows(once_per_pair, owners, event_type, report_dt, distinct=False)
+    return _report_rows(once_per_pair, owners, event_type, report_dt, distinct=False,
+                        snapshot=snapshot)
 
 
 def fraud_amount_guess(fact: DataFrame, owners: DataFrame,
                        report_dt: _dt.date = config.DEFAULT_REPORT_DT, minutes: int = 20,
                        min_failures: int = 1, success: str = config.SUCCESS,
                        failure: str = config.FAILURE, event_type: str = config.AMOUNT_GUESS,
-                       bucket_minutes: int = DEFAULT_BUCKET_MINUTES) -> DataFrame:
+                       bucket_minutes: int = DEFAULT_BUCKET_MINUTES,
+                       snapshot: str | None = None) -> DataFrame:
     """A success right after a failed, larger attempt on the card within 20 minutes.
 
     With ``min_failures`` > 1 the success must follow that many failures
@@ -134,8 +160,9 @@ def fraud_amount_guess(fact: DataFrame, owners: DataFrame,
     window. Equal amounts do not count; exactly 20 minutes does; midnight is
     no boundary.
     """
-    hits = falling_amount_streak(fact, min_failures, minutes, success, failure, bucket_minutes)
-    return _report_rows(hits, owners, event_type, report_dt)
+    hits = falling_amount_streak(fact, min_failures, minutes, success, failure, bucket_minutes,
+                                 _keys(snapshot))
+    return _report_rows(hits, owners, event_type, report_dt, snapshot=snapshot)
 
 
 def fraud_amount_guess_chain(fact: DataFrame, owners: DataFrame,
@@ -150,8 +177,9 @@ def fraud_amount_guess_chain(fact: DataFrame, owners: DataFrame,
 def fraud_card_velocity(fact: DataFrame, owners: DataFrame,
                         report_dt: _dt.date = config.DEFAULT_REPORT_DT, minutes: int = 20,
                         max_ops: int = 3, event_type: str = config.CARD_VELOCITY,
-                        bucket_minutes: int = DEFAULT_BUCKET_MINUTES) -> DataFrame:
+                        bucket_minutes: int = DEFAULT_BUCKET_MINUTES,
+                        snapshot: str | None = None) -> DataFrame:
     """An operation that makes more than ``max_ops`` on its card within 20 minutes."""
-    counted = operations_in_window(fact, minutes, bucket_minutes)
+    counted = operations_in_window(fact, minutes, bucket_minutes, _keys(snapshot))
     hits = counted.where(F.col("ops_in_window") > max_ops)
-    return _report_rows(hits, owners, event_type, report_dt)
+    return _report_rows(hits, owners, event_type, report_dt, snapshot=snapshot)

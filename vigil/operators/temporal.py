@@ -52,14 +52,19 @@ def core_rows(df: DataFrame) -> DataFrame:
 
 
 def card_sequence_window(key: str = "card_num", ts: str = "transaction_date",
-                         tie: str = "transaction_id") -> Window:
-    """Rows of one card in time order, ties by id (code point)."""
-    return Window.partitionBy(key, "_bucket").orderBy(F.col(ts), F.col(tie))
+                         tie: str = "transaction_id", keys: tuple[str, ...] = ()) -> Window:
+    """Rows of one card in time order, ties by id (code point).
+
+    ``keys`` are further partition columns, such as the report date when
+    several warehouse states are evaluated at once.
+    """
+    return Window.partitionBy(key, *keys, "_bucket").orderBy(F.col(ts), F.col(tie))
 
 
 def falling_amount_streak(fact: DataFrame, failures: int = 1, minutes: int = 20,
                           success: str = "SUCCESS", failure: str = "FAILURE",
-                          bucket_minutes: int = DEFAULT_BUCKET_MINUTES) -> DataFrame:
+                          bucket_minutes: int = DEFAULT_BUCKET_MINUTES,
+                          keys: tuple[str, ...] = ()) -> DataFrame:
     """Successes right after ``failures`` failed attempts with falling amounts.
 
     Per card, in time order (ties by id): the row succeeds, the ``failures``
@@ -72,10 +77,10 @@ def falling_amount_streak(fact: DataFrame, failures: int = 1, minutes: int = 20,
     from vigil.functions import parse_amount
 
     rows = (fact.where(F.col("card_num").isNotNull())
-            .select("transaction_id", "transaction_date", "card_num", "oper_result",
+            .select("transaction_id", "transaction_date", "card_num", "oper_result", *keys,
                     parse_amount("amount").alias("_amount")))
     rows = with_time_buckets(rows, "transaction_date", minutes, bucket_minutes)
-    w = card_sequence_window()
+    w = card_sequence_window(keys=keys)
     lags = []
     for i in range(1, failures + 1):
         lags += [F.lag("oper_result", i).over(w).alias(f"_res{i}"),
@@ -91,7 +96,7 @@ def falling_amount_streak(fact: DataFrame, failures: int = 1, minutes: int = 20,
     cond = cond & (F.col("transaction_date") <= oldest + F.make_dt_interval(
         F.lit(0), F.lit(0), F.lit(minutes)))
     hits = rows.where(F.col("_core") & F.coalesce(cond, F.lit(False)))
-    return hits.select("transaction_id", "transaction_date", "card_num", "previous_id")
+    return hits.select("transaction_id", "transaction_date", "card_num", "previous_id", *keys)
 
 
 def _range_count(order_micros: Column, partition: list, minutes: int, value: Column) -> Column:
@@ -101,21 +106,23 @@ def _range_count(order_micros: Column, partition: list, minutes: int, value: Col
 
 
 def operations_in_window(fact: DataFrame, minutes: int = 20,
-                         bucket_minutes: int = DEFAULT_BUCKET_MINUTES) -> DataFrame:
+                         bucket_minutes: int = DEFAULT_BUCKET_MINUTES,
+                         keys: tuple[str, ...] = ()) -> DataFrame:
     """For each row: operations of its card timed in [t - minutes, t], inclusive.
 
     Counts the row itself and every row at the same instant. Rows without a
     card or time are left out.
     """
     rows = (fact.where(F.col("card_num").isNotNull())
-            .select("transaction_id", "transaction_date", "card_num"))
+            .select("transaction_id", "transaction_date", "card_num", *keys))
     rows = with_time_buckets(rows, "transaction_date", minutes, bucket_minutes)
-    count = _range_count(F.col("_micros"), ["card_num", "_bucket"], minutes, F.lit(1))
+    count = _range_count(F.col("_micros"), ["card_num", *keys, "_bucket"], minutes, F.lit(1))
     return core_rows(rows.select("*", count.alias("ops_in_window")))
 
 
 def city_hop_partners(rows: DataFrame, minutes: int = 60,
-                      bucket_minutes: int = DEFAULT_BUCKET_MINUTES) -> DataFrame:
+                      bucket_minutes: int = DEFAULT_BUCKET_MINUTES,
+                      keys: tuple[str, ...] = ()) -> DataFrame:
     """Per row, how many earlier rows of its card in another city it pairs with.
 
     ``rows`` carries ``terminal_city`` (NULL when the terminal has no live
@@ -125,11 +132,11 @@ def city_hop_partners(rows: DataFrame, minutes: int = 60,
     range-window count, so no pair is ever materialised.
     """
     rows = (rows.where(F.col("card_num").isNotNull() & F.col("terminal_city").isNotNull())
-            .select("transaction_id", "transaction_date", "card_num", "terminal_city"))
+            .select("transaction_id", "transaction_date", "card_num", "terminal_city", *keys))
     rows = with_time_buckets(rows, "transaction_date", minutes, bucket_minutes)
     m = F.col("_micros")
-    by_card = ["card_num", "_bucket"]
-    by_city = ["card_num", "_bucket", "terminal_city"]
+    by_card = ["card_num", *keys, "_bucket"]
+    by_city = ["card_num", *keys, "_bucket", "terminal_city"]
     at_same_instant_all = F.count(F.lit(1)).over(Window.partitionBy(*by_card, "_micros"))
     at_same_instant_city = F.count(F.lit(1)).over(Window.partitionBy(*by_city, "_micros"))
     all_in_range = _range_count(m, by_card, minutes, F.lit(1))

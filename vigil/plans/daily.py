@@ -26,6 +26,7 @@ over a half-loaded warehouse, and every step can simply be repeated.
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
@@ -39,6 +40,13 @@ from vigil.sources.tables import RawTables
 LEDGER_COLUMNS = ("id", "file_name", "file_date", "load_dt", "processed_flg", "backup_path")
 
 
+def _together(*steps) -> None:
+    """Run independent write steps as concurrent Spark jobs; re-raise the first failure."""
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        for future in [pool.submit(step) for step in steps]:
+            future.result()
+
+
 # Files and the ledger
 
 def discover_daily_files(raw: RawTables) -> DataFrame:
@@ -141,32 +149,32 @@ def load_files(store: Store, raw: RawTables, files: DataFrame, batch_date: _dt.d
 
     # Staging, one partition per file date.
     tx_rows = _rows_of(raw.card_transactions, good)
-    store.overwrite_partitions(
-        "quarantine_transactions",
-        staging.quarantine_bad_transactions(tx_rows).withColumn(
-            "file_date", file_date_from_name("file_name")))
-    store.overwrite_partitions("stg_transactions", staging.ingest_transaction_files(tx_rows))
-    store.overwrite_partitions("stg_terminals", staging.ingest_terminal_snapshots(
-        _rows_of(raw.terminal_snapshots, good)))
-    store.overwrite_partitions("stg_passport_blacklist", staging.ingest_blacklist_files(
-        _rows_of(raw.passport_blacklist, good)))
-
+    _together(
+        lambda: store.overwrite_partitions(
+            "quarantine_transactions",
+            staging.quarantine_bad_transactions(tx_rows).withColumn(
+                "file_date", file_date_from_name("file_name"))),
+        lambda: store.overwrite_partitions("stg_transactions",
+                                           staging.ingest_transaction_files(tx_rows)),
+        lambda: store.overwrite_partitions("stg_terminals", staging.ingest_terminal_snapshots(
+            _rows_of(raw.terminal_snapshots, good))),
+        lambda: store.overwrite_partitions("stg_passport_blacklist", staging.ingest_blacklist_files(
+            _rows_of(raw.passport_blacklist, good))),
+    )
     if stage_only:
         return _record(store, files, load_dt, record)
 
-    # Source copies and current-state dimensions.
-    refresh_dimensions(store, raw)
-
-    # Terminal history from every snapshot staged so far.
-    store.replace("dwh_dim_terminals_hist",
-                  history.terminal_history_scd2(store.read("stg_terminals")))
-
-    # Facts.
+    # Source copies, current-state dimensions, terminal history and facts.
     earliest = (good.where(F.col("feed") == F.lit("transactions"))
                 .agg(F.min("file_date").alias("m")).first()["m"])
+    steps = [lambda: refresh_dimensions(store, raw),
+             lambda: store.replace("dwh_dim_terminals_hist",
+                                   history.terminal_history_scd2(store.read("stg_terminals"))),
+             lambda: load_blacklist_fact(
+                 store, good.where(F.col("feed") == F.lit("passport_blacklist")))]
     if earliest is not None:
-        load_transaction_fact(store, earliest)
-    load_blacklist_fact(store, good.where(F.col("feed") == F.lit("passport_blacklist")))
+        steps.append(lambda: load_transaction_fact(store, earliest))
+    _together(*steps)
     return _record(store, files, load_dt, record)
 
 
@@ -181,12 +189,15 @@ def _record(store: Store, files: DataFrame, load_dt: _dt.datetime, record: bool)
 
 def refresh_dimensions(store: Store, raw: RawTables) -> None:
     """Copy the source tables whole into staging and rebuild the SCD1 dimensions."""
-    store.replace("stg_clients", raw.account_holders)
-    store.replace("stg_cards", raw.bank_cards)
-    store.replace("stg_accounts", raw.bank_accounts)
-    store.replace("dwh_dim_clients", dimensions.scd1_account_holders(store.read("stg_clients")))
-    store.replace("dwh_dim_cards", dimensions.scd1_cards(store.read("stg_cards")))
-    store.replace("dwh_dim_accounts", dimensions.scd1_accounts(store.read("stg_accounts")))
+    _together(lambda: store.replace("stg_clients", raw.account_holders),
+              lambda: store.replace("stg_cards", raw.bank_cards),
+              lambda: store.replace("stg_accounts", raw.bank_accounts))
+    _together(
+        lambda: store.replace("dwh_dim_clients",
+                              dimensions.scd1_account_holders(store.read("stg_clients"))),
+        lambda: store.replace("dwh_dim_cards", dimensions.scd1_cards(store.read("stg_cards"))),
+        lambda: store.replace("dwh_dim_accounts",
+                              dimensions.scd1_accounts(store.read("stg_accounts"))))
 
 
 def load_transaction_fact(store: Store, earliest: _dt.date) -> None:
@@ -278,30 +289,89 @@ def daily_batch_run(spark: SparkSession, raw: RawTables, root: str,
     return written.select(*rules.REPORT_COLUMNS)
 
 
-def backfill_daily_reports(spark: SparkSession, raw: RawTables, root: str) -> DataFrame:
-    """Replay every transaction delivery day in date order through the daily job.
-
-    Each day's run carries the warehouse of the day before. Returns hits per
-    (report_dt, rule) for every replayed day, zero counts included.
-    """
+def delivery_days(raw: RawTables) -> list[_dt.date]:
+    """Dates of the transaction files, ascending (one per delivery day)."""
     days = (discover_daily_files(raw).where(F.col("feed") == F.lit("transactions"))
             .where(F.col("file_date").isNotNull()).select("file_date").distinct())
-    # One row per delivery day: the replay order is read back to drive the loop.
-    dates = sorted(r["file_date"] for r in days.collect())
-    store = Store(spark, root)
-    for day in dates:
-        daily_batch_run(spark, raw, root, day)
-    stored = store.read("rep_fraud").where(
-        F.col("report_dt").isin([F.lit(d) for d in dates]))
+    return sorted(r["file_date"] for r in days.collect())
+
+
+def _hits_per_day(spark: SparkSession, store: Store, days: list[_dt.date]) -> DataFrame:
+    stored = store.read("rep_fraud").where(F.col("report_dt").isin(days))
     counts = stored.groupBy("report_dt", "event_type").agg(F.count(F.lit(1)).alias("hits"))
-    grid = days.select(F.col("file_date").alias("report_dt"),
-                       F.explode(F.array(*[F.lit(r) for r in config.REPORT_RULES]))
-                       .alias("event_type"))
+    grid = spark.createDataFrame([(d,) for d in days], "report_dt date").select(
+        "report_dt", F.explode(F.array(*[F.lit(r) for r in config.REPORT_RULES])).alias("event_type"))
     return (grid.join(counts, ["report_dt", "event_type"], "left")
             .select("report_dt", "event_type",
                     F.coalesce("hits", F.lit(0)).cast("bigint").alias("hits")))
 
 
+def replay_daily_runs(spark: SparkSession, raw: RawTables, root: str,
+                      days: list[_dt.date] | None = None) -> DataFrame:
+    """Run the daily job once per delivery day, in date order, on one warehouse.
+
+    Each run carries the warehouse of the day before. Returns hits per
+    (report_dt, rule) for every replayed day, zero counts included. This is
+    the literal replay; :func:`backfill_daily_reports` gives the same
+    reports in one pass.
+    """
+    days = delivery_days(raw) if days is None else sorted(days)
+    store = Store(spark, root)
+    for day in days:
+        daily_batch_run(spark, raw, root, day)
+    return _hits_per_day(spark, store, days)
+
+
+def states_by_day(df: DataFrame, since: str, days: list[_dt.date], name: str = "report_dt"
+                  ) -> DataFrame:
+    """Tag each row with every day from ``since`` on: the warehouse states that hold it.
+
+    ``days`` is the delivery calendar (bounded by days, not by rows), so the
+    tagging is a per-row explode, never a join.
+    """
+    calendar = F.array(*[F.lit(d) for d in days])
+    return df.select("*", F.explode(F.filter(calendar, lambda d: d >= F.col(since))).alias(name))
+
+
+def backfill_daily_reports(spark: SparkSession, raw: RawTables, root: str,
+                           days: list[_dt.date] | None = None) -> DataFrame:
+    """Every delivery day's report, as the daily job run day after day would write it.
+
+    The warehouse left by day D's run is the fully loaded warehouse cut at
+    D: transactions first delivered by D (``create_dt``), listings first
+    delivered by D (``effective_from``), the same dimensions, and the
+    terminal history as built from the snapshots up to D (whose version on a
+    day up to D is the full history's version). So all files up to the last
+    day are loaded once, each fact row is tagged with the days whose state
+    holds it, and the four rules run once with the day as an extra key;
+    one write replaces every day's report partition. Returns hits per
+    (report_dt, rule), zero counts included.
+    """
+    days = delivery_days(raw) if days is None else sorted(days)
+    if not days:
+        return spark.createDataFrame([], "report_dt date, event_type string, hits bigint")
+    store = Store(spark, root)
+    create_warehouse_tables(spark, root)
+    files = discover_daily_files(raw).where(F.col("file_date") <= F.lit(days[-1]))
+    load_files(store, raw, materialize_file_list(new_files(files, store.read("meta_load_files"))),
+               days[-1])
+    fact = states_by_day(store.read("dwh_fact_transactions"), "create_dt", days)
+    listings = states_by_day(store.read("dwh_fact_passport_blacklist"), "effective_from", days)
+    accounts = store.read("dwh_dim_accounts")
+    own = card_owners(store.read("dwh_dim_cards"), accounts, store.read("dwh_dim_clients"))
+    hist = store.read("dwh_dim_terminals_hist")
+    key = "report_dt"
+    rows = report.fraud_report([
+        rules.fraud_blacklisted_passport(fact, own, listings, snapshot=key),
+        rules.fraud_invalid_contract(fact, own, accounts, snapshot=key),
+        rules.fraud_city_hop(fact, own, hist, snapshot=key),
+        rules.fraud_amount_guess(fact, own, snapshot=key),
+    ])
+    others = store.read("rep_fraud").where(~F.col("report_dt").isin(days))
+    store.overwrite_partitions("rep_fraud", report.assign_report_ids(rows, _max_id(others)))
+    return _hits_per_day(spark, store, days)
+
+
 def resume_after_stop(spark: SparkSession, raw: RawTables, root: str,
                       ledger: DataFrame, batch_date: _dt.date | None = None) -> DataFrame:
     """Load, in date order, every delivered file ``ledger`` does not mark as processed.
