@@ -261,6 +261,7 @@ def write_report(store: Store, rows: DataFrame, report_dt: _dt.date) -> DataFram
     day gets the same ids.
     """
     others = store.read("rep_fraud").where(F.col("report_dt") != F.lit(report_dt))
+    rows = rows.withColumn("report_dt", F.lit(report_dt))
     numbered = report.assign_report_ids(rows, _max_id(others))
     store.overwrite_partitions("rep_fraud", numbered)
     return report_partition(store, report_dt)
