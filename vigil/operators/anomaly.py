@@ -31,7 +31,8 @@ def amount_anomaly_scores(located_fact: DataFrame) -> DataFrame:
             .select("transaction_id", "transaction_date", "card_num",
                     F.col("terminal_city").alias("city"),
                     parse_amount("amount").alias("amount_value"))
-            .withColumn("_x", F.log1p(F.greatest(F.col("amount_value").cast("double"), F.lit(0.0))))
+            .withColumn("_x", F.when(F.col("amount_value").isNotNull(), F.log1p(
+                F.greatest(F.col("amount_value").cast("double"), F.lit(0.0)))))
             .withColumn("_hour", F.hour("transaction_date")))
     per_card = rows.groupBy("card_num").agg(
         F.count(F.lit(1)).alias("_n"), F.count("_x").alias("_nx"),
@@ -46,14 +47,14 @@ def amount_anomaly_scores(located_fact: DataFrame) -> DataFrame:
     nx = F.col("_nx") - has_x
     sx = F.col("_sx") - F.coalesce(F.col("_x"), F.lit(0.0))
     sxx = F.col("_sxx") - F.coalesce(F.col("_x") * F.col("_x"), F.lit(0.0))
-    mean = sx / nx
-    var = (sxx - nx * mean * mean) / (nx - 1)
+    mean = F.try_divide(sx, nx)
+    var = F.try_divide(sxx - nx * mean * mean, nx - 1)
     std = F.sqrt(F.greatest(var, F.lit(0.0)))
     amount_z = F.when((nx >= 2) & F.col("_x").isNotNull() & (std > 0),
-                      F.abs(F.col("_x") - mean) / std)
-    hour_rarity = F.when(n_other > 0, 1 - (F.col("_nh") - 1) / n_other)
+                      F.try_divide(F.abs(F.col("_x") - mean), std))
+    hour_rarity = F.when(n_other > 0, 1 - F.try_divide(F.col("_nh") - 1, n_other))
     same_city = F.coalesce(F.col("_nc"), F.lit(1)) - 1
-    place_rarity = F.when(n_other > 0, 1 - same_city / n_other)
+    place_rarity = F.when(n_other > 0, 1 - F.try_divide(same_city, n_other))
     out = scored.select(
         "transaction_id", "transaction_date", "card_num", "amount_value", "city",
         n_other.alias("history_ops"), amount_z.alias("amount_z"),
