@@ -334,6 +334,27 @@ def states_by_day(df: DataFrame, since: str, days: list[_dt.date], name: str = "
     return df.select("*", F.explode(F.filter(calendar, lambda d: d >= F.col(since))).alias(name))
 
 
+def first_listing_hits(fact: DataFrame, owners: DataFrame, listings: DataFrame) -> DataFrame:
+    """Blacklist report rows with ``_since``, the first day whose warehouse state holds them.
+
+    A row needs its transaction loaded (``create_dt``) and a listing of the
+    owner's passport dated on or before the operation's day loaded
+    (``effective_from``); the earliest such pair of load dates decides.
+    A passport has a handful of listings, so the join per passport is small.
+    """
+    hits = (fact.select("card_num", "transaction_date", "create_dt")
+            .join(owners.where(F.col("passport_num").isNotNull())
+                  .select("card_num", "passport_num", "fio", "phone"), "card_num")
+            .join(listings.select("passport", "date", "effective_from"),
+                  F.col("passport_num") == F.col("passport"))
+            .where(F.col("date") <= F.to_date("transaction_date")))
+    return (hits.groupBy(F.col("transaction_date").alias("event_dt"),
+                         F.col("passport_num").alias("passport"), "fio", "phone")
+            .agg(F.min(F.greatest("create_dt", "effective_from")).alias("_since"))
+            .select("event_dt", "passport", "fio", "phone",
+                    F.lit(config.BLACKLISTED_PASSPORT).alias("event_type"), "_since"))
+
+
 def backfill_daily_reports(spark: SparkSession, raw: RawTables, root: str,
                            days: list[_dt.date] | None = None) -> DataFrame:
     """Every delivery day's report, as the daily job run day after day would write it.
@@ -356,15 +377,23 @@ def backfill_daily_reports(spark: SparkSession, raw: RawTables, root: str,
     files = discover_daily_files(raw).where(F.col("file_date") <= F.lit(days[-1]))
     load_files(store, raw, materialize_file_list(new_files(files, store.read("meta_load_files"))),
                days[-1])
-    fact = states_by_day(store.read("dwh_fact_transactions"), "create_dt", days)
-    listings = states_by_day(store.read("dwh_fact_passport_blacklist"), "effective_from", days)
+    full_fact = store.read("dwh_fact_transactions")
     accounts = store.read("dwh_dim_accounts")
     own = card_owners(store.read("dwh_dim_cards"), accounts, store.read("dwh_dim_clients"))
     hist = store.read("dwh_dim_terminals_hist")
     key = "report_dt"
+    # Blacklist and contract hits never go away as days pass: each report row
+    # is found once with the first day whose state holds it.
+    listed = first_listing_hits(full_fact, own, store.read("dwh_fact_passport_blacklist"))
+    contract = rules.fraud_invalid_contract(
+        full_fact.withColumnRenamed("create_dt", key), own, accounts, snapshot=key)
+    contract = contract.groupBy(*[c for c in contract.columns if c != key]).agg(
+        F.min(key).alias("_since"))
+    # City hops and amount guesses can change with late rows: evaluated per state.
+    fact = states_by_day(full_fact, "create_dt", days)
     rows = report.fraud_report([
-        rules.fraud_blacklisted_passport(fact, own, listings, snapshot=key),
-        rules.fraud_invalid_contract(fact, own, accounts, snapshot=key),
+        states_by_day(listed, "_since", days).drop("_since"),
+        states_by_day(contract, "_since", days).drop("_since"),
         rules.fraud_city_hop(fact, own, hist, snapshot=key),
         rules.fraud_amount_guess(fact, own, snapshot=key),
     ])
