@@ -31,7 +31,7 @@ from vigil.operators.temporal import (
 REPORT_COLUMNS = ("event_dt", "passport", "fio", "phone", "event_type", "report_dt")
 
 
-def _report_rows(hits: DataFrame, owners: DataFrame, event_type: str,
+def to_report_rows(hits: DataFrame, owners: DataFrame, event_type: str,
                  report_dt: _dt.date, distinct: bool = True,
                  snapshot: str | None = None) -> DataFrame:
     """Join hit transactions (card_num, transaction_date) to owners, shape report rows."""
@@ -72,7 +72,7 @@ def fraud_blacklisted_passport(fact: DataFrame, owners: DataFrame, blacklist: Da
     hits = (fact.select("card_num", "transaction_date", *keys)
             .join(listed_cards, ["card_num", *keys])
             .where(F.col("_listed") <= _day()))
-    return _report_rows(hits, owners, event_type, report_dt, snapshot=snapshot)
+    return to_report_rows(hits, owners, event_type, report_dt, snapshot=snapshot)
 
 
 def fraud_invalid_contract(fact: DataFrame, owners: DataFrame, accounts: DataFrame,
@@ -101,7 +101,7 @@ def fraud_invalid_contract(fact: DataFrame, owners: DataFrame, accounts: DataFra
     hits = (fact.select("card_num", "transaction_date", *_keys(snapshot))
             .join(flags, "card_num")
             .where((F.col("_open_ended") == 1) | (F.col("_earliest_end") < _day())))
-    return _report_rows(hits, owners, event_type, report_dt, snapshot=snapshot)
+    return to_report_rows(hits, owners, event_type, report_dt, snapshot=snapshot)
 
 
 def fraud_expired_passport(fact: DataFrame, owners: DataFrame,
@@ -114,7 +114,7 @@ def fraud_expired_passport(fact: DataFrame, owners: DataFrame,
     hits = (fact.select("card_num", "transaction_date", *_keys(snapshot))
             .join(expiring, "card_num")
             .where(F.col("passport_valid_to") < _day()))
-    return _report_rows(hits, owners, event_type, report_dt, snapshot=snapshot)
+    return to_report_rows(hits, owners, event_type, report_dt, snapshot=snapshot)
 
 
 def fraud_city_hop(fact: DataFrame, owners: DataFrame, history: DataFrame,
@@ -141,9 +141,9 @@ def fraud_city_hop(fact: DataFrame, owners: DataFrame, history: DataFrame,
     partners = city_hop_partners(located, minutes, bucket_minutes, keys).where(
         F.col("partners") > 0)
     if dedupe:
-        return _report_rows(partners, owners, event_type, report_dt, snapshot=snapshot)
+        return to_report_rows(partners, owners, event_type, report_dt, snapshot=snapshot)
     once_per_pair = partners.withColumn("_pair", F.explode(F.sequence(F.lit(1), F.col("partners"))))
-    return _report_rows(once_per_pair, owners, event_type, report_dt, distinct=False,
+    return to_report_rows(once_per_pair, owners, event_type, report_dt, distinct=False,
                         snapshot=snapshot)
 
 
@@ -162,7 +162,7 @@ def fraud_amount_guess(fact: DataFrame, owners: DataFrame,
     """
     hits = falling_amount_streak(fact, min_failures, minutes, success, failure, bucket_minutes,
                                  _keys(snapshot))
-    return _report_rows(hits, owners, event_type, report_dt, snapshot=snapshot)
+    return to_report_rows(hits, owners, event_type, report_dt, snapshot=snapshot)
 
 
 def fraud_amount_guess_chain(fact: DataFrame, owners: DataFrame,
@@ -182,4 +182,4 @@ def fraud_card_velocity(fact: DataFrame, owners: DataFrame,
     """An operation that makes more than ``max_ops`` on its card within 20 minutes."""
     counted = operations_in_window(fact, minutes, bucket_minutes, _keys(snapshot))
     hits = counted.where(F.col("ops_in_window") > max_ops)
-    return _report_rows(hits, owners, event_type, report_dt, snapshot=snapshot)
+    return to_report_rows(hits, owners, event_type, report_dt, snapshot=snapshot)

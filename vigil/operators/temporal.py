@@ -64,7 +64,7 @@ def card_sequence_window(key: str = "card_num", ts: str = "transaction_date",
 def falling_amount_streak(fact: DataFrame, failures: int = 1, minutes: int = 20,
                           success: str = "SUCCESS", failure: str = "FAILURE",
                           bucket_minutes: int = DEFAULT_BUCKET_MINUTES,
-                          keys: tuple[str, ...] = ()) -> DataFrame:
+                          keys: tuple[str, ...] = (), bucketed: bool = False) -> DataFrame:
     """Successes right after ``failures`` failed attempts with falling amounts.
 
     Per card, in time order (ties by id): the row succeeds, the ``failures``
@@ -72,14 +72,17 @@ def falling_amount_streak(fact: DataFrame, failures: int = 1, minutes: int = 20,
     them through the success, and the oldest is at most ``minutes`` earlier
     (inclusive). Every row of the card takes part, failed or not; an
     unparseable amount never qualifies. Returns the hit rows with
-    ``previous_id``, the id of the row just before.
+    ``previous_id``, the id of the row just before. ``bucketed`` rows
+    already carry ``_bucket``, ``_core`` and ``_micros``.
     """
     from vigil.functions import parse_amount
 
+    extra = ("_bucket", "_core", "_micros") if bucketed else ()
     rows = (fact.where(F.col("card_num").isNotNull())
             .select("transaction_id", "transaction_date", "card_num", "oper_result", *keys,
-                    parse_amount("amount").alias("_amount")))
-    rows = with_time_buckets(rows, "transaction_date", minutes, bucket_minutes)
+                    *extra, parse_amount("amount").alias("_amount")))
+    if not bucketed:
+        rows = with_time_buckets(rows, "transaction_date", minutes, bucket_minutes)
     w = card_sequence_window(keys=keys)
     lags = []
     for i in range(1, failures + 1):
@@ -122,7 +125,7 @@ def operations_in_window(fact: DataFrame, minutes: int = 20,
 
 def city_hop_partners(rows: DataFrame, minutes: int = 60,
                       bucket_minutes: int = DEFAULT_BUCKET_MINUTES,
-                      keys: tuple[str, ...] = ()) -> DataFrame:
+                      keys: tuple[str, ...] = (), bucketed: bool = False) -> DataFrame:
     """Per row, how many earlier rows of its card in another city it pairs with.
 
     ``rows`` carries ``terminal_city`` (NULL when the terminal has no live
@@ -131,16 +134,22 @@ def city_hop_partners(rows: DataFrame, minutes: int = 60,
     The count is all partners in range minus those in the same city, each a
     range-window count, so no pair is ever materialised.
     """
+    extra = ("_bucket", "_core", "_micros") if bucketed else ()
     rows = (rows.where(F.col("card_num").isNotNull() & F.col("terminal_city").isNotNull())
-            .select("transaction_id", "transaction_date", "card_num", "terminal_city", *keys))
-    rows = with_time_buckets(rows, "transaction_date", minutes, bucket_minutes)
+            .select("transaction_id", "transaction_date", "card_num", "terminal_city", *keys,
+                    *extra))
+    if not bucketed:
+        rows = with_time_buckets(rows, "transaction_date", minutes, bucket_minutes)
     m = F.col("_micros")
-    by_card = ["card_num", *keys, "_bucket"]
-    by_city = ["card_num", *keys, "_bucket", "terminal_city"]
-    at_same_instant_all = F.count(F.lit(1)).over(Window.partitionBy(*by_card, "_micros"))
-    at_same_instant_city = F.count(F.lit(1)).over(Window.partitionBy(*by_city, "_micros"))
-    all_in_range = _range_count(m, by_card, minutes, F.lit(1))
-    same_in_range = _range_count(m, by_city, minutes, F.lit(1))
+    by_card = Window.partitionBy("card_num", *keys, "_bucket").orderBy(m)
+    by_city = Window.partitionBy("card_num", *keys, "_bucket", "terminal_city").orderBy(m)
+    # Two window specs, each with a look-back frame and a same-instant frame,
+    # so the rows are sorted twice, not four times.
+    look_back = (-minutes * MICROS_PER_MINUTE, 0)
+    all_in_range = F.count(F.lit(1)).over(by_card.rangeBetween(*look_back))
+    at_same_instant_all = F.count(F.lit(1)).over(by_card.rangeBetween(0, 0))
+    same_in_range = F.count(F.lit(1)).over(by_city.rangeBetween(*look_back))
+    at_same_instant_city = F.count(F.lit(1)).over(by_city.rangeBetween(0, 0))
     partners = (all_in_range - at_same_instant_all) - (same_in_range - at_same_instant_city)
     return core_rows(rows.select("*", partners.alias("partners")))
 

@@ -33,8 +33,14 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from vigil import config
 from vigil.functions import feed_from_name, file_date_from_name
 from vigil.operators import dimensions, facts, history, quality, report, rules, staging
+from vigil.operators.history import attach_terminal_version
 from vigil.operators.owners import card_owners
+from vigil.operators.temporal import (
+    DEFAULT_BUCKET_MINUTES, MICROS_PER_MINUTE, city_hop_partners, falling_amount_streak,
+    with_time_buckets)
+from vigil.functions import epoch_micros
 from vigil.plans.storage import Store, create_warehouse_tables
+from vigil.session import checkpoint_root
 from vigil.sources.tables import RawTables
 
 LEDGER_COLUMNS = ("id", "file_name", "file_date", "load_dt", "processed_flg", "backup_path")
@@ -355,6 +361,82 @@ def first_listing_hits(fact: DataFrame, owners: DataFrame, listings: DataFrame)
                     F.lit(config.BLACKLISTED_PASSPORT).alias("event_type"), "_since"))
 
 
+def unsettled_copies(fact: DataFrame, days: list[_dt.date], look_back: int,
+                     settles, bucket_minutes: int = DEFAULT_BUCKET_MINUTES
+                     ) -> tuple[DataFrame, DataFrame]:
+    """Per-day copies of the rows whose look-back results can still change.
+
+    Rows are cut into (card, time bucket) groups with a look-back halo, as
+    the per-card rules do. A group *settles* on the largest ``settles`` of
+    its rows (the load date, and for location rules the operation's day):
+    from that day on its results equal those over the fully loaded fact. Only
+    the days before that, and only from each row's own load date, are
+    evaluated separately; late rows arrive within days, so this is a short
+    span instead of every day since the operation.
+
+    Returns the per-day copies (with ``report_dt``) and the settle day of
+    each group.
+    """
+    copies = with_time_buckets(fact.where(F.col("card_num").isNotNull()), "transaction_date",
+                               look_back, bucket_minutes)
+    settle = copies.groupBy("card_num", "_bucket").agg(F.max(settles).alias("_settled"))
+    calendar = F.array(*[F.lit(d) for d in days])
+    unsettled = copies.join(settle, ["card_num", "_bucket"]).select(
+        "*", F.explode(F.filter(calendar, lambda d: (d >= F.col("create_dt"))
+                                & (d < F.col("_settled")))).alias("report_dt"))
+    return unsettled.drop("_settled"), settle
+
+
+def _settled_since(hits: DataFrame, settle: DataFrame, bucket_minutes: int) -> DataFrame:
+    length = bucket_minutes * MICROS_PER_MINUTE
+    bucket = F.floor(epoch_micros("transaction_date") / F.lit(length))
+    return (hits.withColumn("_bucket", bucket).join(settle, ["card_num", "_bucket"])
+            .withColumnRenamed("_settled", "_since").drop("_bucket"))
+
+
+def amount_guess_by_day(fact: DataFrame, own: DataFrame, days: list[_dt.date],
+                        minutes: int = 20, bucket_minutes: int = DEFAULT_BUCKET_MINUTES
+                        ) -> DataFrame:
+    """Amount-guess report rows of every day's warehouse state (``report_dt``)."""
+    copies, settle = unsettled_copies(fact, days, minutes, F.col("create_dt"), bucket_minutes)
+    early = falling_amount_streak(copies, 1, minutes, keys=("report_dt",), bucketed=True)
+    early = rules.to_report_rows(early, own, config.AMOUNT_GUESS, days[-1], snapshot="report_dt")
+    settled = _settled_since(falling_amount_streak(fact, 1, minutes,
+                                                   bucket_minutes=bucket_minutes),
+                             settle, bucket_minutes)
+    later = rules.to_report_rows(settled, own, config.AMOUNT_GUESS, days[-1],
+                                 snapshot="_since").withColumnRenamed("report_dt", "_since")
+    later = states_by_day(later, "_since", days).drop("_since")
+    return early.unionByName(later).distinct()
+
+
+def city_hop_by_day(fact: DataFrame, own: DataFrame, hist: DataFrame, days: list[_dt.date],
+                    minutes: int = 60, bucket_minutes: int = DEFAULT_BUCKET_MINUTES
+                    ) -> DataFrame:
+    """City-hop report rows (one per pair) of every day's warehouse state (``report_dt``).
+
+    A day's state sees a row's terminal as of the row's day, or as of the
+    state's day when the row is dated later, so a group settles once the
+    state's day also reaches every row's own day.
+    """
+    settles = F.greatest(F.col("create_dt"), F.to_date("transaction_date"))
+    copies, settle = unsettled_copies(fact, days, minutes, settles, bucket_minutes)
+    as_of = F.least(F.to_date("transaction_date"), F.col("report_dt"))
+    located = attach_terminal_version(copies, hist, columns=("terminal_city",), as_of=as_of)
+    early = city_hop_partners(located, minutes, keys=("report_dt",), bucketed=True)
+    located_full = attach_terminal_version(
+        fact.select("transaction_id", "transaction_date", "card_num", "terminal"), hist,
+        columns=("terminal_city",))
+    settled = _settled_since(city_hop_partners(located_full, minutes, bucket_minutes),
+                             settle, bucket_minutes)
+    hits = (early.unionByName(
+        states_by_day(settled, "_since", days).drop("_since"))
+            .where(F.col("partners") > 0))
+    once_per_pair = hits.withColumn("_pair", F.explode(F.sequence(F.lit(1), F.col("partners"))))
+    return rules.to_report_rows(once_per_pair, own, config.CITY_HOP, days[-1], distinct=False,
+                                snapshot="report_dt")
+
+
 def backfill_daily_reports(spark: SparkSession, raw: RawTables, root: str,
                            days: list[_dt.date] | None = None) -> DataFrame:
     """Every delivery day's report, as the daily job run day after day would write it.
@@ -389,14 +471,17 @@ def backfill_daily_reports(spark: SparkSession, raw: RawTables, root: str,
         full_fact.withColumnRenamed("create_dt", key), own, accounts, snapshot=key)
     contract = contract.groupBy(*[c for c in contract.columns if c != key]).agg(
         F.min(key).alias("_since"))
-    # City hops and amount guesses can change with late rows: evaluated per state.
-    fact = states_by_day(full_fact, "create_dt", days)
-    rows = report.fraud_report([
+    # City hops and amount guesses can change when a late row arrives, but
+    # only until the last late row of their look-back reach is loaded.
+    checkpoint_root(spark)
+    hops = city_hop_by_day(full_fact, own, hist, days)
+    guesses = amount_guess_by_day(full_fact, own, days)
+    # Each rule's rows are checkpointed to the shared folder on their own, so
+    # no single job holds the sorts of every rule at once.
+    rows = report.fraud_report([part.checkpoint(eager=True) for part in (
         states_by_day(listed, "_since", days).drop("_since"),
         states_by_day(contract, "_since", days).drop("_since"),
-        rules.fraud_city_hop(fact, own, hist, snapshot=key),
-        rules.fraud_amount_guess(fact, own, snapshot=key),
-    ])
+        hops, guesses)])
     others = store.read("rep_fraud").where(~F.col("report_dt").isin(days))
     store.overwrite_partitions("rep_fraud", report.assign_report_ids(rows, _max_id(others)))
     return _hits_per_day(spark, store, days)
