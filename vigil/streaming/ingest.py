@@ -10,6 +10,7 @@ Each batch then refreshes the alert tables for the days it can change.
 
 from __future__ import annotations
 
+import datetime as _dt
 import posixpath
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -52,14 +53,23 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
-def read_fact(spark: SparkSession, layout: StreamLayout, before_batch: int | None = None
-              ) -> DataFrame:
-    """The stream-maintained fact; with ``before_batch`` only earlier batches' rows."""
+def read_fact(spark: SparkSession, layout: StreamLayout, before_batch: int | None = None,
+              days: DataFrame | None = None, look_back_days: int = 1) -> DataFrame:
+    """The stream-maintained fact.
+
+    With ``before_batch`` only earlier batches' rows; with ``days`` only rows
+    dated on those days or up to ``look_back_days`` before them, read by
+    partition pruning on the operation day.
+    """
     if not _exists(spark, layout.fact):
         return spark.createDataFrame([], schemas.FACT_TRANSACTIONS)
     df = spark.read.parquet(layout.fact)
     if before_batch is not None:
         df = df.where(F.col("batch") < F.lit(before_batch))
+    if days is not None:
+        wanted = sorted({d for r in days.collect() for d in
+                         (r["day"] - _dt.timedelta(days=k) for k in range(look_back_days + 1))})
+        df = df.where(F.col("day").isin(wanted))
     return df.select(*schemas.FACT_TRANSACTIONS.fieldNames())
 
 
@@ -99,7 +109,10 @@ class TransactionFactSink:
         earlier = read_fact(spark, self.layout, before_batch=batch_id)
         new = facts.load_fact_transactions(staged, earlier)
         target = posixpath.join(self.layout.fact, f"batch={batch_id}")
-        new.write.mode("overwrite").parquet(target)
+        # Within its batch folder the rows are laid out by operation day, so
+        # alert refreshes read only the days they recompute.
+        (new.withColumn("day", F.to_date("transaction_date")).write.mode("overwrite")
+         .partitionBy("day").parquet(target))
         new = spark.read.parquet(target)
         self.refresh_alerts(spark, new)
 
@@ -116,7 +129,7 @@ class TransactionFactSink:
             days = affected_days_local(new_rows, longest)
         if days is None or not days.take(1):
             return
-        fact = read_fact(spark, self.layout)
+        fact = read_fact(spark, self.layout, days=days)
         outputs = [(name, self._alert(spark, name, fact, days)) for name in self.alert_names]
         outputs = [(n, o) for n, o in outputs if o is not None]
         with ThreadPoolExecutor(max_workers=len(outputs) or 1) as pool:
