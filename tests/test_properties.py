@@ -172,3 +172,22 @@ def test_history_rebuild_equals_day_by_day(spark, snaps):
     got = Counter((r.terminal_id, r.terminal_city, r.effective_from, r.effective_to, r.deleted_flg)
                   for r in history.terminal_history_scd2(df).collect())
     assert got == _replay_history(delivered)
+
+
+@SETTINGS
+@given(snaps=snapshot_strategy, cut=st.integers(1, 5))
+def test_applying_new_snapshots_equals_rebuild(spark, snaps, cut):
+    rows = []
+    for i, snap in enumerate(snaps):
+        d = dt.date(2024, 1, 1) + dt.timedelta(days=2 * i)
+        rows += [(f"terminals_{d:%d%m%Y}.xlsx", d, tid, "ATM", city, "x")
+                 for tid, city in dict(snap).items()]
+    dates = sorted({r[1] for r in rows})
+    if len(dates) < 2:
+        return
+    last = dates[min(cut, len(dates) - 1) - 1]
+    df = spark.createDataFrame(rows, schemas.STG_TERMINALS)
+    before = history.terminal_history_scd2(df.where(df.file_date <= last))
+    got = Counter(tuple(r) for r in history.apply_snapshots(before, df, last).collect())
+    want = Counter(tuple(r) for r in history.terminal_history_scd2(df).collect())
+    assert got == want

@@ -142,3 +142,60 @@ def attach_terminal_version(rows: DataFrame, history: DataFrame, terminal: str =
     cond = ((F.col(terminal) == F.col("_tid"))
             & (F.col("version_from") <= day) & (day <= F.col("_vto")))
     return rows.join(versions, cond, "left").drop("_tid", "_vto")
+
+
+def apply_snapshots(history: DataFrame, snapshots: DataFrame, last_applied: _dt.date,
+                    sentinel: _dt.date = SENTINEL_DATE) -> DataFrame:
+    """Apply snapshots dated after ``last_applied`` to an existing history.
+
+    Equals rebuilding from every snapshot, but reads only each terminal's
+    open version and the new snapshot rows: closed versions never change.
+    Each open version enters as the state on ``last_applied`` (live, or
+    absent when it is a tombstone); the new snapshots then open, close and
+    tombstone versions exactly as in :func:`terminal_history_scd2`.
+    """
+    sentinel_lit = F.lit(sentinel)
+    open_ = history.where(F.col("effective_to") == sentinel_lit)
+    closed = history.where(F.col("effective_to") != sentinel_lit)
+    new = snapshots.where(F.col("file_date") > F.lit(last_applied))
+    state = open_.select(F.lit(last_applied).alias("file_date"), "terminal_id", *ATTRS,
+                         (~F.col("deleted_flg")).alias("_present"), F.lit(True).alias("_init"))
+    rows = state.unionByName(new.select("file_date", "terminal_id", *ATTRS,
+                                        F.lit(True).alias("_present"),
+                                        F.lit(False).alias("_init")))
+    days = next_snapshot_dates(new.select("file_date").unionByName(
+        new.sparkSession.range(1).select(F.lit(last_applied).alias("file_date"))))
+    rows = rows.join(F.broadcast(days), "file_date")
+    w = Window.partitionBy("terminal_id").orderBy("file_date")
+    rows = rows.select(
+        "*",
+        F.lag("next_file_date").over(w).alias("_prev_next"),
+        F.lag("_present").over(w).alias("_prev_present"),
+        F.lead("file_date").over(w).alias("_next_present"),
+        *[F.lag(a).over(w).alias(f"_prev_{a}") for a in ATTRS],
+    )
+    live_start = (~F.col("_init")
+                  & (F.col("_prev_present").isNull() | ~F.col("_prev_present")
+                     | (F.col("_prev_next") != F.col("file_date"))
+                     | ~_same_attrs("", "_prev_")))
+    gap_after = (F.col("_present") & F.col("next_file_date").isNotNull()
+                 & (F.col("_next_present").isNull()
+                    | (F.col("_next_present") != F.col("next_file_date"))))
+    starts = rows.select(
+        "terminal_id", *ATTRS,
+        F.explode(F.array_compact(F.array(
+            F.when(live_start, F.struct(F.col("file_date").alias("start"),
+                                        F.lit(False).alias("deleted"))),
+            F.when(gap_after, F.struct(F.col("next_file_date").alias("start"),
+                                       F.lit(True).alias("deleted"))),
+        ))).alias("v"))
+    w2 = Window.partitionBy("terminal_id").orderBy("v.start")
+    added = starts.select(
+        "terminal_id", *ATTRS, F.col("v.start").alias("effective_from"),
+        F.coalesce(F.date_sub(F.lead("v.start").over(w2), 1), sentinel_lit).alias("effective_to"),
+        F.col("v.deleted").alias("deleted_flg"))
+    first_new = added.groupBy("terminal_id").agg(F.min("effective_from").alias("_first"))
+    reopened = (open_.join(first_new, "terminal_id", "left")
+                .withColumn("effective_to", F.coalesce(F.date_sub("_first", 1), sentinel_lit))
+                .drop("_first"))
+    return closed.unionByName(reopened).unionByName(added)

@@ -153,6 +153,11 @@ def load_files(store: Store, raw: RawTables, files: DataFrame, batch_date: _dt.d
     }).withColumn("batch_date", F.lit(batch_date))
     store.overwrite_partitions("load_checks", checks)
 
+    # Snapshots already applied, to decide between applying and rebuilding.
+    applied_until = store.read("stg_terminals").agg(F.max("file_date").alias("m")).first()["m"]
+    first_new_snapshot = (good.where(F.col("feed") == F.lit("terminals"))
+                          .agg(F.min("file_date").alias("m")).first()["m"])
+
     # Staging, one partition per file date.
     tx_rows = _rows_of(raw.card_transactions, good)
     _together(
@@ -174,8 +179,7 @@ def load_files(store: Store, raw: RawTables, files: DataFrame, batch_date: _dt.d
     earliest = (good.where(F.col("feed") == F.lit("transactions"))
                 .agg(F.min("file_date").alias("m")).first()["m"])
     steps = [lambda: refresh_dimensions(store, raw),
-             lambda: store.replace("dwh_dim_terminals_hist",
-                                   history.terminal_history_scd2(store.read("stg_terminals"))),
+             lambda: refresh_terminal_history(store, applied_until, first_new_snapshot),
              lambda: load_blacklist_fact(
                  store, good.where(F.col("feed") == F.lit("passport_blacklist")))]
     if earliest is not None:
@@ -206,6 +210,25 @@ def refresh_dimensions(store: Store, raw: RawTables) -> None:
                               dimensions.scd1_accounts(store.read("stg_accounts"))))
 
 
+def refresh_terminal_history(store: Store, applied_until: _dt.date | None,
+                             first_new: _dt.date | None) -> None:
+    """Bring the terminal history up to every staged snapshot.
+
+    Snapshots arriving after the last applied one (the daily case) are
+    applied to the open versions only; a late snapshot older than that, or
+    a first load, rebuilds the history from every staged snapshot.
+    """
+    if first_new is None and applied_until is not None:
+        return
+    snapshots = store.read("stg_terminals")
+    if applied_until is not None and first_new is not None and first_new > applied_until:
+        rows = history.apply_snapshots(store.read("dwh_dim_terminals_hist"), snapshots,
+                                       applied_until)
+    else:
+        rows = history.terminal_history_scd2(snapshots)
+    store.replace("dwh_dim_terminals_hist", rows)
+
+
 def load_transaction_fact(store: Store, earliest: _dt.date) -> None:
     """Write the fact partitions that files dated ``earliest`` or later can change.
 
