@@ -20,6 +20,8 @@ ODD_NAMES = [
     "scd1_accounts", "fraud_blacklisted_passport", "fraud_invalid_contract", "fraud_city_hop",
     "fraud_amount_guess", "fraud_amount_guess_chain", "fraud_card_velocity",
     "duplicate_transaction_deliveries", "orphan_references", "daily_operation_totals",
+    "check_constraints", "terminal_change_events", "late_transaction_rows", "fraud_counts",
+    "card_daily_activity", "holder_portfolio",
 ]
 
 
