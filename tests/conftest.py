@@ -8,7 +8,6 @@ import tempfile
 import pytest
 
 from vigil.session import build_session
-from vigil.sources.tables import read_raw_tables
 from vigil import schemas
 
 
