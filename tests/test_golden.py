@@ -95,3 +95,18 @@ def test_report_has_nine_rows(bank):
         rules.fraud_amount_guess(bank["fact"], bank["owners"]),
     ]
     assert sum(p.count() for p in parts) == 9
+
+
+def test_all_rules_report_is_the_union_of_the_seven(spark, small_dir):
+    from collections import Counter
+
+    from vigil import jobs
+
+    names = ["fraud_blacklisted_passport", "fraud_invalid_contract", "fraud_city_hop",
+             "fraud_amount_guess", "fraud_expired_passport", "fraud_amount_guess_chain",
+             "fraud_card_velocity"]
+    want = Counter()
+    for name in names:
+        want.update(tuple(r) for r in getattr(jobs, name)(spark, small_dir).collect())
+    got = Counter(tuple(r) for r in jobs.fraud_report_all_rules(spark, small_dir).collect())
+    assert got == want

@@ -176,6 +176,22 @@ def report_rows(wh: Warehouse, report_dt=config.DEFAULT_REPORT_DT) -> DataFrame:
     ])
 
 
+def report_rows_all_rules(wh: Warehouse, report_dt=config.DEFAULT_REPORT_DT) -> DataFrame:
+    """The coded rules' hits plus the declared ones: expired passport, failure chain, velocity."""
+    fact, own = wh.fact_transactions, wh.owners
+    return report.fraud_report([
+        report_rows(wh, report_dt),
+        rules.fraud_expired_passport(fact, own, report_dt),
+        rules.fraud_amount_guess_chain(fact, own, report_dt),
+        rules.fraud_card_velocity(fact, own, report_dt),
+    ])
+
+
+def fraud_report_all_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report with all seven rules for the default report date (not written)."""
+    return report_rows_all_rules(warehouse(spark, tables_dir))
+
+
 def fraud_report_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The four coded rules' hits for the default report date, without writing them."""
     return report_rows(warehouse(spark, tables_dir))
