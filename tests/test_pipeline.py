@@ -90,6 +90,11 @@ def test_resume_reaches_the_uninterrupted_warehouse(spark, small_dir, raw):
                key=os.path.getmtime)
     store = Store(spark, root)
     assert bag(store.read("dwh_fact_transactions")) == fact
+    assert bag(store.read("dwh_dim_terminals_hist")) == bag(
+        jobs.terminal_history_scd2(spark, small_dir))
+    assert bag(store.read("dwh_fact_passport_blacklist")) == bag(
+        jobs.load_fact_blacklist(spark, small_dir))
+    assert bag(store.read("dwh_dim_accounts")) == bag(jobs.scd1_accounts(spark, small_dir))
     again = daily.resume_after_stop(spark, raw, root, store.read("meta_load_files"))
     assert again.count() == 0
 
