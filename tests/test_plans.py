@@ -43,3 +43,23 @@ def test_scan_reads_only_needed_columns_and_pushes_filters(spark, small_dir):
     scan = next(line for line in text.splitlines() if "FileScan parquet" in line)
     assert "ReadSchema: struct<file_name:string,transaction_date:timestamp_ntz>" in scan
     assert "IsNotNull(transaction_date)" in scan
+
+
+def test_fact_load_keeps_one_copy_per_id_before_the_shuffle(spark, small_dir):
+    # An id delivered many times is cut to one row in every task before it is shuffled.
+    lines = plan(jobs.load_fact_transactions(spark, small_dir)).splitlines()
+    exchange = next(i for i, line in enumerate(lines)
+                    if "Exchange hashpartitioning(transaction_id" in line)
+    assert any("WindowGroupLimit" in line and "Partial" in line for line in lines[exchange:])
+
+
+@pytest.mark.parametrize("name", ["fraud_amount_guess", "fraud_card_velocity", "fraud_city_hop"])
+def test_card_windows_are_split_by_time_bucket(spark, small_dir, name):
+    # A busy card spreads over (card, time bucket) partitions instead of one task.
+    # Only windows ordered by operation time count: the card dimension's own
+    # deduplication is also partitioned by card but holds one or two rows per card.
+    text = plan(getattr(jobs, name)(spark, small_dir))
+    windows = [line for line in text.splitlines() if "windowspecdefinition(card_num" in line
+               and ("transaction_date" in line or "_micros" in line)]
+    assert windows
+    assert all("_bucket" in line for line in windows)
