@@ -61,6 +61,13 @@ class Store:
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
 
     # File system helpers
+    def qualified(self, path: str | None) -> str | None:
+        """``path`` with its file system scheme, for comparing locations."""
+        if path is None:
+            return None
+        fs, p = self._fs(path)
+        return str(fs.makeQualified(p).toString()).rstrip("/")
+
     def path(self, table: str) -> str:
         return posixpath.join(self.root, table)
 
@@ -133,6 +140,13 @@ class Store:
          .parquet(self.path(table)))
 
 
+def _database_location(spark: SparkSession, database: str) -> str | None:
+    for row in spark.sql(f"DESCRIBE DATABASE {database}").collect():
+        if row[0] == "Location":
+            return row[1]
+    return None
+
+
 def create_warehouse_tables(spark: SparkSession, root: str, database: str = "dwh") -> list[str]:
     """Create the warehouse namespace and its empty tables, leaving existing ones untouched.
 
@@ -142,11 +156,16 @@ def create_warehouse_tables(spark: SparkSession, root: str, database: str = "dwh
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root}'")
     store = Store(spark, root)
+    # A session may hold several warehouses; the catalog names only the one the
+    # namespace was created for, the others are reached by path.
+    register = store.qualified(_database_location(spark, database)) == store.qualified(root)
     for name, (schema, parts) in {**TABLES, **EXTRA}.items():
         if name in VERSIONED:
             if store.current_path(name) is None:
                 store.replace(name, spark.createDataFrame([], schema))
             continue
+        if not register:
+            continue
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         part = f" PARTITIONED BY ({', '.join(parts)})" if parts else ""
         spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} ({cols}) USING parquet"
