@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from vigil.session import checkpoint_root
+from vigil.operators.components import connected_components
 
 
 def _shared_attribute_edges(clients: DataFrame) -> DataFrame:
@@ -18,40 +18,16 @@ def _shared_attribute_edges(clients: DataFrame) -> DataFrame:
     return edges.join(shared.select("attr"), "attr", "left_semi")
 
 
-def connected_labels(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
-    """Smallest client id reachable from each client over a client-attribute graph.
-
-    Min-label propagation: each round every attribute takes the smallest
-    label of its clients and every client the smallest label of its
-    attributes, until no label changes. Each round is two grouped joins; the
-    labels are checkpointed to the shared folder so the plan never grows.
-    A busy attribute is pre-aggregated per task before its shuffle.
-    """
-    checkpoint_root(edges.sparkSession)
-    edges = edges.checkpoint(eager=True)
-    labels = edges.select("client_id").distinct().withColumn("label", F.col("client_id"))
-    labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        attr_label = edges.join(labels, "client_id").groupBy("attr").agg(
-            F.min("label").alias("label"))
-        new = (edges.join(attr_label, "attr").groupBy("client_id")
-               .agg(F.min("label").alias("label")))
-        new = new.checkpoint(eager=True)
-        changed = (new.join(labels.withColumnRenamed("label", "_old"), "client_id")
-                   .where(F.col("label") != F.col("_old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
-
-
 def shared_identity_groups(clients: DataFrame) -> DataFrame:
     """Clients in groups of two or more linked by a shared phone or passport.
 
     ``group_id`` is the smallest client id of the group (by code point) and
     ``group_size`` its number of clients. Unlinked clients are absent.
     """
-    labels = connected_labels(_shared_attribute_edges(clients))
+    held = _shared_attribute_edges(clients)
+    first = held.groupBy("attr").agg(F.min("client_id").alias("first"))
+    labels = (connected_components(held.join(first, "attr").select("client_id", "first"))
+              .withColumnsRenamed({"node": "client_id", "component": "label"}))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return (labels.join(sizes, "label")
             .select("client_id", F.col("label").alias("group_id"), "group_size"))

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution (coalescing, skew-join
 # splitting, runtime broadcast decisions), UTC session time and no web UI.
@@ -61,3 +61,15 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared checkpoint folder."""
     path = os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
     return path
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared folder and read back.
+
+    Cuts the lineage, survives the loss of executors and, unlike a checkpoint,
+    forgets the old partitioning, so later joins shuffle plainly and adaptive
+    execution can split their hot keys.
+    """
+    path = scratch_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
