@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
 
-from vigil.llm import exact_dedup, quality_rules, simhash
+from pyspark.sql import DataFrame, SparkSession, functions as F
+
+from vigil.llm import (
+    byte_network, exact_dedup, mixing, pieces, quality_rules, sentence_spans, simhash)
+
+
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -25,3 +31,56 @@ def exact_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame
 def document_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word, symbol and repetition counts of each document and whether it passes the rules."""
     return quality_rules.judge(_table(spark, tables_dir, "documents"))
+
+
+def document_pieces(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Digests of each document's piece ids and of the text they decode to.
+
+    The model lies in ``model_dir``, by default the folder named by TOKENIZER_DIR.
+    """
+    model = os.path.join(model_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL)
+    return piece_digests(pieces.encode_documents(_table(spark, tables_dir, "documents"), model))
+
+
+def piece_digests(encoded: DataFrame) -> DataFrame:
+    """doc_id, n_tokens, ids_sha256 and decoded_sha256 of encoded documents."""
+    joined = F.concat_ws(",", F.col("ids").cast("array<string>"))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(joined, 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is good text, learned from the labelled ones.
+
+    A quarter of the ids, chosen by checksum, is held out of the training.
+    """
+    docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
+    model = byte_network.train(docs, labels.where(~byte_network.held_out()))
+    return byte_network.score(docs, model).select(
+        "doc_id", byte_network.held_out().alias("held_out"), "score", "predicted")
+
+
+def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents without the sentences of passages that an earlier document holds."""
+    return sentence_spans.remove_repeated_passages(_table(spark, tables_dir, "documents"))
+
+
+# The one large source is a domain of its own; relative weights among siblings.
+CRAWL_SOURCES = ["src0"]
+MIXTURE = {("crawl",): 0.4, ("curated",): 0.6,
+           **{(domain, lang): share for domain in ("crawl", "curated")
+              for lang, share in (("en", 0.55), ("de", 0.15), ("fr", 0.15), ("es", 0.15))}}
+
+
+def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents mixed to the target weights of domains, languages and sources."""
+    mixed = mix_by_source(_table(spark, tables_dir, "documents"))
+    return mixed.select("doc_id", "lang", "source", "epoch")
+
+
+def mix_by_source(docs: DataFrame) -> DataFrame:
+    """``docs`` mixed to ``MIXTURE``, counting words as tokens."""
+    domain = F.when(F.col("source").isin(CRAWL_SOURCES), "crawl").otherwise("curated")
+    words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+"))
+    return mixing.mix(docs, domain, MIXTURE, words)

@@ -81,8 +81,9 @@ def measured(docs: DataFrame) -> DataFrame:
 
 
 def ordered_by_yield(docs: DataFrame, rules: list[Rule], sample_rows: int = 2000) -> list[Rule]:
-    """``rules`` by rejections per second on up to ``sample_rows`` rows, best first."""
-    sample = measured(docs.limit(sample_rows)).cache()
+    """``rules`` by rejections per second on about ``sample_rows`` rows, best first."""
+    share = min(1.0, sample_rows / max(docs.count(), 1))
+    sample = measured(docs.sample(share, seed=1)).cache()
     rows = max(sample.count(), 1)
     scored = []
     for rule in rules:
