@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from vigil.llm import (
-    byte_network, exact_dedup, mixing, pieces, quality_rules, sentence_spans, simhash)
+    byte_network, exact_dedup, mixing, pieces, quality_rules, sentence_spans, simhash,
+    suffixes)
 
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -33,17 +34,15 @@ def document_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality_rules.judge(_table(spark, tables_dir, "documents"))
 
 
-def document_pieces(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Digests of each document's piece ids and of the text they decode to.
-
-    The model lies in ``model_dir``, by default the folder named by TOKENIZER_DIR.
-    """
-    model = os.path.join(model_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL)
-    return piece_digests(pieces.encode_documents(_table(spark, tables_dir, "documents"), model))
+def encoded_pieces(docs: DataFrame, model_dir: str | None = None) -> DataFrame:
+    """``docs`` encoded with the model in ``model_dir``, by default the folder TOKENIZER_DIR names."""
+    return pieces.encode_documents(docs, os.path.join(
+        model_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL))
 
 
-def piece_digests(encoded: DataFrame) -> DataFrame:
-    """doc_id, n_tokens, ids_sha256 and decoded_sha256 of encoded documents."""
+def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of each document's piece ids and of the text they decode to."""
+    encoded = encoded_pieces(_table(spark, tables_dir, "documents"))
     joined = F.concat_ws(",", F.col("ids").cast("array<string>"))
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(joined, 256).alias("ids_sha256"),
@@ -84,3 +83,10 @@ def mix_by_source(docs: DataFrame) -> DataFrame:
     domain = F.when(F.col("source").isin(CRAWL_SOURCES), "crawl").otherwise("curated")
     words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+"))
     return mixing.mix(docs, domain, MIXTURE, words)
+
+
+def documents_without_repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What documents lose when 50-byte strings of earlier documents are removed."""
+    cut = suffixes.remove_repeated_bytes(_table(spark, tables_dir, "documents"), length=50)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans",
+                      F.sha2("kept", 256).alias("kept_sha256"))
