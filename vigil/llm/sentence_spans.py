@@ -11,14 +11,19 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from vigil.session import stored
 
-# After a full stop, exclamation or question mark with white space, and after each line.
-SENTENCE_START = r"(?<=[.!?][\x20\x09-\x0D])|(?<=\n)"
+# Up to eight words; ends early after a word with a closing mark or comma, and at a line's end.
+SENTENCE = (r"(?:[^\x20\x09-\x0D]*[^\x20\x09-\x0D.!?,][\x20\x09\x0B-\x0D]+){0,7}"
+            r"[^\x20\x09-\x0D]*(?:[\x20\x09-\x0D]+|\z)")
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
 
 def sentences(text: Column) -> Column:
-    """The text cut into sentences; joined again they give the whole text."""
-    return F.split(F.coalesce(text, F.lit("")), SENTENCE_START)
+    """The text cut into sentences; joined again they give the whole text.
+
+    Long sentences are cut at commas and after every eighth word, so a passage
+    that starts or ends within one is still found.
+    """
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(SENTENCE), F.lit(0))
 
 
 def spans(docs: DataFrame, run_length: int, min_words: int) -> DataFrame:
@@ -55,16 +60,17 @@ def remove_repeated_passages(docs: DataFrame, run_length: int = 3,
     than ``run_length`` sentences are left as they are; an empty table gives no
     rows; other columns are not read.
     """
+    # What repeats grows with the collection, so it is always joined by shuffles.
     found = spans(docs, run_length, min_words)
     place = F.struct("id", "at")
     first = stored(found.groupBy("high", "low").agg(
         F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
         .select("high", "low", "first"), "first-spans")
-    later = found.join(first, ["high", "low"]).where(place > F.col("first"))
+    later = found.join(first.hint("merge"), ["high", "low"]).where(place > F.col("first"))
     gone = stored(later.groupBy("id").agg(F.collect_set("at").alias("starts")), "later-spans")
     covered = F.flatten(F.transform("starts", lambda s: F.sequence(s, s + run_length - 1)))
     cut = docs.select("doc_id", _order(), sentences(F.col("text")).alias("sentences"))
-    joined = cut.join(gone.select("id", covered.alias("covered")), "id", "left")
+    joined = cut.join(gone.select("id", covered.alias("covered")).hint("merge"), "id", "left")
     stay = F.array_except(F.sequence(F.lit(0), F.size("sentences") - 1), "covered")
     out = joined.select("doc_id", "sentences", F.when(F.col("covered").isNotNull(), stay).alias("stay"))
     text = F.coalesce(F.array_join(F.transform("stay", lambda i: F.get("sentences", i)), ""),
