@@ -104,3 +104,33 @@ def test_new_files_are_ingested_once(spark, small_dir, raw):
     ids = [r.id for r in rows]
     assert ids == list(range(119, 119 + len(ids)))
     assert all(r.backup_path == f"archive/{r.file_name}.backup" for r in rows)
+
+
+def test_day_without_hits_replaces_its_earlier_report(spark, raw):
+    store = Store(spark, scratch_dir(spark, "empty-report"))
+    day, other = dt.date(2024, 9, 3), dt.date(2024, 9, 4)
+    rows = spark.createDataFrame([(dt.datetime(2024, 9, 2), "1", "a", "2", "city_hop", day)],
+                                 daily.report_from_store(store, day).schema)
+    daily.write_report(store, rows, day)
+    daily.write_report(store, rows.withColumn("report_dt", F.lit(other)), other)
+    assert daily.write_report(store, rows.limit(0), day).count() == 0
+    assert store.read("rep_fraud").count() == 1
+
+
+def test_earlier_day_can_run_again_after_later_files(spark, raw):
+    store = Store(spark, scratch_dir(spark, "again"))
+    first, later = dt.date(2024, 9, 5), dt.date(2024, 9, 8)
+    daily.daily_batch_run(spark, raw, store.root, first)
+    tables = {"rep_fraud": "report_dt", "load_checks": "batch_date"}
+    seen = {t: bag(store.read(t).where(F.col(c) == F.lit(first))) for t, c in tables.items()}
+    daily.daily_batch_run(spark, raw, store.root, later)
+    daily.daily_batch_run(spark, raw, store.root, first)
+    assert seen == {t: bag(store.read(t).where(F.col(c) == F.lit(first))) for t, c in tables.items()}
+
+
+def test_load_counts_account_for_every_row(spark, small_dir, raw):
+    rows = jobs.fact_load_counts(spark, small_dir).collect()
+    assert all(r.rows_skipped >= 0 for r in rows)
+    total = lambda feed: sum(r.rows_inserted for r in rows if r.file_name.startswith(feed))
+    assert total("transactions") == jobs.load_fact_transactions(spark, small_dir).count()
+    assert total("passport") == jobs.load_fact_blacklist(spark, small_dir).count()

@@ -9,11 +9,11 @@ session's shared checkpoint folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from vigil import config
 from vigil.operators import (
-    analytics, anomaly, approx, history, identity, owners, quality, report, rules, staging)
+    analytics, anomaly, approx, facts, history, identity, owners, quality, report, rules, staging)
 from vigil.plans import daily
 from vigil.plans.storage import Store, create_warehouse_tables
 from vigil.plans.warehouse import Warehouse
@@ -94,6 +94,16 @@ def load_fact_blacklist(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warehouse(spark, tables_dir).fact_blacklist
 
 
+def fact_load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What became of every row of each transaction and blacklist file."""
+    raw, wh = read_raw_tables(spark, tables_dir), warehouse(spark, tables_dir)
+    listings = raw.passport_blacklist
+    unusable = listings.where(F.col("date").isNull() | F.col("passport").isNull())
+    return facts.load_counts(
+        raw.card_transactions, wh.quarantined_transactions, wh.fact_transactions, "create_dt"
+    ).unionByName(facts.load_counts(listings, unusable, wh.fact_blacklist, "effective_from"))
+
+
 def card_owner_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every card with its account and client, flagging broken chains."""
     wh = warehouse(spark, tables_dir)
@@ -369,13 +379,13 @@ def extract_source_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_new_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stage the files the delivered ledger does not show as processed; the ledger rows added."""
+    """Load the files the delivered ledger does not show as processed; the ledger rows added."""
     raw = read_raw_tables(spark, tables_dir)
     store = _fresh_store(spark, "ingest")
     store.append("meta_load_files", raw.load_history)
     todo = daily.materialize_file_list(
         daily.new_files(daily.discover_daily_files(raw), store.read("meta_load_files")))
-    return daily.load_files(store, raw, todo, config.DEFAULT_REPORT_DT, stage_only=True)
+    return daily.load_files(store, raw, todo, config.DEFAULT_REPORT_DT)
 
 
 def resume_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, functions as F
 from vigil.functions import parse_amount
 
 
+LEAST_SPREAD = 0.05
+
+
 def amount_anomaly_scores(located_fact: DataFrame) -> DataFrame:
     """Score every dated operation by its amount, hour and city against its card's history.
 
@@ -49,8 +52,10 @@ def amount_anomaly_scores(located_fact: DataFrame) -> DataFrame:
     sxx = F.col("_sxx") - F.coalesce(F.col("_x") * F.col("_x"), F.lit(0.0))
     mean = F.try_divide(sx, nx)
     var = F.try_divide(sxx - nx * mean * mean, nx - 1)
-    std = F.sqrt(F.greatest(var, F.lit(0.0)))
-    amount_z = F.when((nx >= 2) & F.col("_x").isNotNull() & (std > 0),
+    # A card that always pays the same has no spread; a twentieth (about 5 per
+    # cent of the amount) then counts as one deviation, so an outlier still shows.
+    std = F.greatest(F.sqrt(F.greatest(var, F.lit(0.0))), F.lit(LEAST_SPREAD))
+    amount_z = F.when((nx >= 2) & F.col("_x").isNotNull(),
                       F.try_divide(F.abs(F.col("_x") - mean), std))
     hour_rarity = F.when(n_other > 0, 1 - F.try_divide(F.col("_nh") - 1, n_other))
     same_city = F.coalesce(F.col("_nc"), F.lit(1)) - 1

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from vigil.config import SENTINEL_DATE
+from vigil.functions.files import file_date_from_name
 
 _TX_ATTRS = ("transaction_date", "amount", "card_num", "oper_type", "oper_result", "terminal")
 FACT_COLUMNS = ("transaction_id",) + _TX_ATTRS + ("create_dt",)
@@ -61,3 +62,24 @@ def load_fact_blacklist(staged: DataFrame, fact: DataFrame | None = None) -> Dat
         rows = rows.join(fact.select("passport", "date"), ["passport", "date"], "left_anti")
         rows = rows.select("date", "passport", "effective_from", "effective_to")
     return rows
+
+
+def load_counts(delivered: DataFrame, rejected: DataFrame, fact: DataFrame,
+                loaded_on: str) -> DataFrame:
+    """Per delivered file: rows read, rejected, inserted into the fact and skipped.
+
+    ``delivered`` and ``rejected`` have a ``file_name`` per row; the fact's
+    column ``loaded_on`` holds the date of the file that first delivered a row.
+    Skipped rows repeat one that the same or an earlier file delivered.
+    """
+    count = F.count(F.lit(1))
+    read = delivered.groupBy("file_name").agg(count.alias("rows_read")).withColumn(
+        "file_date", file_date_from_name("file_name"))
+    bad = rejected.groupBy("file_name").agg(count.alias("rows_rejected"))
+    new = fact.groupBy(F.col(loaded_on).alias("file_date")).agg(count.alias("rows_inserted"))
+    zero = F.lit(0).cast("bigint")
+    return (read.join(bad, "file_name", "left").join(new, "file_date", "left")
+            .withColumns({c: F.coalesce(c, zero) for c in ("rows_rejected", "rows_inserted")})
+            .select("file_name", "file_date", "rows_read", "rows_rejected", "rows_inserted",
+                    (F.col("rows_read") - F.col("rows_rejected") - F.col("rows_inserted"))
+                    .alias("rows_skipped")))

@@ -40,7 +40,7 @@ from vigil.operators.temporal import (
     with_time_buckets)
 from vigil.functions import epoch_micros
 from vigil.plans.storage import Store, create_warehouse_tables
-from vigil.session import checkpoint_root
+from vigil.session import checkpoint_root, stored
 from vigil.sources.tables import RawTables
 
 LEDGER_COLUMNS = ("id", "file_name", "file_date", "load_dt", "processed_flg", "backup_path")
@@ -85,6 +85,11 @@ def new_files(files: DataFrame, ledger: DataFrame) -> DataFrame:
     return files.join(processed_files(ledger), "file_name", "left_anti")
 
 
+def _delivered_by(files: DataFrame, day: _dt.date) -> DataFrame:
+    """Files dated on or before ``day``, and those without a date, which the ledger records."""
+    return files.where(F.col("file_date").isNull() | (F.col("file_date") <= F.lit(day)))
+
+
 def ledger_rows(loaded: DataFrame, previous_max_id: int, load_dt: _dt.datetime) -> DataFrame:
     """Ledger rows for a run's files, ids continuing after ``previous_max_id``.
 
@@ -126,16 +131,15 @@ def _rows_of(df: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def load_files(store: Store, raw: RawTables, files: DataFrame, batch_date: _dt.date,
-               load_dt: _dt.datetime | None = None, record: bool = True,
-               stage_only: bool = False) -> DataFrame:
+               load_dt: _dt.datetime | None = None, record: bool = True) -> DataFrame:
     """Load the given delivered files into the warehouse; return their ledger rows.
 
     ``files`` has ``file_name``, ``feed`` and ``file_date`` (as from
     :func:`discover_daily_files`). Loading several files at once gives the
     same warehouse as loading them one day after another in date order.
     With ``record=False`` no ledger rows are appended (the files are already
-    recorded, as when a stopped warehouse is rebuilt). With ``stage_only``
-    the files are checked and staged but the warehouse is not loaded.
+    recorded, as when a stopped warehouse is rebuilt). A file without a date
+    or feed in its name is recorded as not processed while the others load.
     """
     spark = store.spark
     load_dt = load_dt or _dt.datetime.now().replace(microsecond=0)
@@ -151,7 +155,7 @@ def load_files(store: Store, raw: RawTables, files: DataFrame, batch_date: _dt.d
         "bank_cards": raw.bank_cards, "bank_accounts": raw.bank_accounts,
         "account_holders": raw.account_holders,
     }).withColumn("batch_date", F.lit(batch_date))
-    store.overwrite_partitions("load_checks", checks)
+    keep_checks(store, checks, batch_date)
 
     # Snapshots already applied, to decide between applying and rebuilding.
     applied_until = store.read("stg_terminals").agg(F.max("file_date").alias("m")).first()["m"]
@@ -160,20 +164,20 @@ def load_files(store: Store, raw: RawTables, files: DataFrame, batch_date: _dt.d
 
     # Staging, one partition per file date.
     tx_rows = _rows_of(raw.card_transactions, good)
+    loaded = {(r["feed"], str(r["file_date"])) for r in good.collect()}
+    due = lambda feed: lambda day: (feed, day) in loaded
     _together(
         lambda: store.overwrite_partitions(
             "quarantine_transactions",
             staging.quarantine_bad_transactions(tx_rows).withColumn(
-                "file_date", file_date_from_name("file_name"))),
+                "file_date", file_date_from_name("file_name")), due("transactions")),
         lambda: store.overwrite_partitions("stg_transactions",
-                                           staging.ingest_transaction_files(tx_rows)),
+                                           staging.ingest_transaction_files(tx_rows), due("transactions")),
         lambda: store.overwrite_partitions("stg_terminals", staging.ingest_terminal_snapshots(
-            _rows_of(raw.terminal_snapshots, good))),
+            _rows_of(raw.terminal_snapshots, good)), due("terminals")),
         lambda: store.overwrite_partitions("stg_passport_blacklist", staging.ingest_blacklist_files(
-            _rows_of(raw.passport_blacklist, good))),
+            _rows_of(raw.passport_blacklist, good)), due("passport_blacklist")),
     )
-    if stage_only:
-        return _record(store, files, load_dt, record)
 
     # Source copies, current-state dimensions, terminal history and facts.
     earliest = (good.where(F.col("feed") == F.lit("transactions"))
@@ -189,14 +193,36 @@ def load_files(store: Store, raw: RawTables, files: DataFrame, batch_date: _dt.d
 
 
 def _record(store: Store, files: DataFrame, load_dt: _dt.datetime, record: bool) -> DataFrame:
-    """Ledger rows for the files, appended after their data when ``record``."""
+    """Ledger rows for the files, appended after their data when ``record``.
+
+    A file that fails again has its row already and gets no second one.
+    """
+    ledger = store.read("meta_load_files")
+    known = materialize_file_list(ledger.join(
+        F.broadcast(files.where(~F.col("_ok"))), "file_name", "left_semi").select("file_name"))
     rows = materialize_file_list(
-        ledger_rows(files, _max_id(store.read("meta_load_files")), load_dt))
+        ledger_rows(files.join(known, "file_name", "left_anti"), _max_id(ledger), load_dt))
     if record:
         store.append("meta_load_files", rows)
     return rows
 
 
+def keep_checks(store: Store, checks: DataFrame, batch_date: _dt.date) -> None:
+    """Add the violations found in new files to those kept with the batch.
+
+    Source tables are copied whole each time, so their counts are replaced. One
+    row per declared rule, so the counts are small enough to merge locally.
+    """
+    feeds = ["card_transactions", "terminal_snapshots", "passport_blacklist"]
+    before = store.read("load_checks").where(
+        (F.col("batch_date") == F.lit(batch_date)) & F.col("table_name").isin(feeds))
+    keys = ["table_name", "rule", "column_name", "batch_date"]
+    merged = checks.select(*keys, "violations").unionByName(before.select(*keys, "violations"))
+    merged = merged.groupBy(*keys).agg(F.sum("violations").alias("violations"))
+    store.overwrite_partitions("load_checks", materialize_file_list(merged),
+                               replaces=lambda day: day == batch_date.isoformat())
+
+
 def refresh_dimensions(store: Store, raw: RawTables) -> None:
     """Copy the source tables whole into staging and rebuild the SCD1 dimensions."""
     _together(lambda: store.replace("stg_clients", raw.account_holders),
@@ -243,7 +269,8 @@ def load_transaction_fact(store: Store, earliest: _dt.date) -> None:
     earlier_ids = (store.read("dwh_fact_transactions")
                    .where(F.col("create_dt") < F.lit(earliest)).select("transaction_id"))
     rows = facts.load_fact_transactions(staged, earlier_ids)
-    store.overwrite_partitions("dwh_fact_transactions", rows)
+    store.overwrite_partitions("dwh_fact_transactions", rows,
+                               replaces=lambda day: day >= earliest.isoformat())
 
 
 def load_blacklist_fact(store: Store, files: DataFrame) -> None:
@@ -269,14 +296,19 @@ def load_blacklist_fact(store: Store, files: DataFrame) -> None:
 # Report
 
 def report_from_store(store: Store, report_dt: _dt.date) -> DataFrame:
-    """The four coded rules over the stored warehouse, for one report date."""
-    fact = store.read("dwh_fact_transactions")
+    """The four coded rules over the stored warehouse as it was on the report date.
+
+    Rows first delivered later are left out, so a day can be run again after
+    later files were loaded and gives the same report.
+    """
+    fact = store.read("dwh_fact_transactions").where(F.col("create_dt") <= F.lit(report_dt))
+    listings = store.read("dwh_fact_passport_blacklist").where(
+        F.col("effective_from") <= F.lit(report_dt))
     accounts = store.read("dwh_dim_accounts")
     own = card_owners(store.read("dwh_dim_cards"), accounts, store.read("dwh_dim_clients"))
     hist = store.read("dwh_dim_terminals_hist")
     return report.fraud_report([
-        rules.fraud_blacklisted_passport(fact, own, store.read("dwh_fact_passport_blacklist"),
-                                         report_dt),
+        rules.fraud_blacklisted_passport(fact, own, listings, report_dt),
         rules.fraud_invalid_contract(fact, own, accounts, report_dt),
         rules.fraud_city_hop(fact, own, hist, report_dt),
         rules.fraud_amount_guess(fact, own, report_dt),
@@ -286,13 +318,19 @@ def report_from_store(store: Store, report_dt: _dt.date) -> DataFrame:
 def write_report(store: Store, rows: DataFrame, report_dt: _dt.date) -> DataFrame:
     """Replace the report partition of ``report_dt``; return its rows as stored.
 
-    Ids continue after the largest id of every other day, so a rerun of the
-    day gets the same ids.
+    A rerun that gives as many rows as before keeps the day's ids; otherwise
+    the ids continue after the largest one of every other day.
     """
-    others = store.read("rep_fraud").where(F.col("report_dt") != F.lit(report_dt))
-    rows = rows.withColumn("report_dt", F.lit(report_dt))
-    numbered = report.assign_report_ids(rows, _max_id(others))
-    store.overwrite_partitions("rep_fraud", numbered)
+    stored_rows = store.read("rep_fraud")
+    before = stored_rows.where(F.col("report_dt") == F.lit(report_dt)).agg(
+        F.count(F.lit(1)).alias("n"), F.min("id").alias("first")).first()
+    rows = stored(rows.withColumn("report_dt", F.lit(report_dt)), "report")
+    if before["n"] and rows.count() == before["n"]:
+        last = before["first"] - 1
+    else:
+        last = _max_id(stored_rows.where(F.col("report_dt") != F.lit(report_dt)))
+    store.overwrite_partitions("rep_fraud", report.assign_report_ids(rows, last),
+                               replaces=lambda day: day == report_dt.isoformat())
     return report_partition(store, report_dt)
 
 
@@ -312,7 +350,7 @@ def daily_batch_run(spark: SparkSession, raw: RawTables, root: str,
     """
     store = Store(spark, root)
     create_warehouse_tables(spark, root)
-    files = discover_daily_files(raw).where(F.col("file_date") <= F.lit(batch_date))
+    files = _delivered_by(discover_daily_files(raw), batch_date)
     todo = materialize_file_list(new_files(files, store.read("meta_load_files")))
     load_files(store, raw, todo, batch_date, load_dt)
     written = write_report(store, report_from_store(store, batch_date), batch_date)
@@ -479,7 +517,7 @@ def backfill_daily_reports(spark: SparkSession, raw: RawTables, root: str,
         return spark.createDataFrame([], "report_dt date, event_type string, hits bigint")
     store = Store(spark, root)
     create_warehouse_tables(spark, root)
-    files = discover_daily_files(raw).where(F.col("file_date") <= F.lit(days[-1]))
+    files = _delivered_by(discover_daily_files(raw), days[-1])
     load_files(store, raw, materialize_file_list(new_files(files, store.read("meta_load_files"))),
                days[-1])
     full_fact = store.read("dwh_fact_transactions")
@@ -506,7 +544,9 @@ def backfill_daily_reports(spark: SparkSession, raw: RawTables, root: str,
         states_by_day(contract, "_since", days).drop("_since"),
         hops, guesses)])
     others = store.read("rep_fraud").where(~F.col("report_dt").isin(days))
-    store.overwrite_partitions("rep_fraud", report.assign_report_ids(rows, _max_id(others)))
+    covered = {day.isoformat() for day in days}
+    store.overwrite_partitions("rep_fraud", report.assign_report_ids(rows, _max_id(others)),
+                               replaces=covered.__contains__)
     return _hits_per_day(spark, store, days)
 
 
@@ -521,7 +561,7 @@ def resume_after_stop(spark: SparkSession, raw: RawTables, root: str,
     create_warehouse_tables(spark, root)
     files = discover_daily_files(raw)
     if batch_date is not None:
-        files = files.where(F.col("file_date") <= F.lit(batch_date))
+        files = _delivered_by(files, batch_date)
     todo = materialize_file_list(new_files(files, ledger))
     loaded = load_files(store, raw, todo, batch_date or config.DEFAULT_REPORT_DT)
     out = (todo.join(loaded.where("processed_flg").select("file_name"), "file_name", "left_semi")

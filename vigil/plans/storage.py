@@ -11,6 +11,7 @@ file system API, so the same code runs on local disks and cluster storage.
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
@@ -132,12 +133,31 @@ class Store:
             w = w.partitionBy(*parts)
         w.parquet(self.path(table))
 
-    def overwrite_partitions(self, table: str, df: DataFrame) -> None:
-        """Replace only the partitions present in ``df``; other partitions stay."""
-        parts = (TABLES.get(table) or EXTRA[table])[1]
-        (df.select(*self.schema(table).fieldNames()).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(*parts)
-         .parquet(self.path(table)))
+    def overwrite_partitions(self, table: str, df: DataFrame,
+                             replaces: Callable[[str], bool] = lambda value: False) -> None:
+        """Replace a table's partitions; see :meth:`overwrite_folders`."""
+        (part,) = (TABLES.get(table) or EXTRA[table])[1]
+        self.overwrite_folders(self.path(table), df.select(*self.schema(table).fieldNames()),
+                               part, replaces)
+
+    def overwrite_folders(self, path: str, df: DataFrame, part: str,
+                          replaces: Callable[[str], bool]) -> None:
+        """Replace the partitions that ``df`` has rows for and those that ``replaces`` names.
+
+        ``replaces`` takes a partition value as text (dates as YYYY-MM-DD). A
+        partition it names that ``df`` has no rows for becomes empty; all
+        others stay as they are.
+        """
+        due = {name: self._children(posixpath.join(path, name)) for name in self._children(path)
+               if name.startswith(f"{part}=") and replaces(name.partition("=")[2])}
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(part).parquet(path))
+        nothing = self.spark.createDataFrame([], df.drop(part).schema)
+        for name, files in due.items():
+            folder = posixpath.join(path, name)
+            # Every write names its files anew, so unchanged names mean no new rows.
+            if sorted(self._children(folder)) == sorted(files):
+                nothing.write.mode("overwrite").parquet(folder)
 
 
 def _database_location(spark: SparkSession, database: str) -> str | None:

@@ -16,12 +16,18 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 
 from vigil import schemas
 from vigil.operators import facts, staging
+from vigil.plans.storage import Store
 from vigil.streaming import alerts
 
 
+_BATCHED_FACT = StructType(schemas.FACT_TRANSACTIONS.fields + [
+    StructField("batch", IntegerType()), StructField("day", DateType())])
+
+
 @dataclass
 class StreamLayout:
     """Folders of the stream-maintained fact, quarantine and alert tables."""
@@ -63,7 +69,7 @@ def read_fact(spark: SparkSession, layout: StreamLayout, before_batch: int | Non
     """
     if not _exists(spark, layout.fact):
         return spark.createDataFrame([], schemas.FACT_TRANSACTIONS)
-    df = spark.read.parquet(layout.fact)
+    df = spark.read.schema(_BATCHED_FACT).parquet(layout.fact)
     if before_batch is not None:
         df = df.where(F.col("batch") < F.lit(before_batch))
     if days is not None:
@@ -76,12 +82,13 @@ def read_fact(spark: SparkSession, layout: StreamLayout, before_batch: int | Non
 def _read_alert(spark: SparkSession, path: str, schema_ddl: str) -> DataFrame:
     if not _exists(spark, path):
         return spark.createDataFrame([], schema_ddl)
-    return spark.read.parquet(path)
+    return spark.read.schema(schema_ddl).parquet(path)
 
 
-def _overwrite_days(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(path))
+def _overwrite_days(df: DataFrame, path: str, days: DataFrame) -> None:
+    """Replace the alerts of ``days``; a day whose last alert is gone becomes empty."""
+    due = {str(r["day"]) for r in days.collect()}
+    Store(df.sparkSession, path).overwrite_folders(path, df, "day", due.__contains__)
 
 
 @dataclass
@@ -113,7 +120,7 @@ class TransactionFactSink:
         # alert refreshes read only the days they recompute.
         (new.withColumn("day", F.to_date("transaction_date")).write.mode("overwrite")
          .partitionBy("day").parquet(target))
-        new = spark.read.parquet(target)
+        new = spark.read.schema(schemas.FACT_TRANSACTIONS).parquet(target)
         self.refresh_alerts(spark, new)
 
     def refresh_alerts(self, spark: SparkSession, new_rows: DataFrame,
@@ -133,7 +140,7 @@ class TransactionFactSink:
         outputs = [(name, self._alert(spark, name, fact, days)) for name in self.alert_names]
         outputs = [(n, o) for n, o in outputs if o is not None]
         with ThreadPoolExecutor(max_workers=len(outputs) or 1) as pool:
-            list(pool.map(lambda item: _overwrite_days(item[1], self.layout.alert(item[0])),
+            list(pool.map(lambda item: _overwrite_days(item[1], self.layout.alert(item[0]), days),
                           outputs))
 
     def _alert(self, spark, name, fact, days):
@@ -162,11 +169,16 @@ def affected_days_local(new_rows: DataFrame, minutes: int) -> DataFrame | None:
     return new_rows.sparkSession.createDataFrame(found, days.schema)
 
 
-def read_blacklist(spark: SparkSession, layout: StreamLayout) -> DataFrame:
-    """Listings received so far by the blacklist stream."""
+def read_blacklist(spark: SparkSession, layout: StreamLayout,
+                   before_batch: int | None = None) -> DataFrame:
+    """Listings received so far by the blacklist stream, or only those of earlier batches."""
     if not _exists(spark, layout.blacklist):
         return spark.createDataFrame([], schemas.FACT_BLACKLIST)
-    return spark.read.parquet(layout.blacklist).select(*schemas.FACT_BLACKLIST.fieldNames())
+    schema = StructType(schemas.FACT_BLACKLIST.fields + [StructField("batch", IntegerType())])
+    df = spark.read.schema(schema).parquet(layout.blacklist)
+    if before_batch is not None:
+        df = df.where(F.col("batch") < F.lit(before_batch))
+    return df.select(*schemas.FACT_BLACKLIST.fieldNames())
 
 
 @dataclass
@@ -186,13 +198,17 @@ class BlacklistSink:
         spark = batch.sparkSession
         staged = staging.ingest_blacklist_files(batch.select(
             *schemas.PASSPORT_BLACKLIST.fieldNames()))
-        listings = facts.load_fact_blacklist(staged)
+        # Every file repeats earlier listings; only new ones can change an alert.
+        known = read_blacklist(spark, self.layout, before_batch=batch_id)
+        listings = facts.load_fact_blacklist(staged).join(
+            known.select("passport", "date"), ["passport", "date"], "left_anti").select(
+            *schemas.FACT_BLACKLIST.fieldNames())
         target = posixpath.join(self.layout.blacklist, f"batch={batch_id}")
         listings.write.mode("overwrite").parquet(target)
         owners = self.fact_sink.owners
         if owners is None:
             return
-        new = spark.read.parquet(target)
+        new = spark.read.schema(schemas.FACT_BLACKLIST).parquet(target)
         first = new.groupBy("passport").agg(F.min("date").alias("_from"))
         cards = (owners.join(first, F.col("passport_num") == F.col("passport"))
                  .select("card_num", "_from"))
@@ -206,7 +222,7 @@ class BlacklistSink:
         days = spark.createDataFrame(found, days.schema)
         listings_all = read_blacklist(spark, self.layout)
         out = alerts.blacklist_hits(fact, owners, listings_all, days)
-        _overwrite_days(out, self.layout.alert("blacklist_hits"))
+        _overwrite_days(out, self.layout.alert("blacklist_hits"), days)
 
 
 def start_stream(source: DataFrame, sink, checkpoint: str, available_now: bool = True):
