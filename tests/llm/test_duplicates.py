@@ -80,7 +80,9 @@ def test_dropping_duplicates_keeps_columns_and_one_of_repeated_rows(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [1, 2]
 
 
-def test_repeated_bytes_go_from_later_documents(spark, rows):
+@pytest.mark.parametrize("bucket_rows", [1_000_000, 40])
+def test_repeated_bytes_go_from_later_documents(spark, rows, bucket_rows):
+    """Small buckets cut groups of equal strings apart."""
     seen, expected = {}, {}
     for i, text in rows:
         data = (text or "").encode()
@@ -90,7 +92,7 @@ def test_repeated_bytes_go_from_later_documents(spark, rows):
                 gone.update(range(k, k + 50))
         expected[i] = (bytes(b for k, b in enumerate(data) if k not in gone), len(gone),
                        sum(k - 1 not in gone for k in gone))
-    got = suffixes.remove_repeated_bytes(table(spark, rows)).collect()
+    got = suffixes.remove_repeated_bytes(table(spark, rows), bucket_rows=bucket_rows).collect()
     assert {r.doc_id: (bytes(r.kept), r.n_removed, r.n_spans) for r in got} == expected
 
 

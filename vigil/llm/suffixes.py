@@ -5,8 +5,8 @@ only chosen suffixes are sorted: in each window of ``length`` bytes the one
 whose leading bytes hash lowest. Equal windows choose the same suffix, so no
 repeat is missed, and neighbouring windows mostly share theirs.
 
-Spark samples splitters and range-partitions the suffixes by their leading
-bytes; each bucket sorts its own and compares neighbours. Suffixes at a
+Splitters from a sample of documents cut the suffixes into ranges of their
+leading bytes; each bucket sorts its own and compares neighbours. Suffixes at a
 bucket's ends, which may go on in the next, are compared across the boundary.
 """
 
@@ -17,19 +17,31 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from vigil.session import stored
 
-LEAD = 24                       # leading bytes that choose and order suffixes
-TEXT_BITS = 24                  # bits that tell texts with the same doc_id apart
+LEAD = 16                       # leading bytes that choose and order suffixes
+STRETCH = 1 << 20               # bytes hashed at a time
 MIX, MIX2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 BYTE_VALUES = np.random.default_rng(5).integers(0, 2 ** 64, 256, np.uint64)
-SUFFIX = "lead long, whole long, id long, spot long, windows int"
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# place: where a run begins (31 bits), its windows (8), and bits of the text (24)
+# that tell texts with the same doc_id apart.
+TEXT_BITS, WINDOW_BITS = 24, 8
+START = TEXT_BITS + WINDOW_BITS
+# mark: a hash of all bytes under the run (40 bits), then of those just before
+# and just after the leading bytes (12 each).
+SIDE_BITS = 12
+WHOLE = 2 * SIDE_BITS
+SUFFIX = "lead long, mark long, id long, place long"
+REPEATED, PARTLY, OPEN = 1, 2, 3
+# Suffixes are put in order by their leading bytes, but for the last bits: those come
+# from the place, so that one very frequent string fills many buckets.
+SALT_BITS = 20
+
 
 @contextmanager
 def _shuffles_cleaned(spark: SparkSession):
@@ -65,126 +77,211 @@ def _hashes(data: np.ndarray, widths: tuple[int, ...]) -> list[np.ndarray]:
     return [_mixed(out[w]) for w in widths]
 
 
-def chosen_suffixes(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Runs of windows that share their chosen suffix.
+def _own_bits(text: bytes) -> int:
+    return int.from_bytes(hashlib.blake2b(text, digest_size=3).digest(), "big")
+
+
+def _stretches(ids: list[int], texts: list[bytes | None], length: int) -> Iterator[tuple]:
+    """Texts joined, or long ones cut, into stretches of about ``STRETCH`` bytes.
 
-    Returns for each run the hash of the suffix's leading bytes, a hash of all
-    bytes under the run, its first window and its number of windows; last, the
-    hash of every window.
+    Cuts overlap so that every window lies whole in one stretch. Yields the
+    bytes and, for each part, its offset, size, id, place bits and start in its text.
+    """
+    parts: list[tuple[bytes, int, int, int]] = []
+    held = 0
+    for doc, text in zip(ids, texts):
+        if text is None or len(text) < length:
+            continue
+        own = _own_bits(text)
+        for at in range(0, len(text) - length + 1, STRETCH):
+            part = text[at:at + STRETCH + length - 1]
+            parts.append((part, doc, own, at))
+            held += len(part)
+            if held >= STRETCH:
+                yield _joined(parts)
+                parts, held = [], 0
+    if parts:
+        yield _joined(parts)
+
+
+def _joined(parts: list[tuple[bytes, int, int, int]]) -> tuple:
+    texts, *numbers = zip(*parts)
+    sizes = np.array([len(t) for t in texts], np.int64)
+    return (np.frombuffer(b"".join(texts), np.uint8), np.cumsum(sizes) - sizes, sizes,
+            *(np.array(n, np.int64) for n in numbers))
+
+
+def _runs(data: np.ndarray, offsets: np.ndarray, sizes: np.ndarray, length: int) -> tuple:
+    """Runs of windows that choose the same suffix: lead, mark, first window, windows, part.
+
+    The leftmost of equally low suffixes is chosen, so equal windows agree on
+    it wherever they lie.
     """
     lead, window = _hashes(data, (LEAD, length))
-    reach, low, size = length - LEAD + 1, lead, 1
+    reach = length - LEAD + 1
+    low, size = lead >> np.uint64(32) << np.uint64(32) | np.arange(len(lead), dtype=np.uint64), 1
     while 2 * size <= reach:
         low = np.minimum(low[:-size], low[size:])
         size *= 2
     low = np.minimum(low[:len(window)], low[reach - size:reach - size + len(window)])
-    starts = np.flatnonzero(np.concatenate(([True], low[1:] != low[:-1])))
+    new = np.concatenate(([True], low[1:] != low[:-1]))
+    ends = offsets + sizes - length + 1
+    new[offsets] = True
+    new[ends[ends < len(new)]] = True
+    starts = np.flatnonzero(new)
     counts = np.diff(np.append(starts, len(window)))
-    # A run over repeating text may be long; pieces of it keep its hash exact.
-    if counts.max() > length:
-        pieces = -(-counts // length)
-        offset = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-        starts, left = np.repeat(starts, pieces) + offset * length, np.repeat(counts, pieces)
-        counts = np.minimum(left - offset * length, length)
-    whole = _mixed(window[starts] * MIX + window[starts + counts - 1] * MIX2
-                   + counts.astype(np.uint64))
-    return low[starts], whole, starts, counts, window
+    part = np.searchsorted(offsets, starts, "right") - 1
+    inside = starts < ends[part]
+    starts, counts, part = starts[inside], counts[inside], part[inside]
+    chosen = (low[starts] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    whole = _mixed(window[starts] * MIX + window[starts + counts - 1] * MIX2 + counts.astype(np.uint64))
+    # A window reaches at least this far to one side of its chosen leading bytes.
+    near = min(LEAD, reach // 2)
+    before = lead[np.maximum(chosen - near, 0)] >> np.uint64(64 - SIDE_BITS)
+    after = lead[np.minimum(chosen + near, len(lead) - 1)] >> np.uint64(64 - SIDE_BITS)
+    mark = whole >> np.uint64(WHOLE) << np.uint64(WHOLE) | before << np.uint64(SIDE_BITS) | after
+    return lead[chosen], mark, starts, counts, part
+
+
+def _suffix_rows(docs: DataFrame, length: int, splitters: np.ndarray | None = None) -> DataFrame:
+    """One row per run; with ``splitters`` also its bucket, else only its sort value."""
+    schema = "sort long" if splitters is None else f"{SUFFIX}, bucket int"
 
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch["text"].cast(pa.binary()).to_pylist()
+            for data, offsets, sizes, ids, own, at in _stretches(
+                    batch["id"].to_pylist(), texts, length):
+                lead, mark, starts, counts, part = _runs(data, offsets, sizes, length)
+                place = ((starts - offsets[part] + at[part]) << START) | (counts << TEXT_BITS) | own[part]
+                salt = _mixed((place ^ ids[part]).view(np.uint64)) >> np.uint64(64 - SALT_BITS)
+                sort = (lead >> np.uint64(SALT_BITS) << np.uint64(SALT_BITS) | salt).view(np.int64)
+                if splitters is None:
+                    yield pa.RecordBatch.from_arrays([pa.array(sort)], names=["sort"])
+                    continue
+                bucket = np.searchsorted(splitters, sort, "right").astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(lead.view(np.int64)), pa.array(mark.view(np.int64)),
+                     pa.array(ids[part]), pa.array(place), pa.array(bucket)],
+                    names=["lead", "mark", "id", "place", "bucket"])
 
-def _bytes(text: str | None) -> np.ndarray:
-    return np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
+    return docs.select("id", "text").mapInArrow(rows, schema)
 
 
-def _own_bits(data: np.ndarray) -> int:
-    return int.from_bytes(hashlib.blake2b(data, digest_size=3).digest(), "big")
+def _splitters(docs: DataFrame, length: int, bucket_rows: int, sampled_docs: int) -> np.ndarray:
+    """Bounds of ranges that hold about ``bucket_rows`` suffixes each."""
+    share = min(1.0, sampled_docs / max(docs.count(), 1))
+    sample = stored(_suffix_rows(docs.sample(share, seed=11), length), "suffix-sample")
+    buckets = int(sample.count() / share / bucket_rows) + 1
+    if buckets == 1:
+        return np.array([], np.int64)
+    cuts = [i / buckets for i in range(1, buckets)]
+    found = sample.agg(F.percentile_approx("sort", cuts, max(10_000, 20 * buckets))).first()[0]
+    return np.unique(np.array(found or [], np.int64))
 
 
-def _suffix_rows(docs: DataFrame, length: int) -> DataFrame:
-    """One row per run: two hashes, the document and where the run begins."""
+def _first_of(new: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For each row the value at the start of its group."""
+    return values[np.flatnonzero(new)][np.cumsum(new) - 1]
 
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for doc, text in zip(batch["id"].to_pylist(), batch["text"]):
-                data = _bytes(text.as_py())
-                if len(data) < length:
-                    continue
-                lead, whole, starts, counts, _ = chosen_suffixes(data, length)
-                spot = (starts.astype(np.int64) << TEXT_BITS) | _own_bits(data)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(lead.view(np.int64)), pa.array(whole.view(np.int64)),
-                     pa.array(np.full(len(lead), doc, np.int64)), pa.array(spot),
-                     pa.array(counts.astype(np.int32))],
-                    names=["lead", "whole", "id", "spot", "windows"])
 
-    return docs.select("id", "text").mapInArrow(rows, SUFFIX)
+def _side_shared(lead: np.ndarray, side: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Rows whose leading bytes and neighbours on one side occur in several documents."""
+    order = np.lexsort((doc, side, lead))
+    lead, side, doc = lead[order], side[order], doc[order]
+    new = np.concatenate(([True], (lead[1:] != lead[:-1]) | (side[1:] != side[:-1])))
+    last = np.append(np.flatnonzero(new)[1:], len(new)) - 1
+    out = np.empty(len(order), bool)
+    out[order] = _first_of(new, doc) != doc[last][np.cumsum(new) - 1]
+    return out
 
 
-def _compare_bucket(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _compare_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sort a bucket's suffixes and compare neighbours.
 
-    state 1: an earlier document has the whole run; 2: others share only the
-    leading bytes; 3: the group may go on in another bucket.
+    REPEATED: an earlier document has the whole run; PARTLY: another shares the
+    leading bytes and those on one side; OPEN: the group may go on in another bucket.
     """
-    rows = pd.concat([pd.DataFrame(columns=["lead", "whole", "id", "spot", "windows"]), *batches]) \
-        .astype({"lead": "int64", "whole": "int64", "id": "int64", "spot": "int64", "windows": "int32"})
-    if rows.empty:
+    held = [b for b in batches if b.num_rows]
+    if not held:
         return
-    lead, whole, doc = (rows[c].to_numpy() for c in ("lead", "whole", "id"))
-    order = np.lexsort((doc, whole, lead))
-    lead, whole, doc = lead[order], whole[order], doc[order]
+    rows = pa.Table.from_batches(held)
+    lead, mark, doc, place = (rows[c].to_numpy() for c in ("lead", "mark", "id", "place"))
+    del rows, held
+    order = np.lexsort((doc, mark >> WHOLE, lead))
+    lead, mark, doc, place = lead[order], mark[order], doc[order], place[order]
+    whole = mark >> WHOLE
     new_lead = np.concatenate(([True], lead[1:] != lead[:-1]))
     new_whole = new_lead | np.concatenate(([True], whole[1:] != whole[:-1]))
-    first = doc[np.flatnonzero(new_whole)][np.cumsum(new_whole) - 1]
     group = np.cumsum(new_lead) - 1
-    kinds = np.bincount(group, new_whole)
-    state = np.where(doc > first, 1, np.where(kinds[group] > 1, 2, 0))
-    state[(group == 0) | (group == group[-1])] = 3
-    out = rows.iloc[order].assign(state=state.astype(np.int32))
-    yield out[state > 0]
+    state = np.where(doc > _first_of(new_whole, doc), REPEATED, 0)
+    mixed = np.flatnonzero(np.bincount(group, new_whole)[group] > 1)
+    if len(mixed):
+        near = _side_shared(lead[mixed], mark[mixed] >> SIDE_BITS & (1 << SIDE_BITS) - 1, doc[mixed])
+        near |= _side_shared(lead[mixed], mark[mixed] & (1 << SIDE_BITS) - 1, doc[mixed])
+        near = mixed[near]
+        state[near[state[near] == 0]] = PARTLY
+    top = lead >> SALT_BITS
+    state[(top == top.min()) | (top == top.max())] = OPEN
+    keep = state > 0
+    done = state[keep] != OPEN
+    lead, mark = np.where(done, 0, lead[keep]), np.where(done, 0, mark[keep])
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(lead), pa.array(mark), pa.array(doc[keep]), pa.array(place[keep]),
+         pa.array(state[keep].astype(np.int32))], names=["lead", "mark", "id", "place", "state"])
 
 
 def _compare_boundaries(open_rows: DataFrame) -> DataFrame:
     """The same comparison for groups that may lie in several buckets."""
+    open_rows = open_rows.select("lead", F.shiftright("mark", WHOLE).alias("whole"), "id", "place")
     runs = open_rows.groupBy("lead", "whole").agg(F.min("id").alias("first"))
     kinds = runs.groupBy("lead").agg(F.count(F.lit(1)).alias("kinds"))
     known = stored(runs.join(kinds, "lead"), "suffix-boundaries")
-    state = F.when(F.col("id") > F.col("first"), 1).when(F.col("kinds") > 1, 2).otherwise(0)
-    return open_rows.drop("state").join(known, ["lead", "whole"]).select(
-        "lead", "whole", "id", "spot", "windows", state.alias("state")).where("state > 0")
+    state = F.when(F.col("id") > F.col("first"), REPEATED).when(F.col("kinds") > 1, PARTLY).otherwise(0)
+    return open_rows.join(known, ["lead", "whole"]).select(
+        "id", "place", state.alias("state")).where("state > 0")
+
+
+def _own_places(places: np.ndarray, text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """First windows and numbers of windows of the places that belong to ``text``."""
+    places = places[places & (1 << TEXT_BITS) - 1 == _own_bits(text)]
+    return places >> START, places >> TEXT_BITS & (1 << WINDOW_BITS) - 1
 
 
 def _repeated_windows(docs: DataFrame, partly: DataFrame, length: int) -> DataFrame:
     """Single windows that an earlier document has, among runs shared in part."""
-    runs = partly.groupBy("id").agg(F.collect_list(F.struct("spot", "windows")).alias("runs"))
+    runs = partly.groupBy("id").agg(F.collect_list("place").alias("places"))
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc, text, runs in zip(batch["id"].to_pylist(), batch["text"], batch["runs"]):
-                data = _bytes(text.as_py())
-                own = _own_bits(data)
-                mine = [(r["spot"] >> TEXT_BITS, r["windows"]) for r in runs.as_py()
-                        if r["spot"] & ((1 << TEXT_BITS) - 1) == own]
-                if not mine:
+            texts = batch["text"].cast(pa.binary())
+            found = []
+            for doc, text, places in zip(batch["id"].to_pylist(), texts, batch["places"]):
+                text = text.as_py() or b""
+                starts, counts = _own_places(places.values.to_numpy(), text)
+                if not len(starts):
                     continue
-                at = np.concatenate([np.arange(s, s + n) for s, n in mine])
-                lead, window = _hashes(data, (LEAD, length))
+                # Each window's place in the text, and its bytes hashed twice.
+                at = np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+                lead, window = _hashes(np.frombuffer(text, np.uint8), (LEAD, length))
+                found.append((window[at], lead[at] ^ lead[at + length - LEAD] * MIX,
+                              np.full(len(at), doc, np.int64),
+                              at << START | 1 << TEXT_BITS | _own_bits(text)))
+            if found:
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(window[at].view(np.int64)),
-                     pa.array((lead[at] ^ lead[at + length - LEAD] * MIX).view(np.int64)),
-                     pa.array(np.full(len(at), doc, np.int64)),
-                     pa.array((at.astype(np.int64) << TEXT_BITS) | own)],
-                    names=["window", "ends", "id", "spot"])
-
-    found = stored(docs.join(runs.hint("merge"), "id").select("id", "text", "runs").mapInArrow(
-        windows, "window long, ends long, id long, spot long"), "suffix-windows")
+                    [pa.array(np.concatenate(c).view(np.int64)) for c in zip(*found)],
+                    names=["window", "ends", "id", "place"])
+
+    found = stored(docs.join(runs.hint("merge"), "id").select("id", "text", "places").mapInArrow(
+        windows, "window long, ends long, id long, place long"), "suffix-windows")
     first = stored(found.groupBy("window", "ends").agg(
         F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
         .drop("last"), "suffix-first-windows")
-    return found.join(first.hint("merge"), ["window", "ends"]).where("id > first").select(
-        "id", "spot", F.lit(1).alias("windows"))
+    return found.join(first.hint("merge"), ["window", "ends"]).where("id > first").select("id", "place")
 
 
-def remove_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, length: int = 50, bucket_rows: int = 1_000_000,
+                          sampled_docs: int = 2_000) -> DataFrame:
     """doc_id, kept (bytes), n_bytes, n_removed and n_spans of every row of ``docs``.
 
     Removes every byte covered by a string of ``length`` bytes that also starts
@@ -193,44 +290,50 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
     character, so it is returned as bytes. Rows that share a doc_id do not count
     as earlier than one another; rows without one come after all others. Null
     texts are empty; an empty table gives no rows; other columns are not read.
-    Strings are compared by 128 bits of hashes.
+    Strings are compared by at least 104 bits of hashes.
+
+    Every suffix is sorted; ``sampled_docs`` only sets how even the buckets of
+    about ``bucket_rows`` suffixes are.
     """
-    if length < LEAD:
-        raise ValueError(f"strings must have at least {LEAD} bytes")
+    if not LEAD < length < LEAD + (1 << WINDOW_BITS):
+        raise ValueError(f"length must lie between {LEAD + 1} and {LEAD + (1 << WINDOW_BITS) - 1}")
     spark = docs.sparkSession
     docs = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(2 ** 63 - 1))
                        .alias("id"), "text")
     with _shuffles_cleaned(spark):
-        buckets = _suffix_rows(docs, length).repartitionByRange("lead", "whole", "id")
-        compared = stored(buckets.mapInPandas(_compare_bucket, SUFFIX + ", state int"), "suffixes")
-        rest = stored(_compare_boundaries(compared.where("state = 3")), "suffixes-open")
-        shared = compared.where("state < 3").unionByName(rest)
-        single = stored(_repeated_windows(docs, shared.where("state = 2"), length), "suffix-single")
-        covers = shared.where("state = 1").select("id", "spot", "windows").unionByName(single)
-        gone = stored(covers.groupBy("id").agg(F.collect_list(
-            F.struct("spot", "windows")).alias("covers")), "suffix-covers")
+        splitters = _splitters(docs, length, bucket_rows, sampled_docs)
+        buckets = _suffix_rows(docs, length, splitters).repartitionById(
+            len(splitters) + 1, F.col("bucket")).drop("bucket")
+        compared = stored(buckets.mapInArrow(_compare_bucket, SUFFIX + ", state int"), "suffixes")
+        rest = stored(_compare_boundaries(compared.where(F.col("state") == OPEN)), "suffixes-open")
+        shared = compared.where(F.col("state") < OPEN).select("id", "place", "state").unionByName(rest)
+        single = _repeated_windows(docs, shared.where(F.col("state") == PARTLY), length)
+        covers = shared.where(F.col("state") == REPEATED).select("id", "place").unionByName(single)
+        gone = stored(covers.groupBy("id").agg(F.collect_list("place").alias("places")),
+                      "suffix-covers")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for k, (text, covers) in enumerate(zip(batch["text"], batch["covers"])):
-                data = _bytes(text.as_py())
+            kept, sizes, spans = [], [], []
+            for text, places in zip(batch["text"].cast(pa.binary()), batch["places"]):
+                text = text.as_py() or b""
+                data = np.frombuffer(text, np.uint8)
                 edges = np.zeros(len(data) + 1, np.int64)
-                if covers.is_valid and len(data) >= length:
-                    spot = covers.values.field("spot").to_numpy()
-                    windows = covers.values.field("windows").to_numpy()
-                    own = spot & ((1 << TEXT_BITS) - 1) == _own_bits(data)
-                    start = spot[own] >> TEXT_BITS
-                    np.add.at(edges, start, 1)
-                    np.add.at(edges, start + windows[own] + length - 1, -1)
+                if places.is_valid:
+                    starts, counts = _own_places(places.values.to_numpy(), text)
+                    np.add.at(edges, starts, 1)
+                    np.add.at(edges, starts + counts + length - 1, -1)
                 removed = np.cumsum(edges[:-1]) > 0
-                spans = int(np.count_nonzero(np.diff(removed.astype(np.int8), prepend=0) == 1))
-                yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].slice(k, 1), pa.array([data[~removed].tobytes()], pa.binary()),
-                     pa.array([len(data)], pa.int64()), pa.array([int(removed.sum())], pa.int64()),
-                     pa.array([spans], pa.int64())],
-                    names=["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
+                kept.append(data[~removed].tobytes())
+                sizes.append(len(data))
+                spans.append(int(np.count_nonzero(np.diff(removed.astype(np.int8), prepend=0) == 1)))
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.array(kept, pa.binary()), pa.array(sizes, pa.int64()),
+                 pa.array([n - len(k) for n, k in zip(sizes, kept)], pa.int64()),
+                 pa.array(spans, pa.int64())],
+                names=["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
 
     schema = T.StructType([docs.schema["doc_id"]]).add("kept", "binary").add("n_bytes", "long").add(
         "n_removed", "long").add("n_spans", "long")
     return docs.join(gone.hint("merge"), "id", "left").select(
-        "doc_id", "text", "covers").mapInArrow(cut, schema)
+        "doc_id", "text", "places").mapInArrow(cut, schema)
