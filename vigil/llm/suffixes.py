@@ -143,6 +143,17 @@ def _runs(data: np.ndarray, offsets: np.ndarray, sizes: np.ndarray, length: int)
     return lead[chosen], mark, starts, counts, part
 
 
+def _sort_values(lead: np.ndarray, doc: np.ndarray, place: np.ndarray) -> np.ndarray:
+    salt = _mixed((place ^ doc).view(np.uint64)) >> np.uint64(64 - SALT_BITS)
+    return (lead.view(np.uint64) >> np.uint64(SALT_BITS) << np.uint64(SALT_BITS) | salt).view(np.int64)
+
+
+def _at_ends(lead: np.ndarray) -> np.ndarray:
+    """Rows of a bucket whose leading bytes may also occur in a neighbouring bucket."""
+    top = lead >> SALT_BITS
+    return (top == top.min()) | (top == top.max())
+
+
 def _suffix_rows(docs: DataFrame, length: int, splitters: np.ndarray | None = None) -> DataFrame:
     """One row per run; with ``splitters`` also its bucket, else only its sort value."""
     schema = "sort long" if splitters is None else f"{SUFFIX}, bucket int"
@@ -154,8 +165,7 @@ def _suffix_rows(docs: DataFrame, length: int, splitters: np.ndarray | None = No
                     batch["id"].to_pylist(), texts, length):
                 lead, mark, starts, counts, part = _runs(data, offsets, sizes, length)
                 place = ((starts - offsets[part] + at[part]) << START) | (counts << TEXT_BITS) | own[part]
-                salt = _mixed((place ^ ids[part]).view(np.uint64)) >> np.uint64(64 - SALT_BITS)
-                sort = (lead >> np.uint64(SALT_BITS) << np.uint64(SALT_BITS) | salt).view(np.int64)
+                sort = _sort_values(lead, ids[part], place)
                 if splitters is None:
                     yield pa.RecordBatch.from_arrays([pa.array(sort)], names=["sort"])
                     continue
@@ -221,11 +231,11 @@ def _compare_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         near |= _side_shared(lead[mixed], mark[mixed] & (1 << SIDE_BITS) - 1, doc[mixed])
         near = mixed[near]
         state[near[state[near] == 0]] = PARTLY
-    top = lead >> SALT_BITS
-    state[(top == top.min()) | (top == top.max())] = OPEN
+    state[_at_ends(lead)] = OPEN
     keep = state > 0
-    done = state[keep] != OPEN
-    lead, mark = np.where(done, 0, lead[keep]), np.where(done, 0, mark[keep])
+    # What later steps do not read is left out, to keep the stored rows small.
+    lead = np.where(state == REPEATED, 0, lead)[keep]
+    mark = np.where(state == OPEN, mark, 0)[keep]
     yield pa.RecordBatch.from_arrays(
         [pa.array(lead), pa.array(mark), pa.array(doc[keep]), pa.array(place[keep]),
          pa.array(state[keep].astype(np.int32))], names=["lead", "mark", "id", "place", "state"])
@@ -239,7 +249,7 @@ def _compare_boundaries(open_rows: DataFrame) -> DataFrame:
     known = stored(runs.join(kinds, "lead"), "suffix-boundaries")
     state = F.when(F.col("id") > F.col("first"), REPEATED).when(F.col("kinds") > 1, PARTLY).otherwise(0)
     return open_rows.join(known, ["lead", "whole"]).select(
-        "id", "place", state.alias("state")).where("state > 0")
+        "lead", "id", "place", state.alias("state")).where("state > 0")
 
 
 def _own_places(places: np.ndarray, text: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -248,36 +258,76 @@ def _own_places(places: np.ndarray, text: bytes) -> tuple[np.ndarray, np.ndarray
     return places >> START, places >> TEXT_BITS & (1 << WINDOW_BITS) - 1
 
 
-def _repeated_windows(docs: DataFrame, partly: DataFrame, length: int) -> DataFrame:
-    """Single windows that an earlier document has, among runs shared in part."""
-    runs = partly.groupBy("id").agg(F.collect_list("place").alias("places"))
+def _run_bytes(docs: DataFrame, partly: DataFrame, length: int, splitters: np.ndarray) -> DataFrame:
+    """The bytes under each of the runs, with the bucket of its suffix."""
+    runs = partly.groupBy("id").agg(F.collect_list(F.struct("place", "lead")).alias("runs"))
 
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch["text"].cast(pa.binary())
-            found = []
-            for doc, text, places in zip(batch["id"].to_pylist(), texts, batch["places"]):
+            for doc, text, runs in zip(batch["id"].to_pylist(), batch["text"].cast(pa.binary()),
+                                       batch["runs"]):
                 text = text.as_py() or b""
-                starts, counts = _own_places(places.values.to_numpy(), text)
-                if not len(starts):
-                    continue
-                # Each window's place in the text, and its bytes hashed twice.
-                at = np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-                lead, window = _hashes(np.frombuffer(text, np.uint8), (LEAD, length))
-                found.append((window[at], lead[at] ^ lead[at + length - LEAD] * MIX,
-                              np.full(len(at), doc, np.int64),
-                              at << START | 1 << TEXT_BITS | _own_bits(text)))
-            if found:
+                place, lead = (runs.values.field(f).to_numpy() for f in ("place", "lead"))
+                own = place & (1 << TEXT_BITS) - 1 == _own_bits(text)
+                place, lead = place[own], lead[own]
+                starts, counts = _own_places(place, text)
+                ids = np.full(len(place), doc, np.int64)
+                bucket = np.searchsorted(splitters, _sort_values(lead, ids, place), "right")
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(c).view(np.int64)) for c in zip(*found)],
-                    names=["window", "ends", "id", "place"])
+                    [pa.array(lead), pa.array(ids), pa.array(place),
+                     pa.array([text[s:s + n + length - 1] for s, n in zip(starts, counts)], pa.binary()),
+                     pa.array(bucket.astype(np.int32))],
+                    names=["lead", "id", "place", "bytes", "bucket"])
+
+    return docs.join(runs.hint("merge"), "id").select("id", "text", "runs").mapInArrow(
+        cut, "lead long, id long, place long, bytes binary, bucket int")
+
+
+def _windows(batch: pa.RecordBatch, length: int) -> tuple[np.ndarray, ...]:
+    """Every window of the runs: two hashes of its bytes, lead, id and place."""
+    place = batch["place"].to_numpy()
+    counts = place >> TEXT_BITS & (1 << WINDOW_BITS) - 1
+    step = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    texts = batch["bytes"].to_pylist()
+    sizes = counts + length - 1
+    at = np.repeat(np.cumsum(sizes) - sizes, counts) + step
+    lead, window = _hashes(np.frombuffer(b"".join(texts), np.uint8), (LEAD, length))
+    ends = lead[at] ^ lead[at + length - LEAD] * MIX
+    start, own = place >> START, place & (1 << TEXT_BITS) - 1
+    places = np.repeat(start, counts) + step << START | 1 << TEXT_BITS | np.repeat(own, counts)
+    return (window[at].view(np.int64), ends.view(np.int64),
+            np.repeat(batch["lead"].to_numpy(), counts), np.repeat(batch["id"].to_numpy(), counts), places)
+
+
+def _repeated_windows(runs: DataFrame, buckets: int, length: int) -> DataFrame:
+    """Single windows that an earlier document has, among runs shared in part."""
 
-    found = stored(docs.join(runs.hint("merge"), "id").select("id", "text", "places").mapInArrow(
-        windows, "window long, ends long, id long, place long"), "suffix-windows")
-    first = stored(found.groupBy("window", "ends").agg(
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [_windows(b, length) for b in batches if b.num_rows]
+        if not held:
+            return
+        window, ends, lead, doc, place = (np.concatenate(c) for c in zip(*held))
+        del held
+        order = np.lexsort((doc, ends, window))
+        window, ends, lead, doc, place = (c[order] for c in (window, ends, lead, doc, place))
+        new = np.concatenate(([True], (window[1:] != window[:-1]) | (ends[1:] != ends[:-1])))
+        state = np.where(doc > _first_of(new, doc), REPEATED, 0)
+        state[_at_ends(lead)] = OPEN
+        keep = state > 0
+        still_open = state[keep] == OPEN
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.where(still_open, window[keep], 0)), pa.array(np.where(still_open, ends[keep], 0)),
+             pa.array(doc[keep]), pa.array(place[keep]), pa.array(state[keep].astype(np.int32))],
+            names=["window", "ends", "id", "place", "state"])
+
+    found = stored(runs.repartitionById(buckets, F.col("bucket")).drop("bucket").mapInArrow(
+        compare, "window long, ends long, id long, place long, state int"), "suffix-windows")
+    across = found.where(F.col("state") == OPEN)
+    first = stored(across.groupBy("window", "ends").agg(
         F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
         .drop("last"), "suffix-first-windows")
-    return found.join(first.hint("merge"), ["window", "ends"]).where("id > first").select("id", "place")
+    return found.where(F.col("state") == REPEATED).select("id", "place").unionByName(
+        across.join(first, ["window", "ends"]).where("id > first").select("id", "place"))
 
 
 def remove_repeated_bytes(docs: DataFrame, length: int = 50, bucket_rows: int = 1_000_000,
@@ -302,12 +352,13 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50, bucket_rows: int =
                        .alias("id"), "text")
     with _shuffles_cleaned(spark):
         splitters = _splitters(docs, length, bucket_rows, sampled_docs)
-        buckets = _suffix_rows(docs, length, splitters).repartitionById(
-            len(splitters) + 1, F.col("bucket")).drop("bucket")
-        compared = stored(buckets.mapInArrow(_compare_bucket, SUFFIX + ", state int"), "suffixes")
+        buckets = len(splitters) + 1
+        suffixes = _suffix_rows(docs, length, splitters).repartitionById(buckets, F.col("bucket"))
+        compared = stored(suffixes.drop("bucket").mapInArrow(_compare_bucket, SUFFIX + ", state int"), "suffixes")
         rest = stored(_compare_boundaries(compared.where(F.col("state") == OPEN)), "suffixes-open")
-        shared = compared.where(F.col("state") < OPEN).select("id", "place", "state").unionByName(rest)
-        single = _repeated_windows(docs, shared.where(F.col("state") == PARTLY), length)
+        shared = compared.where(F.col("state") < OPEN).drop("mark").unionByName(rest)
+        partly = _run_bytes(docs, shared.where(F.col("state") == PARTLY), length, splitters)
+        single = _repeated_windows(partly, buckets, length)
         covers = shared.where(F.col("state") == REPEATED).select("id", "place").unionByName(single)
         gone = stored(covers.groupBy("id").agg(F.collect_list("place").alias("places")),
                       "suffix-covers")
