@@ -85,7 +85,7 @@ def new_files(files: DataFrame, ledger: DataFrame) -> DataFrame:
     return files.join(processed_files(ledger), "file_name", "left_anti")
 
 
-def _delivered_by(files: DataFrame, day: _dt.date) -> DataFrame:
+def delivered_by(files: DataFrame, day: _dt.date) -> DataFrame:
     """Files dated on or before ``day``, and those without a date, which the ledger records."""
     return files.where(F.col("file_date").isNull() | (F.col("file_date") <= F.lit(day)))
 
@@ -350,7 +350,7 @@ def daily_batch_run(spark: SparkSession, raw: RawTables, root: str,
     """
     store = Store(spark, root)
     create_warehouse_tables(spark, root)
-    files = _delivered_by(discover_daily_files(raw), batch_date)
+    files = delivered_by(discover_daily_files(raw), batch_date)
     todo = materialize_file_list(new_files(files, store.read("meta_load_files")))
     load_files(store, raw, todo, batch_date, load_dt)
     written = write_report(store, report_from_store(store, batch_date), batch_date)
@@ -517,7 +517,7 @@ def backfill_daily_reports(spark: SparkSession, raw: RawTables, root: str,
         return spark.createDataFrame([], "report_dt date, event_type string, hits bigint")
     store = Store(spark, root)
     create_warehouse_tables(spark, root)
-    files = _delivered_by(discover_daily_files(raw), days[-1])
+    files = delivered_by(discover_daily_files(raw), days[-1])
     load_files(store, raw, materialize_file_list(new_files(files, store.read("meta_load_files"))),
                days[-1])
     full_fact = store.read("dwh_fact_transactions")
@@ -561,7 +561,7 @@ def resume_after_stop(spark: SparkSession, raw: RawTables, root: str,
     create_warehouse_tables(spark, root)
     files = discover_daily_files(raw)
     if batch_date is not None:
-        files = _delivered_by(files, batch_date)
+        files = delivered_by(files, batch_date)
     todo = materialize_file_list(new_files(files, ledger))
     loaded = load_files(store, raw, todo, batch_date or config.DEFAULT_REPORT_DT)
     out = (todo.join(loaded.where("processed_flg").select("file_name"), "file_name", "left_semi")
