@@ -70,12 +70,17 @@ def test_report_ids_are_one_to_n_and_stable(spark, raw):
     from vigil.plans.storage import create_warehouse_tables
     create_warehouse_tables(spark, root)
     lazy = jobs.report_rows(jobs.Warehouse(raw))
-    first = bag(daily.write_report(store, lazy, dt.date(2024, 10, 31)))
+    written = daily.write_report(store, lazy, dt.date(2024, 10, 31))
+    first = bag(written.rows)
     ids = sorted(row[0] for row in first.elements())
     assert ids == list(range(1, len(ids) + 1))
-    again = daily.write_report(store, lazy, dt.date(2024, 10, 31))
+    counted = Counter(row[written.rows.columns.index("event_type")] for row in first.elements())
+    hits = {r.event_type: r.hits for r in written.hits.collect()}
+    assert hits.pop("total") == len(ids)
+    assert {rule: n for rule, n in hits.items() if n} == counted
+    again = daily.write_report(store, lazy, dt.date(2024, 10, 31)).rows
     assert bag(again) == first
-    later = daily.write_report(store, lazy, dt.date(2024, 11, 1))
+    later = daily.write_report(store, lazy, dt.date(2024, 11, 1)).rows
     assert min(r.id for r in later.collect()) == len(ids) + 1
 
 
@@ -113,7 +118,9 @@ def test_day_without_hits_replaces_its_earlier_report(spark, raw):
                                  daily.report_from_store(store, day).schema)
     daily.write_report(store, rows, day)
     daily.write_report(store, rows.withColumn("report_dt", F.lit(other)), other)
-    assert daily.write_report(store, rows.limit(0), day).count() == 0
+    emptied = daily.write_report(store, rows.limit(0), day)
+    assert emptied.rows.count() == 0
+    assert {r.hits for r in emptied.hits.collect()} == {0}
     assert store.read("rep_fraud").count() == 1
 
 

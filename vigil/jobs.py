@@ -416,11 +416,11 @@ def fraud_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = _fresh_store(spark, "report")
     written = daily.write_report(store, report_rows(warehouse(spark, tables_dir)),
                                  config.DEFAULT_REPORT_DT)
-    return written.select(*rules.REPORT_COLUMNS)
+    return written.rows.select(*rules.REPORT_COLUMNS)
 
 
 def assign_report_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The default report date's report rows numbered 1..N."""
     store = _fresh_store(spark, "report-ids")
     return daily.write_report(store, report_rows(warehouse(spark, tables_dir)),
-                              config.DEFAULT_REPORT_DT)
+                              config.DEFAULT_REPORT_DT).rows

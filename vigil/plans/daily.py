@@ -27,6 +27,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
@@ -315,8 +316,15 @@ def report_from_store(store: Store, report_dt: _dt.date) -> DataFrame:
     ])
 
 
-def write_report(store: Store, rows: DataFrame, report_dt: _dt.date) -> DataFrame:
-    """Replace the report partition of ``report_dt``; return its rows as stored.
+class WrittenReport(NamedTuple):
+    """A day's report as stored: its rows with ids, and the hits per rule with their total."""
+
+    rows: DataFrame
+    hits: DataFrame
+
+
+def write_report(store: Store, rows: DataFrame, report_dt: _dt.date) -> WrittenReport:
+    """Replace the report partition of ``report_dt``; return it as stored, with hits per rule.
 
     A rerun that gives as many rows as before keeps the day's ids; otherwise
     the ids continue after the largest one of every other day.
@@ -331,7 +339,8 @@ def write_report(store: Store, rows: DataFrame, report_dt: _dt.date) -> DataFram
         last = _max_id(stored_rows.where(F.col("report_dt") != F.lit(report_dt)))
     store.overwrite_partitions("rep_fraud", report.assign_report_ids(rows, last),
                                replaces=lambda day: day == report_dt.isoformat())
-    return report_partition(store, report_dt)
+    written = report_partition(store, report_dt)
+    return WrittenReport(written, report.fraud_counts(written))
 
 
 def report_partition(store: Store, report_dt: _dt.date) -> DataFrame:
@@ -354,7 +363,7 @@ def daily_batch_run(spark: SparkSession, raw: RawTables, root: str,
     todo = materialize_file_list(new_files(files, store.read("meta_load_files")))
     load_files(store, raw, todo, batch_date, load_dt)
     written = write_report(store, report_from_store(store, batch_date), batch_date)
-    return written.select(*rules.REPORT_COLUMNS)
+    return written.rows.select(*rules.REPORT_COLUMNS)
 
 
 def delivery_days(raw: RawTables) -> list[_dt.date]:
