@@ -105,6 +105,13 @@ def test_repeated_sentences_go_after_their_first_run(spark):
                    5: "Yes. No. Yes. "}
 
 
+def test_long_passages_of_short_sentences_go_too(spark):
+    passage = "".join(f"Item{k}. " for k in range(30))
+    docs = table(spark, [(1, passage), (2, "Before this. " + passage + "After it."), (3, "Item1. Item2. Item3. ")])
+    got = {r.doc_id: r.text for r in sentence_spans.remove_repeated_passages(docs).collect()}
+    assert got == {1: passage, 2: "Before this. After it.", 3: "Item1. Item2. Item3. "}
+
+
 def test_empty_tables_give_no_rows(spark):
     docs = table(spark, [])
     for operator in (simhash.near_duplicates, exact_dedup.exact_duplicates,

@@ -7,41 +7,87 @@ by any later one go.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import xxhash
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from vigil.session import stored
 
-# Up to eight words; ends early after a word with a closing mark or comma, and at a line's end.
-SENTENCE = (r"(?:[^\x20\x09-\x0D]*[^\x20\x09-\x0D.!?,][\x20\x09\x0B-\x0D]+){0,7}"
-            r"[^\x20\x09-\x0D]*(?:[\x20\x09-\x0D]+|\z)")
-WHITE_SPACE = r"[\x20\x09-\x0D]+"
+MARKS = np.array([ord(c) for c in ".!?,"], np.uint32)
+LONGEST = 8
+DOCS_AT_ONCE = 1000
+WORD_START = np.uint32(1 << 31)
+
+
+def _codes(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32)
+
 
+def _blank(codes: np.ndarray) -> np.ndarray:
+    return (codes == 0x20) | ((codes >= 0x09) & (codes <= 0x0D))
 
-def sentences(text: Column) -> Column:
-    """The text cut into sentences; joined again they give the whole text.
 
-    Long sentences are cut at commas and after every eighth word, so a passage
-    that starts or ends within one is still found.
+def cut(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first character of every word, and the first word of every sentence with an end after them.
+
+    Sentences end after a word with a closing mark or comma and at a line's end.
+    Long ones are also cut after every eighth word, so a passage that starts or
+    ends within one is still found.
     """
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(SENTENCE), F.lit(0))
+    blank = _blank(codes)
+    words = np.flatnonzero(~blank & np.append(True, blank[:-1])) if len(codes) else np.zeros(0, np.int64)
+    if not len(words):
+        return words, np.zeros(1, np.int64)
+    closing = np.isin(codes, MARKS) & np.append(blank[1:], True)
+    ends = np.logical_or.reduceat(closing | (codes == 0x0A), words)
+    place = np.arange(len(words))
+    ends |= (place - np.maximum.accumulate(np.where(np.append(True, ends[:-1]), place, 0))) % LONGEST == LONGEST - 1
+    ends[-1] = True
+    return words, np.append(0, np.flatnonzero(ends) + 1)
+
+
+def _runs(text: str, run_length: int, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the text's runs, two each, with their first sentences and the ones after their last."""
+    codes = _codes(text)
+    words, sentences = cut(codes)
+    starts = np.arange(len(sentences) - 1)
+    ends = np.maximum(starts + run_length, np.searchsorted(sentences, sentences[:-1] + min_words))
+    starts, ends = starts[ends < len(sentences)], ends[ends < len(sentences)]
+    # Only where words start is compared, so spacing makes no difference.
+    letters = codes.copy()
+    letters[words] |= WORD_START
+    solid = ~_blank(codes)
+    before = 4 * np.append(np.append(0, np.cumsum(solid))[words], np.count_nonzero(solid))[sentences]
+    data, digest = letters[solid].tobytes(), xxhash.xxh3_128_digest
+    hashes = [digest(data[a:b]) for a, b in zip(before[starts].tolist(), before[ends].tolist())]
+    return np.frombuffer(b"".join(hashes), np.int64).reshape(-1, 2), starts, ends
+
+
+def _texts(batch: pa.RecordBatch) -> list[str]:
+    return [(t or b"").decode("utf-8", "replace") for t in batch["text"].to_pylist()]
 
 
 def spans(docs: DataFrame, run_length: int, min_words: int) -> DataFrame:
-    """(high, low, id, at): two hashes of each run, its document and first sentence."""
-    cut = docs.select(_order(), sentences(F.col("text")).alias("sentences"))
-    words = F.transform("sentences", lambda x: F.array_remove(F.split(x, WHITE_SPACE), ""))
-    cut = cut.select("id", words.alias("words"))
-    # Sentences are compared by their words, so spacing makes no difference.
-    cut = cut.select("id", F.transform("words", lambda w: F.struct(
-        F.xxhash64(w).alias("high"), F.hash(w).alias("low"), F.size(w).alias("n"))).alias("s"))
-    parts = lambda i: [F.get("s", i + k) for k in range(run_length)]
-    run = lambda i: F.struct(
-        F.xxhash64(*[p["high"] for p in parts(i)]).alias("high"),
-        F.xxhash64(*[p["low"] for p in parts(i)], F.lit(1)).alias("low"),
-        sum((p["n"] for p in parts(i)), F.lit(0)).alias("n"), i.alias("at"))
-    starts = F.when(F.size("s") >= run_length, F.sequence(F.lit(0), F.size("s") - run_length))
-    return cut.select("id", F.explode(F.transform(starts, run)).alias("run")).where(
-        F.col("run.n") >= min_words).select("run.high", "run.low", "id", "run.at")
+    """(high, low, id, at, end): two hashes of each run, its document and which sentences it covers.
+
+    A run has ``run_length`` sentences, or as many more as it takes to hold ``min_words`` words.
+    """
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in (batch.slice(k, DOCS_AT_ONCE) for k in range(0, batch.num_rows, DOCS_AT_ONCE)):
+                found = [_runs(t, run_length, min_words) for t in _texts(part)]
+                hashes, at, end = (np.concatenate(column) for column in zip(*found))
+                ids = np.repeat(part["id"].to_numpy(), [len(starts) for _, starts, _ in found])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(hashes[:, 0]), pa.array(hashes[:, 1]), pa.array(ids),
+                     pa.array(at.astype(np.int32)), pa.array(end.astype(np.int32))],
+                    names=["high", "low", "id", "at", "end"])
+
+    return docs.select(_order(), F.col("text").cast("binary").alias("text")).mapInArrow(
+        rows, "high long, low long, id long, at int, end int")
 
 
 def _order() -> Column:
@@ -49,16 +95,33 @@ def _order() -> Column:
     return F.coalesce(F.col("doc_id").cast("long"), F.lit(2 ** 63 - 1)).alias("id")
 
 
+def _without(text: str, starts: list[int], ends: list[int]) -> tuple[str, int, int]:
+    """What remains of the text, its number of sentences and how many of them are covered."""
+    words, sentences = cut(_codes(text))
+    count = len(sentences) - 1
+    if not starts or not count:
+        return text, count, 0
+    edges = np.zeros(count + 1, np.int64)
+    # Another text with the same id may have more sentences.
+    np.add.at(edges, np.minimum(starts, count), 1)
+    np.add.at(edges, np.minimum(ends, count), -1)
+    stay = np.flatnonzero(np.cumsum(edges[:-1]) == 0)
+    bounds = [0, *words[sentences[1:-1]].tolist(), len(text)]
+    return "".join([text[bounds[i]:bounds[i + 1]] for i in stay.tolist()]), count, count - len(stay)
+
+
 def remove_repeated_passages(docs: DataFrame, run_length: int = 3,
                              min_words: int = 10) -> DataFrame:
     """One row per row of ``docs``: doc_id, text, n_sentences, n_removed.
 
-    ``text`` is what remains. A run counts from ``min_words`` words on, so short
-    phrases in a row are no passage. The first run is the one with the smallest
-    doc_id, then the earliest in the text; rows that share a doc_id count as one
-    document and are treated alike. Null texts come back empty; texts with fewer
-    than ``run_length`` sentences are left as they are; an empty table gives no
-    rows; other columns are not read.
+    ``text`` is what remains. A run of ``run_length`` sentences that holds fewer
+    than ``min_words`` words is lengthened by the following ones until it holds
+    them, so short phrases are no passage but many short sentences in a row are.
+    The first run is the one with the smallest doc_id, then the earliest in the
+    text; rows that share a doc_id count as one document and are treated alike.
+    Null texts come back empty; texts with fewer than ``run_length`` sentences
+    or ``min_words`` words are left as they are; an empty table gives no rows;
+    other columns are not read.
     """
     # What repeats grows with the collection, so it is always joined by shuffles.
     found = spans(docs, run_length, min_words)
@@ -67,13 +130,21 @@ def remove_repeated_passages(docs: DataFrame, run_length: int = 3,
         F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
         .select("high", "low", "first"), "first-spans")
     later = found.join(first.hint("merge"), ["high", "low"]).where(place > F.col("first"))
-    gone = stored(later.groupBy("id").agg(F.collect_set("at").alias("starts")), "later-spans")
-    covered = F.flatten(F.transform("starts", lambda s: F.sequence(s, s + run_length - 1)))
-    cut = docs.select("doc_id", _order(), sentences(F.col("text")).alias("sentences"))
-    joined = cut.join(gone.select("id", covered.alias("covered")).hint("merge"), "id", "left")
-    stay = F.array_except(F.sequence(F.lit(0), F.size("sentences") - 1), "covered")
-    out = joined.select("doc_id", "sentences", F.when(F.col("covered").isNotNull(), stay).alias("stay"))
-    text = F.coalesce(F.array_join(F.transform("stay", lambda i: F.get("sentences", i)), ""),
-                      F.array_join("sentences", ""))
-    return out.select("doc_id", text.alias("text"), F.size("sentences").alias("n_sentences"),
-                      F.coalesce(F.size("sentences") - F.size("stay"), F.lit(0)).alias("n_removed"))
+    gone = stored(later.groupBy("id").agg(F.collect_set(F.struct("at", "end")).alias("runs")),
+                  "later-spans")
+
+    def remaining(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rest = [_without(t, starts, ends) for t, starts, ends in zip(
+                _texts(batch), batch["starts"].to_pylist(), batch["ends"].to_pylist())]
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.array([r[0] for r in rest], pa.string()),
+                 pa.array([r[1] for r in rest], pa.int32()), pa.array([r[2] for r in rest], pa.int32())],
+                names=["doc_id", "text", "n_sentences", "n_removed"])
+
+    schema = T.StructType([docs.schema["doc_id"]]).add("text", "string").add(
+        "n_sentences", "integer").add("n_removed", "integer")
+    cut_docs = docs.select("doc_id", _order(), F.col("text").cast("binary").alias("text"))
+    return cut_docs.join(gone.hint("merge"), "id", "left").select(
+        "doc_id", "text", F.col("runs.at").alias("starts"), F.col("runs.end").alias("ends")).mapInArrow(
+        remaining, schema)
