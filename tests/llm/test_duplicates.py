@@ -112,6 +112,20 @@ def test_long_passages_of_short_sentences_go_too(spark):
     assert got == {1: passage, 2: "Before this. After it.", 3: "Item1. Item2. Item3. "}
 
 
+@pytest.mark.parametrize("space", [" ", ""])
+def test_passages_without_marks_go_wherever_they_start(spark, space):
+    """Fifty words in a row, or characters of a script without spaces; a few may stay at each end."""
+    draw = random.Random(5)
+    made_up = lambda n: [chr(draw.randrange(0x4E00, 0x9FA5)) for _ in range(n)]
+    passage = made_up(50)
+    rows = [(i, space.join(made_up(i) + passage + made_up(9))) for i in range(16)]
+    got = {r.doc_id: r.text for r in sentence_spans.remove_repeated_passages(table(spark, rows)).collect()}
+    assert got[0] == rows[0][1]
+    middle = space.join(passage[15:35])
+    assert all(middle in text for _, text in rows)
+    assert not [i for i in range(1, 16) if any(c in got[i] for c in passage[22:28])]
+
+
 def test_empty_tables_give_no_rows(spark):
     docs = table(spark, [])
     for operator in (simhash.near_duplicates, exact_dedup.exact_duplicates,

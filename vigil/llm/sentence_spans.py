@@ -16,7 +16,26 @@ from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from vigil.session import stored
 
-MARKS = np.array([ord(c) for c in ".!?,"], np.uint32)
+BLANK, LINE_END, MARK, UNSPACED = 1, 2, 4, 8
+
+
+def _kinds() -> np.ndarray:
+    """What every character is, as bits of the above."""
+    kinds = np.zeros(0x110000, np.uint8)
+    kinds[[0x20, *range(0x09, 0x0E)]] = BLANK
+    kinds[0x0A] |= LINE_END
+    # Scripts written without spaces, where each character counts as a word.
+    for first, last in [(0x0E00, 0x0FFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x1950, 0x19DF),
+                        (0x1A20, 0x1AAF), (0x2E80, 0xA4CF), (0xF900, 0xFAFF), (0xFE30, 0xFE4F),
+                        (0xFF00, 0xFF9F), (0x1B000, 0x1B16F), (0x20000, 0x3FFFF)]:
+        kinds[first:last + 1] |= UNSPACED
+    # Full stops, commas and the like of many scripts.
+    kinds[[ord(c) for c in ".!?,…。．｡！？，、､﹐﹑﹒،؟۔।॥։།༎၊။።፣፧፨។៕᠂᠃"]] |= MARK
+    return kinds
+
+
+KINDS = _kinds()
+# No sentence is longer, in words.
 LONGEST = 8
 DOCS_AT_ONCE = 1000
 WORD_START = np.uint32(1 << 31)
@@ -26,25 +45,47 @@ def _codes(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)
 
 
-def _blank(codes: np.ndarray) -> np.ndarray:
-    return (codes == 0x20) | ((codes >= 0x09) & (codes <= 0x0D))
+def _word_starts(kinds: np.ndarray, solid: np.ndarray) -> np.ndarray:
+    starts = solid.copy()
+    starts[1:] &= ~solid[:-1]
+    alone = kinds >= UNSPACED
+    if alone.any():
+        # A mark belongs to the word before it.
+        starts[1:] |= (alone[1:] | alone[:-1]) & solid[1:] & (kinds[1:] & MARK == 0)
+    return np.flatnonzero(starts)
+
+
+def _least_words(letters: np.ndarray, words: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The word with the least hash of every ``LONGEST`` words in a row within one sentence."""
+    hashes = np.add.reduceat(letters * letters * letters, words, dtype=np.uint32) * np.uint32(2654435761)
+    least = hashes.astype(np.uint64) << np.uint64(32) | np.arange(len(words), dtype=np.uint64)
+    for step in (1, 2, 4):  # Least of two, four and then eight words.
+        least = np.minimum(least[:-step], least[step:])
+    ended = np.cumsum(ends) - ends
+    within = ended[LONGEST - 1:] == ended[:len(least)]
+    return (least[within] & np.uint64(0xFFFFFFFF)).astype(np.int64)
 
 
 def cut(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The first character of every word, and the first word of every sentence with an end after them.
 
     Sentences end after a word with a closing mark or comma and at a line's end.
-    Long ones are also cut after every eighth word, so a passage that starts or
-    ends within one is still found.
+    Long ones are also cut after the word with the least hash of every
+    ``LONGEST`` in a row. So the words themselves decide, and a passage is cut
+    alike wherever it stands, but for less than ``LONGEST`` words at its ends.
     """
-    blank = _blank(codes)
-    words = np.flatnonzero(~blank & np.append(True, blank[:-1])) if len(codes) else np.zeros(0, np.int64)
+    kinds = KINDS[codes]
+    solid = kinds & BLANK == 0
+    words = _word_starts(kinds, solid)
     if not len(words):
         return words, np.zeros(1, np.int64)
-    closing = np.isin(codes, MARKS) & np.append(blank[1:], True)
-    ends = np.logical_or.reduceat(closing | (codes == 0x0A), words)
-    place = np.arange(len(words))
-    ends |= (place - np.maximum.accumulate(np.where(np.append(True, ends[:-1]), place, 0))) % LONGEST == LONGEST - 1
+    # Marks count only where a word ends: before a blank or the next word.
+    inner = solid[1:].copy()
+    inner[words[words > 0] - 1] = False
+    kinds[:-1][inner] = 0
+    ends = np.bitwise_or.reduceat(kinds, words) & (MARK | LINE_END) > 0
+    if len(words) >= LONGEST:
+        ends[_least_words(codes * solid, words, ends)] = True
     ends[-1] = True
     return words, np.append(0, np.flatnonzero(ends) + 1)
 
@@ -59,8 +100,8 @@ def _runs(text: str, run_length: int, min_words: int) -> tuple[np.ndarray, np.nd
     # Only where words start is compared, so spacing makes no difference.
     letters = codes.copy()
     letters[words] |= WORD_START
-    solid = ~_blank(codes)
-    before = 4 * np.append(np.append(0, np.cumsum(solid))[words], np.count_nonzero(solid))[sentences]
+    solid = KINDS[codes] & BLANK == 0
+    before = 4 * np.append(0, np.cumsum(solid))[np.append(words, len(codes))[sentences]]
     data, digest = letters[solid].tobytes(), xxhash.xxh3_128_digest
     hashes = [digest(data[a:b]) for a, b in zip(before[starts].tolist(), before[ends].tolist())]
     return np.frombuffer(b"".join(hashes), np.int64).reshape(-1, 2), starts, ends
