@@ -25,11 +25,16 @@ def exactly_once(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 
 def nearly_once(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps the first document of each group of near duplicates."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_distance=2)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
-        F.col("doc_id").alias("first_id")).distinct()
-    return docs.join(first, docs["doc_id"].eqNullSafe(first["first_id"]), "left_semi")
+    """Keeps the first document of each group of near duplicates.
+
+    The first has the smallest doc_id. Different texts that share one, or have
+    none, are told apart by their hashes.
+    """
+    row = F.struct(F.isnull("doc_id").alias("last"), "doc_id", F.xxhash64("text").alias("text"))
+    groups = simhash.near_duplicates(docs.select(row.alias("doc_id"), "text"),
+                                     shingle_words=3, max_distance=2)
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("first")).distinct()
+    return docs.join(first, row == first["first"], "left_semi")
 
 
 def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from vigil.llm import exact_dedup, sentence_spans, simhash, suffixes
 
 SCHEMA = "doc_id long, text string, digest string, kept boolean"
@@ -58,6 +59,16 @@ def test_links_reach_over_two_bits_but_not_three(spark):
     assert [tuple(r) for r in simhash.links(prints).collect()] == [(3, 0)]
 
 
+def test_one_near_copy_stays_when_ids_are_shared_or_missing(spark):
+    """Texts that differ in case have the same fingerprint."""
+    docs = table(spark, [(1, "a b c d"), (1, "A b c d"), (2, "a B c d"), (None, "a b C d"),
+                         (None, "one two three four"), (None, "One two three four"), (1, "x y z")])
+    kept = corpus_pipeline.nearly_once(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r.text.lower(), r.doc_id) for r in kept.collect()) == [
+        ("a b c d", 1), ("one two three four", None), ("x y z", 1)]
+
+
 @pytest.mark.parametrize("digest", [
     lambda t: F.sha2(t, 256), lambda t: F.substring(F.sha2(t, 256), 1, 1)])
 def test_exact_duplicates_compare_whole_texts(spark, rows, digest):
