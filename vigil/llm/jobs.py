@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from vigil.llm import (
-    byte_network, exact_dedup, mixing, pieces, quality_rules, sentence_spans, simhash,
+    byte_network, exact_dedup, mixing, pieces, quality_rules, secret_ledger, sentence_spans, simhash,
     suffixes)
-
+from vigil.session import scratch_dir
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -90,3 +90,25 @@ def documents_without_repeated_bytes(spark: SparkSession, tables_dir: str) -> Da
     cut = suffixes.remove_repeated_bytes(_table(spark, tables_dir, "documents"), length=50)
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans",
                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+NAMED_SECRETS = ("assign", "access", "hex")
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document holds passwords, keys and tokens, from a ledger begun anew.
+
+    Spans are written kind:start:end; ``base_sha256`` covers those of the counted kinds.
+    """
+    found = secret_ledger.scan(_table(spark, tables_dir, "documents"),
+                               scratch_dir(spark, "secret-ledger"), ["doc_id"])
+
+    def written(kinds=None) -> Column:
+        spans = "spans" if kinds is None else F.filter("spans", lambda s: s["kind"].isin(*kinds))
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+            ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+              for kind in NAMED_SECRETS]
+    return found.select("doc_id", *counts, F.sha2(written(NAMED_SECRETS), 256).alias("base_sha256"),
+                        written().alias("spans"))
