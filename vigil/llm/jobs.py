@@ -103,12 +103,13 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = secret_ledger.scan(_table(spark, tables_dir, "documents"),
                                scratch_dir(spark, "secret-ledger"), ["doc_id"])
 
-    def written(kinds=None) -> Column:
-        spans = "spans" if kinds is None else F.filter("spans", lambda s: s["kind"].isin(*kinds))
+    def of(kinds: tuple[str, ...]) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+    def written(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(
             ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
 
-    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-              for kind in NAMED_SECRETS]
-    return found.select("doc_id", *counts, F.sha2(written(NAMED_SECRETS), 256).alias("base_sha256"),
-                        written().alias("spans"))
+    counts = [F.size(of((kind,))).cast("long").alias(f"n_{kind}") for kind in NAMED_SECRETS]
+    return found.select("doc_id", *counts, F.sha2(written(of(NAMED_SECRETS)), 256).alias("base_sha256"),
+                        written(F.col("spans")).alias("spans"))
