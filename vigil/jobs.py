@@ -9,13 +9,17 @@ session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from vigil import config
 from vigil.operators import (
-    analytics, anomaly, approx, facts, history, identity, owners, quality, report, rules, staging)
+    analytics, anomaly, approx, compromise, facts, history, identity, owners, quality, report, rules,
+    staging)
 from vigil.plans import daily
 from vigil.plans.storage import Store, create_warehouse_tables
+from vigil.plans.versions import TerminalVersions
 from vigil.plans.warehouse import Warehouse
 from vigil.session import scratch_dir
 from vigil.sources.tables import read_raw_tables
@@ -68,6 +72,18 @@ def terminal_history_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warehouse(spark, tables_dir).terminal_history
 
 
+def terminal_history_incremental(spark: SparkSession, tables_dir: str,
+                                 day: _dt.date | None = None) -> DataFrame:
+    """The stored terminal history after one more snapshot, that of ``day`` (by default the last)."""
+    snapshots = warehouse(spark, tables_dir).staged_snapshots
+    if day is None:
+        day = snapshots.agg(F.max("file_date")).first()[0]
+    versions = TerminalVersions(spark, scratch_dir(spark, "terminal-history"))
+    versions.apply(snapshots.where(F.col("file_date") < F.lit(day)))
+    versions.apply(snapshots.where(F.col("file_date") == F.lit(day)))
+    return versions.read()
+
+
 def terminal_history_open_only(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Terminal dimension that only ever opens versions."""
     return history.terminal_history_open_only(warehouse(spark, tables_dir).staged_snapshots)
@@ -263,7 +279,7 @@ def top_failing_terminals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def blacklist_size_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Growth of the blacklist after each blacklist file."""
     wh = warehouse(spark, tables_dir)
-    return analytics.blacklist_size_by_day(wh.fact_blacklist, wh.staged_blacklist)
+    return analytics.blacklist_size_by_day(wh.fact_blacklist, wh.raw.passport_blacklist)
 
 
 def holder_portfolio(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -353,6 +369,11 @@ def amount_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return anomaly.amount_anomaly_scores(_located_fact(warehouse(spark, tables_dir)))
 
 
+def terminal_compromise_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per terminal, the share of its cards that were attacked after their first use there."""
+    return compromise.terminal_compromise_rates(warehouse(spark, tables_dir).fact_transactions)
+
+
 # Pipeline runs. Each writes a fresh warehouse under the shared checkpoint folder.
 
 def discover_daily_files(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window, functions as F
 
 from vigil import config
-from vigil.functions import parse_amount
+from vigil.functions import file_date_from_name, parse_amount
 from vigil.schemas import TOTAL
 
 
@@ -94,14 +94,17 @@ def top_failing_terminals(fact: DataFrame, top: int = 10, spread: int = 64) -> D
     return ranked.where(F.col("rank") <= top).select("day", "rank", "terminal", "failures")
 
 
-def blacklist_size_by_day(blacklist_fact: DataFrame, staged_blacklist: DataFrame) -> DataFrame:
+def blacklist_size_by_day(blacklist_fact: DataFrame, delivered: DataFrame) -> DataFrame:
     """After each blacklist file date: new (passport, date) pairs and passports listed so far.
 
+    ``delivered`` has the ``file_name`` of every delivered row, usable or not.
+
     Passports listed so far are counted from each passport's first
     ``effective_from``, so the running total is a sum over a table with one
     row per file date, not a distinct count over a growing set.
     """
-    days = staged_blacklist.select("file_date").distinct()
+    days = delivered.select(file_date_from_name("file_name").alias("file_date")).where(
+        F.col("file_date").isNotNull()).distinct()
     new_pairs = blacklist_fact.groupBy(F.col("effective_from").alias("file_date")).agg(
         F.count(F.lit(1)).alias("new_pairs"))
     first = blacklist_fact.groupBy("passport").agg(F.min("effective_from").alias("file_date"))

@@ -85,8 +85,11 @@ def fraud_invalid_contract(fact: DataFrame, owners: DataFrame, accounts: DataFra
     ``scope='client'`` (default) tests every account of the card's owner;
     ``scope='account'`` only the card's own account. ``valid_to < day``
     ends a contract, so its last valid day is clean; NULL counts as invalid.
+    The client scope feeds the report, which requires a time, so operations
+    without one are left out there.
     """
     if scope == "client":
+        fact = fact.where(F.col("transaction_date").isNotNull())
         per_client = accounts.groupBy("client").agg(
             F.min("valid_to").alias("_earliest_end"),
             F.max(F.col("valid_to").isNull().cast("int")).alias("_open_ended"))

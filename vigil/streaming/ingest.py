@@ -60,12 +60,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_fact(spark: SparkSession, layout: StreamLayout, before_batch: int | None = None,
-              days: DataFrame | None = None, look_back_days: int = 1) -> DataFrame:
+              days: DataFrame | None = None, look_back_days: int = 1,
+              since: _dt.date | None = None) -> DataFrame:
     """The stream-maintained fact.
 
     With ``before_batch`` only earlier batches' rows; with ``days`` only rows
-    dated on those days or up to ``look_back_days`` before them, read by
-    partition pruning on the operation day.
+    dated on those days or up to ``look_back_days`` before them, and with
+    ``since`` only rows dated on that day or later, read by partition pruning on
+    the operation day.
     """
     if not _exists(spark, layout.fact):
         return spark.createDataFrame([], schemas.FACT_TRANSACTIONS)
@@ -76,6 +78,8 @@ def read_fact(spark: SparkSession, layout: StreamLayout, before_batch: int | Non
         wanted = sorted({d for r in days.collect() for d in
                          (r["day"] - _dt.timedelta(days=k) for k in range(look_back_days + 1))})
         df = df.where(F.col("day").isin(wanted))
+    if since is not None:
+        df = df.where(F.col("day") >= F.lit(since))
     return df.select(*schemas.FACT_TRANSACTIONS.fieldNames())
 
 
@@ -91,6 +95,49 @@ def _overwrite_days(df: DataFrame, path: str, days: DataFrame) -> None:
     Store(df.sparkSession, path).overwrite_folders(path, df, "day", due.__contains__)
 
 
+def store_transactions(batch: DataFrame, layout: StreamLayout, batch_id: int) -> DataFrame:
+    """Set aside a batch's bad rows and store its new fact rows, which are returned.
+
+    Storing a batch again replaces what it stored before.
+    """
+    spark = batch.sparkSession
+    rows = batch.select(*schemas.CARD_TRANSACTIONS.fieldNames())
+    (staging.quarantine_bad_transactions(rows).write.mode("overwrite")
+     .parquet(posixpath.join(layout.quarantine, f"batch={batch_id}")))
+    earlier = read_fact(spark, layout, before_batch=batch_id)
+    new = facts.load_fact_transactions(staging.ingest_transaction_files(rows), earlier)
+    target = posixpath.join(layout.fact, f"batch={batch_id}")
+    # Within its batch folder the rows are laid out by operation day, so
+    # refreshes read only the days they recompute. The option empties days that a
+    # stopped attempt wrote.
+    (new.withColumn("day", F.to_date("transaction_date")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "static").partitionBy("day").parquet(target))
+    return spark.read.schema(schemas.FACT_TRANSACTIONS).parquet(target)
+
+
+def store_listings(batch: DataFrame, layout: StreamLayout, batch_id: int) -> DataFrame:
+    """Store a batch's new listings, which are returned; every file repeats earlier ones."""
+    spark = batch.sparkSession
+    staged = staging.ingest_blacklist_files(batch.select(*schemas.PASSPORT_BLACKLIST.fieldNames()))
+    known = read_blacklist(spark, layout, before_batch=batch_id)
+    listings = facts.load_fact_blacklist(staged).join(
+        known.select("passport", "date"), ["passport", "date"], "left_anti").select(
+        *schemas.FACT_BLACKLIST.fieldNames())
+    target = posixpath.join(layout.blacklist, f"batch={batch_id}")
+    listings.write.mode("overwrite").parquet(target)
+    return spark.read.schema(schemas.FACT_BLACKLIST).parquet(target)
+
+
+def days_listings_reach(fact: DataFrame, owners: DataFrame, listings: DataFrame) -> DataFrame:
+    """Days with an operation of a listed passport's cards on or after the listing."""
+    first = listings.groupBy("passport").agg(F.min("date").alias("_from"))
+    cards = (owners.join(first, F.col("passport_num") == F.col("passport"))
+             .select("card_num", "_from"))
+    return (fact.join(cards, "card_num")
+            .where(F.to_date("transaction_date") >= F.col("_from"))
+            .select(F.to_date("transaction_date").alias("day")).distinct())
+
+
 @dataclass
 class TransactionFactSink:
     """``foreachBatch`` handler: load a micro-batch into the fact, refresh alerts.
@@ -108,20 +155,8 @@ class TransactionFactSink:
     bucket_minutes: int = field(default=240)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.select(*schemas.CARD_TRANSACTIONS.fieldNames())
-        (staging.quarantine_bad_transactions(rows).write.mode("overwrite")
-         .parquet(posixpath.join(self.layout.quarantine, f"batch={batch_id}")))
-        staged = staging.ingest_transaction_files(rows)
-        earlier = read_fact(spark, self.layout, before_batch=batch_id)
-        new = facts.load_fact_transactions(staged, earlier)
-        target = posixpath.join(self.layout.fact, f"batch={batch_id}")
-        # Within its batch folder the rows are laid out by operation day, so
-        # alert refreshes read only the days they recompute.
-        (new.withColumn("day", F.to_date("transaction_date")).write.mode("overwrite")
-         .partitionBy("day").parquet(target))
-        new = spark.read.schema(schemas.FACT_TRANSACTIONS).parquet(target)
-        self.refresh_alerts(spark, new)
+        new = store_transactions(batch, self.layout, batch_id)
+        self.refresh_alerts(batch.sparkSession, new)
 
     def refresh_alerts(self, spark: SparkSession, new_rows: DataFrame,
                        days: DataFrame | None = None) -> None:
@@ -196,26 +231,12 @@ class BlacklistSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        staged = staging.ingest_blacklist_files(batch.select(
-            *schemas.PASSPORT_BLACKLIST.fieldNames()))
-        # Every file repeats earlier listings; only new ones can change an alert.
-        known = read_blacklist(spark, self.layout, before_batch=batch_id)
-        listings = facts.load_fact_blacklist(staged).join(
-            known.select("passport", "date"), ["passport", "date"], "left_anti").select(
-            *schemas.FACT_BLACKLIST.fieldNames())
-        target = posixpath.join(self.layout.blacklist, f"batch={batch_id}")
-        listings.write.mode("overwrite").parquet(target)
+        new = store_listings(batch, self.layout, batch_id)
         owners = self.fact_sink.owners
         if owners is None:
             return
-        new = spark.read.schema(schemas.FACT_BLACKLIST).parquet(target)
-        first = new.groupBy("passport").agg(F.min("date").alias("_from"))
-        cards = (owners.join(first, F.col("passport_num") == F.col("passport"))
-                 .select("card_num", "_from"))
         fact = read_fact(spark, self.layout)
-        days = (fact.join(cards, "card_num")
-                .where(F.to_date("transaction_date") >= F.col("_from"))
-                .select(F.to_date("transaction_date").alias("day")).distinct())
+        days = days_listings_reach(fact, owners, new)
         found = days.collect()
         if not found:
             return
