@@ -13,15 +13,15 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from vigil import config
+from vigil import config, schemas
 from vigil.operators import (
     analytics, anomaly, approx, compromise, facts, history, identity, owners, quality, report, rules,
     staging)
-from vigil.plans import daily
+from vigil.plans import changes, daily
 from vigil.plans.storage import Store, create_warehouse_tables
 from vigil.plans.versions import TerminalVersions
 from vigil.plans.warehouse import Warehouse
-from vigil.session import scratch_dir
+from vigil.session import scratch_dir, stored
 from vigil.sources.tables import read_raw_tables
 
 
@@ -432,6 +432,17 @@ def backfill_daily_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily.backfill_daily_reports(spark, read_raw_tables(spark, tables_dir), store.root)
 
 
+def fraud_report_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hits that each delivery day's report adds to or withdraws from the one before."""
+    wh = warehouse(spark, tables_dir)
+    days = daily.delivery_days(wh.raw)
+    if not days:
+        return spark.createDataFrame([], schemas.REPORT_CHANGES)
+    return changes.fraud_report_changes(
+        stored(wh.fact_transactions, "fact"), wh.fact_blacklist, stored(wh.owners, "owners"),
+        wh.dim_accounts, stored(wh.terminal_history, "terminal-history"), days)
+
+
 def fraud_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily report for the default report date, written as its own partition."""
     store = _fresh_store(spark, "report")

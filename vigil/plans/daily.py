@@ -464,10 +464,19 @@ def _settled_since(hits: DataFrame, settle: DataFrame, bucket_minutes: int) -> D
             .withColumnRenamed("_settled", "_since").drop("_bucket"))
 
 
-def amount_guess_by_day(fact: DataFrame, own: DataFrame, days: list[_dt.date],
+def _each_day(early: DataFrame, later: DataFrame, days: list[_dt.date]) -> DataFrame:
+    """Rows of single days' states beside those of every day from ``_since`` on."""
+    return early.unionByName(states_by_day(later, "_since", days).drop("_since"))
+
+
+def amount_guess_states(fact: DataFrame, own: DataFrame, days: list[_dt.date],
                         minutes: int = 20, bucket_minutes: int = DEFAULT_BUCKET_MINUTES
-                        ) -> DataFrame:
-    """Amount-guess report rows of every day's warehouse state (``report_dt``)."""
+                        ) -> tuple[DataFrame, DataFrame]:
+    """Amount-guess report rows while late rows still arrive, and once settled.
+
+    The first hold for their ``report_dt`` alone, the second from ``_since`` on. A
+    row can be in both, when one client has two such hits at one instant.
+    """
     copies, settle = unsettled_copies(fact, days, minutes, F.col("create_dt"), bucket_minutes)
     early = falling_amount_streak(copies, 1, minutes, keys=("report_dt",), bucketed=True)
     early = rules.to_report_rows(early, own, config.AMOUNT_GUESS, days[-1], snapshot="report_dt")
@@ -476,18 +485,23 @@ def amount_guess_by_day(fact: DataFrame, own: DataFrame, days: list[_dt.date],
                              settle, bucket_minutes)
     later = rules.to_report_rows(settled, own, config.AMOUNT_GUESS, days[-1],
                                  snapshot="_since").withColumnRenamed("report_dt", "_since")
-    later = states_by_day(later, "_since", days).drop("_since")
-    return early.unionByName(later).distinct()
+    return early, later
+
+
+def amount_guess_by_day(fact: DataFrame, own: DataFrame, days: list[_dt.date]) -> DataFrame:
+    """Amount-guess report rows of every day's warehouse state (``report_dt``)."""
+    return _each_day(*amount_guess_states(fact, own, days), days).distinct()
 
 
-def city_hop_by_day(fact: DataFrame, own: DataFrame, hist: DataFrame, days: list[_dt.date],
+def city_hop_states(fact: DataFrame, own: DataFrame, hist: DataFrame, days: list[_dt.date],
                     minutes: int = 60, bucket_minutes: int = DEFAULT_BUCKET_MINUTES
-                    ) -> DataFrame:
-    """City-hop report rows (one per pair) of every day's warehouse state (``report_dt``).
+                    ) -> tuple[DataFrame, DataFrame]:
+    """City-hop report rows (one per pair) while late rows still arrive, and once settled.
 
     A day's state sees a row's terminal as of the row's day, or as of the
     state's day when the row is dated later, so a group settles once the
-    state's day also reaches every row's own day.
+    state's day also reaches every row's own day. Both parts are as in
+    :func:`amount_guess_states`; together they count each pair once a day.
     """
     settles = F.greatest(F.col("create_dt"), F.to_date("transaction_date"))
     copies, settle = unsettled_copies(fact, days, minutes, settles, bucket_minutes)
@@ -499,12 +513,27 @@ def city_hop_by_day(fact: DataFrame, own: DataFrame, hist: DataFrame, days: list
         columns=("terminal_city",))
     settled = _settled_since(city_hop_partners(located_full, minutes, bucket_minutes),
                              settle, bucket_minutes)
-    hits = (early.unionByName(
-        states_by_day(settled, "_since", days).drop("_since"))
-            .where(F.col("partners") > 0))
-    once_per_pair = hits.withColumn("_pair", F.explode(F.sequence(F.lit(1), F.col("partners"))))
-    return rules.to_report_rows(once_per_pair, own, config.CITY_HOP, days[-1], distinct=False,
-                                snapshot="report_dt")
+
+    def rows(hits: DataFrame, state: str) -> DataFrame:
+        pairs = hits.where(F.col("partners") > 0).withColumn(
+            "_pair", F.explode(F.sequence(F.lit(1), F.col("partners"))))
+        return rules.to_report_rows(pairs, own, config.CITY_HOP, days[-1], distinct=False,
+                                    snapshot=state)
+
+    return rows(early, "report_dt"), rows(settled, "_since").withColumnRenamed("report_dt", "_since")
+
+
+def city_hop_by_day(fact: DataFrame, own: DataFrame, hist: DataFrame, days: list[_dt.date]) -> DataFrame:
+    """City-hop report rows (one per pair) of every day's warehouse state (``report_dt``)."""
+    return _each_day(*city_hop_states(fact, own, hist, days), days)
+
+
+def first_contract_hits(fact: DataFrame, own: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Contract report rows with ``_since``, the first day whose warehouse state holds them."""
+    hits = rules.fraud_invalid_contract(
+        fact.withColumnRenamed("create_dt", "report_dt"), own, accounts, snapshot="report_dt")
+    return hits.groupBy(*[c for c in hits.columns if c != "report_dt"]).agg(
+        F.min("report_dt").alias("_since"))
 
 
 def backfill_daily_reports(spark: SparkSession, raw: RawTables, root: str,
@@ -533,14 +562,10 @@ def backfill_daily_reports(spark: SparkSession, raw: RawTables, root: str,
     accounts = store.read("dwh_dim_accounts")
     own = card_owners(store.read("dwh_dim_cards"), accounts, store.read("dwh_dim_clients"))
     hist = store.read("dwh_dim_terminals_hist")
-    key = "report_dt"
     # Blacklist and contract hits never go away as days pass: each report row
     # is found once with the first day whose state holds it.
     listed = first_listing_hits(full_fact, own, store.read("dwh_fact_passport_blacklist"))
-    contract = rules.fraud_invalid_contract(
-        full_fact.withColumnRenamed("create_dt", key), own, accounts, snapshot=key)
-    contract = contract.groupBy(*[c for c in contract.columns if c != key]).agg(
-        F.min(key).alias("_since"))
+    contract = first_contract_hits(full_fact, own, accounts)
     # City hops and amount guesses can change when a late row arrives, but
     # only until the last late row of their look-back reach is loaded.
     checkpoint_root(spark)

@@ -87,6 +87,9 @@ REPORT = _schema(
     ("event_dt", TS), ("passport", S), ("fio", S), ("phone", S), ("event_type", S),
     ("report_dt", D), required=("event_dt", "passport", "event_type", "report_dt"))
 REPORT_WITH_ID = T.StructType([T.StructField("id", T.LongType(), False)] + REPORT.fields)
+REPORT_CHANGES = _schema(
+    ("report_dt", D), ("event_dt", TS), ("passport", S), ("fio", S), ("phone", S),
+    ("event_type", S), ("change", S), ("copies", T.LongType()))
 LEDGER = LOAD_HISTORY
 
 REPORT_COLUMNS = tuple(REPORT.fieldNames())
