@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from vigil import jobs
+from vigil.functions import file_date_from_name
+from vigil.operators import quality
 from vigil.plans import daily
 from vigil.plans.storage import Store
 from vigil.session import scratch_dir
@@ -141,3 +143,24 @@ def test_load_counts_account_for_every_row(spark, small_dir, raw):
     total = lambda feed: sum(r.rows_inserted for r in rows if r.file_name.startswith(feed))
     assert total("transactions") == jobs.load_fact_transactions(spark, small_dir).count()
     assert total("passport") == jobs.load_fact_blacklist(spark, small_dir).count()
+
+
+def test_check_counts_are_kept_per_file(spark, small_dir, raw):
+    """Loads of other days and repeated ones, in any order, leave each day's counts as they were."""
+    dates = [dt.date(2024, 9, d) for d in (9, 2, 5)]
+    files = daily.materialize_file_list(
+        daily.discover_daily_files(raw).where(F.col("file_date").isin(dates)))
+    store = Store(spark, scratch_dir(spark, "checks"))
+    for day in [*dates, dates[0]]:
+        for feed in ("transactions", "terminals", "passport_blacklist"):
+            daily.keep_checks(store, raw, files.where((F.col("feed") == feed) & (F.col("file_date") == F.lit(day))))
+    got = bag(daily.load_check_history(store))
+    want = Counter()
+    for day in dates:
+        on = lambda df: df.where(file_date_from_name("file_name") == F.lit(day))
+        found = quality.check_constraints({
+            **{name: on(getattr(raw, name)) for name in ("card_transactions", "terminal_snapshots",
+                                                         "passport_blacklist")},
+            "bank_cards": raw.bank_cards, "bank_accounts": raw.bank_accounts, "account_holders": raw.account_holders})
+        want += bag(found.select(F.lit(day), "*"))
+    assert got == want and len({row[0] for row in want}) == 3

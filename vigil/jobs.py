@@ -399,6 +399,15 @@ def extract_source_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     })
 
 
+def load_check_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The violations that the checks of every daily load found, per batch date."""
+    raw = read_raw_tables(spark, tables_dir)
+    store = _fresh_store(spark, "checks")
+    files = daily.discover_daily_files(raw).where(F.col("file_date").isNotNull())
+    daily.keep_checks(store, raw, daily.materialize_file_list(files))
+    return daily.load_check_history(store)
+
+
 def ingest_new_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the files the delivered ledger does not show as processed; the ledger rows added."""
     raw = read_raw_tables(spark, tables_dir)
@@ -406,7 +415,7 @@ def ingest_new_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     store.append("meta_load_files", raw.load_history)
     todo = daily.materialize_file_list(
         daily.new_files(daily.discover_daily_files(raw), store.read("meta_load_files")))
-    return daily.load_files(store, raw, todo, config.DEFAULT_REPORT_DT)
+    return daily.load_files(store, raw, todo)
 
 
 def resume_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -416,7 +425,7 @@ def resume_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     store.append("meta_load_files", raw.load_history)
     done = daily.materialize_file_list(daily.discover_daily_files(raw).join(
         daily.processed_files(raw.load_history), "file_name", "left_semi"))
-    daily.load_files(store, raw, done, config.DEFAULT_REPORT_DT, record=False)
+    daily.load_files(store, raw, done, record=False)
     return daily.resume_after_stop(spark, raw, store.root, store.read("meta_load_files"))
 
 

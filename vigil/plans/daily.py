@@ -7,7 +7,7 @@ Steps of one run for a batch date ``D`` (each is one or two Spark jobs):
    not mark as processed; a file whose name carries no date or no known feed
    fails alone and the others still load.
 3. Check the inputs (key, required-value, length, amount rules) and keep the
-   counts with the batch.
+   counts with each file.
 4. Stage the files' rows, one partition per file date (rerunning a day
    rewrites the same partitions); unloadable transaction rows go to
    quarantine with their reason.
@@ -131,7 +131,7 @@ def _rows_of(df: DataFrame, files: DataFrame) -> DataFrame:
     return df.join(F.broadcast(files.select("file_name")), "file_name", "left_semi")
 
 
-def load_files(store: Store, raw: RawTables, files: DataFrame, batch_date: _dt.date,
+def load_files(store: Store, raw: RawTables, files: DataFrame,
                load_dt: _dt.datetime | None = None, record: bool = True) -> DataFrame:
     """Load the given delivered files into the warehouse; return their ledger rows.
 
@@ -148,15 +148,8 @@ def load_files(store: Store, raw: RawTables, files: DataFrame, batch_date: _dt.d
         "_ok", F.col("feed").isNotNull() & F.col("file_date").isNotNull()))
     good = files.where("_ok")
 
-    # Checks before anything is written, kept with the batch.
-    checks = quality.check_constraints({
-        "card_transactions": _rows_of(raw.card_transactions, good),
-        "terminal_snapshots": _rows_of(raw.terminal_snapshots, good),
-        "passport_blacklist": _rows_of(raw.passport_blacklist, good),
-        "bank_cards": raw.bank_cards, "bank_accounts": raw.bank_accounts,
-        "account_holders": raw.account_holders,
-    }).withColumn("batch_date", F.lit(batch_date))
-    keep_checks(store, checks, batch_date)
+    # Checks before anything is written, kept with each file's day.
+    keep_checks(store, raw, good)
 
     # Snapshots already applied, to decide between applying and rebuilding.
     applied_until = store.read("stg_terminals").agg(F.max("file_date").alias("m")).first()["m"]
@@ -208,20 +201,37 @@ def _record(store: Store, files: DataFrame, load_dt: _dt.datetime, record: bool)
     return rows
 
 
-def keep_checks(store: Store, checks: DataFrame, batch_date: _dt.date) -> None:
-    """Add the violations found in new files to those kept with the batch.
+def keep_checks(store: Store, raw: RawTables, files: DataFrame) -> None:
+    """Check the rows of ``files`` and the source tables; keep the counts per file and file date.
 
-    Source tables are copied whole each time, so their counts are replaced. One
-    row per declared rule, so the counts are small enough to merge locally.
+    Checking a file again replaces its counts. The source tables are copied whole
+    by every load, so each of the files' dates gets their counts. A file has one row
+    per broken rule at most, so the counts are small enough to merge locally.
     """
-    feeds = ["card_transactions", "terminal_snapshots", "passport_blacklist"]
-    before = store.read("load_checks").where(
-        (F.col("batch_date") == F.lit(batch_date)) & F.col("table_name").isin(feeds))
-    keys = ["table_name", "rule", "column_name", "batch_date"]
-    merged = checks.select(*keys, "violations").unionByName(before.select(*keys, "violations"))
-    merged = merged.groupBy(*keys).agg(F.sum("violations").alias("violations"))
-    store.overwrite_partitions("load_checks", materialize_file_list(merged),
-                               replaces=lambda day: day == batch_date.isoformat())
+    dates = [r["file_date"] for r in files.select("file_date").distinct().collect()]
+    if not dates:
+        return
+    found = quality.check_constraints({
+        "card_transactions": _rows_of(raw.card_transactions, files),
+        "terminal_snapshots": _rows_of(raw.terminal_snapshots, files),
+        "passport_blacklist": _rows_of(raw.passport_blacklist, files),
+        "bank_cards": raw.bank_cards, "bank_accounts": raw.bank_accounts,
+        "account_holders": raw.account_holders,
+    }, per_file=True)
+    own_date = F.when(F.col("file_name").isNull(), F.array(*[F.lit(d) for d in dates])).otherwise(
+        F.array(file_date_from_name("file_name")))
+    found = found.withColumn("batch_date", F.explode(own_date))
+    others = (store.read("load_checks").where(F.col("batch_date").isin(dates) & F.col("file_name").isNotNull())
+              .join(F.broadcast(files.select("file_name")), "file_name", "left_anti"))
+    covered = {d.isoformat() for d in dates}
+    store.overwrite_partitions("load_checks", materialize_file_list(found.unionByName(others)),
+                               replaces=covered.__contains__)
+
+
+def load_check_history(store: Store) -> DataFrame:
+    """Violations kept with the loads: one row per file date, table, rule and column."""
+    return (store.read("load_checks").groupBy("batch_date", "table_name", "rule", "column_name")
+            .agg(F.sum("violations").alias("violations")))
 
 
 def refresh_dimensions(store: Store, raw: RawTables) -> None:
@@ -361,7 +371,7 @@ def daily_batch_run(spark: SparkSession, raw: RawTables, root: str,
     create_warehouse_tables(spark, root)
     files = delivered_by(discover_daily_files(raw), batch_date)
     todo = materialize_file_list(new_files(files, store.read("meta_load_files")))
-    load_files(store, raw, todo, batch_date, load_dt)
+    load_files(store, raw, todo, load_dt)
     written = write_report(store, report_from_store(store, batch_date), batch_date)
     return written.rows.select(*rules.REPORT_COLUMNS)
 
@@ -556,8 +566,7 @@ def backfill_daily_reports(spark: SparkSession, raw: RawTables, root: str,
     store = Store(spark, root)
     create_warehouse_tables(spark, root)
     files = delivered_by(discover_daily_files(raw), days[-1])
-    load_files(store, raw, materialize_file_list(new_files(files, store.read("meta_load_files"))),
-               days[-1])
+    load_files(store, raw, materialize_file_list(new_files(files, store.read("meta_load_files"))))
     full_fact = store.read("dwh_fact_transactions")
     accounts = store.read("dwh_dim_accounts")
     own = card_owners(store.read("dwh_dim_cards"), accounts, store.read("dwh_dim_clients"))
@@ -597,7 +606,7 @@ def resume_after_stop(spark: SparkSession, raw: RawTables, root: str,
     if batch_date is not None:
         files = delivered_by(files, batch_date)
     todo = materialize_file_list(new_files(files, ledger))
-    loaded = load_files(store, raw, todo, batch_date or config.DEFAULT_REPORT_DT)
+    loaded = load_files(store, raw, todo)
     out = (todo.join(loaded.where("processed_flg").select("file_name"), "file_name", "left_semi")
            .select("file_name", "feed", "file_date", F.col("rows").alias("rows_read")))
     return out

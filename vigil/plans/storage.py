@@ -44,7 +44,8 @@ EXTRA = {
         StructType(schemas.QUARANTINE_TRANSACTIONS.fields + [StructField("file_date", DateType())]),
         ("file_date",)),
     "load_checks": (
-        StructType([StructField("table_name", StringType()), StructField("rule", StringType()),
+        StructType([StructField("file_name", StringType()), StructField("table_name", StringType()),
+                    StructField("rule", StringType()),
                     StructField("column_name", StringType()),
                     StructField("violations", LongType()), StructField("batch_date", DateType())]),
         ("batch_date",)),
