@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import as_bag
-from vigil.operators.skew import join_spread
+from vigil import jobs
+from vigil.operators.skew import join_spread, most_frequent
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
@@ -15,7 +16,7 @@ def test_equals_plain_join(spark, how):
     rows = spark.range(300).toDF("n").withColumn("k", keys)
     values = spark.createDataFrame(
         [("hot", 1), ("hot", 2), ("3", 3), ("absent", 4), (None, 5)], "k string, v int")
-    got = join_spread(rows, values, ["k"], ["n"], how, frequent=2)
+    got = join_spread(rows, values, ["k"], ["n"], how, most_frequent(rows, ["k"], 2))
     want = rows.join(values, ["k"], how)
     assert got.columns == want.columns
     assert as_bag(got.collect()) == as_bag(want.collect())
@@ -35,3 +36,16 @@ def test_hot_key_reaches_many_tasks(spark):
         for key, value in before.items():
             spark.conf.set(key, value)
     assert len(sizes) > 4 and max(sizes) < 2000
+
+
+def test_rules_spread_busy_cards_and_terminals(spark, small_dir):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for job in (jobs.fraud_blacklisted_passport, jobs.fraud_invalid_contract,
+                    jobs.fraud_expired_passport, jobs.fraud_city_hop, jobs.city_daily_volume):
+            plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+            joins = [line for line in plan.splitlines() if "SortMergeJoin" in line and "_salt" in line]
+            assert len(joins) == 1, job.__name__
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

@@ -130,7 +130,7 @@ def transactions_with_terminal_city(spark: SparkSession, tables_dir: str) -> Dat
     """Each fact transaction with the terminal version valid on its day."""
     wh = warehouse(spark, tables_dir)
     fact = wh.fact_transactions.select("transaction_id", "transaction_date", "terminal")
-    return history.attach_terminal_version(fact, wh.terminal_history)
+    return history.attach_terminal_version(fact, wh.terminal_history, busy_terminals=wh.busy_terminals)
 
 
 # Fraud rules
@@ -138,33 +138,36 @@ def transactions_with_terminal_city(spark: SparkSession, tables_dir: str) -> Dat
 def fraud_blacklisted_passport(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Operations made after the owner's passport was blacklisted."""
     wh = warehouse(spark, tables_dir)
-    return rules.fraud_blacklisted_passport(wh.fact_transactions, wh.owners, wh.fact_blacklist)
+    return rules.fraud_blacklisted_passport(wh.fact_transactions, wh.owners, wh.fact_blacklist,
+                                            busy_cards=wh.busy_cards)
 
 
 def fraud_invalid_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Operations by clients holding an ended or open-ended contract."""
     wh = warehouse(spark, tables_dir)
-    return rules.fraud_invalid_contract(wh.fact_transactions, wh.owners, wh.dim_accounts)
+    return rules.fraud_invalid_contract(wh.fact_transactions, wh.owners, wh.dim_accounts,
+                                        busy_cards=wh.busy_cards)
 
 
 def fraud_invalid_contract_account_scope(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Operations on a card whose own contract ended or has no end date."""
     wh = warehouse(spark, tables_dir)
     return rules.fraud_invalid_contract(wh.fact_transactions, wh.owners, wh.dim_accounts,
-                                        scope="account")
+                                        scope="account", busy_cards=wh.busy_cards)
 
 
 def fraud_city_hop(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Operations in another city within an hour of an earlier one, once per pair."""
     wh = warehouse(spark, tables_dir)
-    return rules.fraud_city_hop(wh.fact_transactions, wh.owners, wh.terminal_history)
+    return rules.fraud_city_hop(wh.fact_transactions, wh.owners, wh.terminal_history,
+                                busy_terminals=wh.busy_terminals)
 
 
 def fraud_city_hop_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Operations in another city within an hour of an earlier one, distinct rows."""
     wh = warehouse(spark, tables_dir)
     return rules.fraud_city_hop(wh.fact_transactions, wh.owners, wh.terminal_history,
-                                dedupe=True)
+                                dedupe=True, busy_terminals=wh.busy_terminals)
 
 
 def fraud_amount_guess(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,7 +179,8 @@ def fraud_amount_guess(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fraud_expired_passport(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Operations after the owner's passport expired."""
     wh = warehouse(spark, tables_dir)
-    return rules.fraud_expired_passport(wh.fact_transactions, wh.owners)
+    return rules.fraud_expired_passport(wh.fact_transactions, wh.owners,
+                                        busy_cards=wh.busy_cards)
 
 
 def fraud_amount_guess_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -195,9 +199,11 @@ def report_rows(wh: Warehouse, report_dt=config.DEFAULT_REPORT_DT) -> DataFrame:
     """The four coded rules' hits for one report date (lazy)."""
     fact, own = wh.fact_transactions, wh.owners
     return report.fraud_report([
-        rules.fraud_blacklisted_passport(fact, own, wh.fact_blacklist, report_dt),
-        rules.fraud_invalid_contract(fact, own, wh.dim_accounts, report_dt),
-        rules.fraud_city_hop(fact, own, wh.terminal_history, report_dt),
+        rules.fraud_blacklisted_passport(fact, own, wh.fact_blacklist, report_dt,
+                                         busy_cards=wh.busy_cards),
+        rules.fraud_invalid_contract(fact, own, wh.dim_accounts, report_dt, busy_cards=wh.busy_cards),
+        rules.fraud_city_hop(fact, own, wh.terminal_history, report_dt,
+                             busy_terminals=wh.busy_terminals),
         rules.fraud_amount_guess(fact, own, report_dt),
     ])
 
@@ -207,7 +213,7 @@ def report_rows_all_rules(wh: Warehouse, report_dt=config.DEFAULT_REPORT_DT) ->
     fact, own = wh.fact_transactions, wh.owners
     return report.fraud_report([
         report_rows(wh, report_dt),
-        rules.fraud_expired_passport(fact, own, report_dt),
+        rules.fraud_expired_passport(fact, own, report_dt, busy_cards=wh.busy_cards),
         rules.fraud_amount_guess_chain(fact, own, report_dt),
         rules.fraud_card_velocity(fact, own, report_dt),
     ])
@@ -248,7 +254,8 @@ def rule_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Operational summaries
 
 def _located_fact(wh: Warehouse) -> DataFrame:
-    return history.attach_terminal_version(wh.fact_transactions, wh.terminal_history)
+    return history.attach_terminal_version(wh.fact_transactions, wh.terminal_history,
+                                           busy_terminals=wh.busy_terminals)
 
 
 def terminal_daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -320,7 +327,7 @@ def orphan_references(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = warehouse(spark, tables_dir)
     located = history.attach_terminal_version(
         wh.fact_transactions.select("transaction_id", "transaction_date", "terminal"),
-        wh.terminal_history)
+        wh.terminal_history, busy_terminals=wh.busy_terminals)
     return quality.orphan_references(wh.fact_transactions, located, wh.dim_cards,
                                      wh.dim_accounts, wh.dim_clients)
 

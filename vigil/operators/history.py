@@ -7,6 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window, functions as F
 
 from vigil.config import SENTINEL_DATE
+from vigil.operators.skew import join_spread
 
 ATTRS = ("terminal_type", "terminal_city", "terminal_address")
 HISTORY_COLUMNS = ("terminal_id",) + ATTRS + ("effective_from", "effective_to", "deleted_flg")
@@ -125,23 +126,27 @@ def terminal_history_as_of(history: DataFrame, as_of: _dt.date) -> DataFrame:
 def attach_terminal_version(rows: DataFrame, history: DataFrame, terminal: str = "terminal",
                             ts: str = "transaction_date",
                             columns: tuple[str, ...] = ("terminal_type", "terminal_city"),
-                            as_of=None) -> DataFrame:
+                            as_of=None, busy_terminals: DataFrame | None = None) -> DataFrame:
     """Point-in-time join: each row gets its terminal's version valid on its own day.
 
     A left join on the terminal id with the day inside the version's closed
     range; tombstones never match, and versions of one terminal never
-    overlap, so each row matches at most once. A hot terminal (one carries a
-    large share of all operations) is split by the skew handling of adaptive
-    execution, which may split the row side of a left join. ``as_of`` (a
-    date column) replaces the row's own day as the lookup date.
+    overlap, so each row matches at most once. ``busy_terminals`` (a column
+    ``terminal``) names terminals with a large share of all operations, whose
+    rows are then spread over many tasks; without it that is left to the skew
+    handling of adaptive execution. ``as_of`` (a date column) replaces the
+    row's own day as the lookup date.
     """
     versions = live_versions(history).select(
         F.col("terminal_id").alias("_tid"), *columns,
         F.col("effective_from").alias("version_from"), F.col("effective_to").alias("_vto"))
     day = F.to_date(F.col(ts)) if as_of is None else as_of
-    cond = ((F.col(terminal) == F.col("_tid"))
-            & (F.col("version_from") <= day) & (day <= F.col("_vto")))
-    return rows.join(versions, cond, "left").drop("_tid", "_vto")
+    valid = (F.col("version_from") <= day) & (day <= F.col("_vto"))
+    if busy_terminals is None:
+        return rows.join(versions, (F.col(terminal) == F.col("_tid")) & valid, "left").drop("_tid", "_vto")
+    return join_spread(rows, versions.withColumnRenamed("_tid", terminal), [terminal], [ts], "left",
+                       busy_terminals.toDF(terminal), also=valid).select(
+        *rows.columns, *columns, "version_from")
 
 
 def apply_snapshots(history: DataFrame, snapshots: DataFrame, last_applied: _dt.date,

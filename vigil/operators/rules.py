@@ -6,15 +6,17 @@ account -> client. Unknown cards never hit and hits without a passport are
 left out. Rules that say "distinct" collapse two hits of one client at one
 instant into one row.
 
-Each rule first narrows the fact to its hits with the cheapest test (a
-small per-card or per-client flag table, or a per-card window) and only then
-joins the owners, so the wide join runs on hits, not on the whole fact.
+Rules that test the owner join the fact once, to the flagged cards with their
+owners; a card with a large share of all operations is spread over many tasks.
+Rules that look back in time first find their hits in a per-card window and only
+then join the owners, so that join runs on hits, not on the whole fact.
 
 Every rule also accepts ``snapshot``: the name of a date column that tags
 each fact row (and each listing) with a warehouse state. Rows are then
 evaluated per state, as if each state were its own warehouse, and that
 column becomes the report date. This evaluates many daily reports in one
-pass.
+pass. ``busy_cards`` names the cards to spread where they are known; otherwise
+they are counted in the fact, which is cheap where the fact is stored.
 """
 
 from __future__ import annotations
@@ -25,9 +27,11 @@ from pyspark.sql import DataFrame, functions as F
 
 from vigil import config
 from vigil.operators.history import attach_terminal_version
+from vigil.operators.skew import join_spread
 from vigil.operators.temporal import (
     DEFAULT_BUCKET_MINUTES, city_hop_partners, falling_amount_streak, operations_in_window)
 
+_OWNER = ("card_num", "passport_num", "fio", "phone")
 REPORT_COLUMNS = ("event_dt", "passport", "fio", "phone", "event_type", "report_dt")
 
 
@@ -35,9 +39,15 @@ def to_report_rows(hits: DataFrame, owners: DataFrame, event_type: str,
                  report_dt: _dt.date, distinct: bool = True,
                  snapshot: str | None = None) -> DataFrame:
     """Join hit transactions (card_num, transaction_date) to owners, shape report rows."""
+    return _shaped(hits.join(owners.select(*_OWNER), "card_num"), event_type, report_dt, distinct,
+                   snapshot)
+
+
+def _shaped(hits: DataFrame, event_type: str, report_dt: _dt.date, distinct: bool = True,
+            snapshot: str | None = None) -> DataFrame:
+    """Report rows of hits that already carry their owner."""
     day = F.col(snapshot) if snapshot else F.lit(report_dt).cast("date")
-    out = (hits.join(owners.select("card_num", "passport_num", "fio", "phone"), "card_num")
-           .where(F.col("passport_num").isNotNull())
+    out = (hits.where(F.col("passport_num").isNotNull())
            .select(F.col("transaction_date").alias("event_dt"),
                    F.col("passport_num").alias("passport"), "fio", "phone",
                    F.lit(event_type).alias("event_type"),
@@ -45,6 +55,13 @@ def to_report_rows(hits: DataFrame, owners: DataFrame, event_type: str,
     return out.distinct() if distinct else out
 
 
+def _flagged(fact: DataFrame, flags: DataFrame, busy_cards: DataFrame | None, snapshot: str | None,
+             keys: tuple[str, ...] = ()) -> DataFrame:
+    """Operations beside the owner and flags of their card, each busy card over many tasks."""
+    return join_spread(fact.select("card_num", "transaction_date", *_keys(snapshot)), flags,
+                       ["card_num", *keys], ["transaction_date"], frequent=busy_cards)
+
+
 def _keys(snapshot: str | None) -> tuple[str, ...]:
     return (snapshot,) if snapshot else ()
 
@@ -56,7 +73,8 @@ def _day():
 def fraud_blacklisted_passport(fact: DataFrame, owners: DataFrame, blacklist: DataFrame,
                                report_dt: _dt.date = config.DEFAULT_REPORT_DT,
                                event_type: str = config.BLACKLISTED_PASSPORT,
-                               snapshot: str | None = None) -> DataFrame:
+                               snapshot: str | None = None, busy_cards: DataFrame | None = None
+                               ) -> DataFrame:
     """Operations on or after the day the owner's passport was listed.
 
     The listing day counts and failed operations count; the listing's
@@ -68,18 +86,17 @@ def fraud_blacklisted_passport(fact: DataFrame, owners: DataFrame, blacklist: Da
     first_listed = blacklist.groupBy("passport", *keys).agg(F.min("date").alias("_listed"))
     listed_cards = (owners.where(F.col("passport_num").isNotNull())
                     .join(first_listed, F.col("passport_num") == F.col("passport"))
-                    .select("card_num", "_listed", *keys))
-    hits = (fact.select("card_num", "transaction_date", *keys)
-            .join(listed_cards, ["card_num", *keys])
-            .where(F.col("_listed") <= _day()))
-    return to_report_rows(hits, owners, event_type, report_dt, snapshot=snapshot)
+                    .select(*_OWNER, "_listed", *keys))
+    hits = _flagged(fact, listed_cards, busy_cards, snapshot, keys).where(F.col("_listed") <= _day())
+    return _shaped(hits, event_type, report_dt, snapshot=snapshot)
 
 
 def fraud_invalid_contract(fact: DataFrame, owners: DataFrame, accounts: DataFrame,
                            report_dt: _dt.date = config.DEFAULT_REPORT_DT,
                            scope: str = "client",
                            event_type: str = config.INVALID_CONTRACT,
-                           snapshot: str | None = None) -> DataFrame:
+                           snapshot: str | None = None, busy_cards: DataFrame | None = None
+                           ) -> DataFrame:
     """Operations by a client holding an ended contract, or one without an end date.
 
     ``scope='client'`` (default) tests every account of the card's owner;
@@ -94,37 +111,36 @@ def fraud_invalid_contract(fact: DataFrame, owners: DataFrame, accounts: DataFra
             F.min("valid_to").alias("_earliest_end"),
             F.max(F.col("valid_to").isNull().cast("int")).alias("_open_ended"))
         flags = (owners.join(per_client, F.col("client_id") == F.col("client"))
-                 .select("card_num", "_earliest_end", "_open_ended"))
+                 .select(*_OWNER, "_earliest_end", "_open_ended"))
     elif scope == "account":
-        flags = owners.select("card_num", F.col("account_valid_to").alias("_earliest_end"),
+        flags = owners.select(*_OWNER, F.col("account_valid_to").alias("_earliest_end"),
                               F.col("account_valid_to").isNull().cast("int").alias("_open_ended"))
     else:
         raise ValueError(f"scope must be 'client' or 'account', not {scope!r}")
     flags = flags.where((F.col("_open_ended") == 1) | F.col("_earliest_end").isNotNull())
-    hits = (fact.select("card_num", "transaction_date", *_keys(snapshot))
-            .join(flags, "card_num")
-            .where((F.col("_open_ended") == 1) | (F.col("_earliest_end") < _day())))
-    return to_report_rows(hits, owners, event_type, report_dt, snapshot=snapshot)
+    hits = _flagged(fact, flags, busy_cards, snapshot).where(
+        (F.col("_open_ended") == 1) | (F.col("_earliest_end") < _day()))
+    return _shaped(hits, event_type, report_dt, snapshot=snapshot)
 
 
 def fraud_expired_passport(fact: DataFrame, owners: DataFrame,
                            report_dt: _dt.date = config.DEFAULT_REPORT_DT,
                            event_type: str = config.EXPIRED_PASSPORT,
-                           snapshot: str | None = None) -> DataFrame:
+                           snapshot: str | None = None, busy_cards: DataFrame | None = None
+                           ) -> DataFrame:
     """Operations after the owner's passport expired (NULL expiry never expires)."""
     expiring = owners.where(F.col("passport_valid_to").isNotNull()).select(
-        "card_num", "passport_valid_to")
-    hits = (fact.select("card_num", "transaction_date", *_keys(snapshot))
-            .join(expiring, "card_num")
-            .where(F.col("passport_valid_to") < _day()))
-    return to_report_rows(hits, owners, event_type, report_dt, snapshot=snapshot)
+        *_OWNER, "passport_valid_to")
+    hits = _flagged(fact, expiring, busy_cards, snapshot).where(F.col("passport_valid_to") < _day())
+    return _shaped(hits, event_type, report_dt, snapshot=snapshot)
 
 
 def fraud_city_hop(fact: DataFrame, owners: DataFrame, history: DataFrame,
                    report_dt: _dt.date = config.DEFAULT_REPORT_DT, minutes: int = 60,
                    dedupe: bool = False, event_type: str = config.CITY_HOP,
                    bucket_minutes: int = DEFAULT_BUCKET_MINUTES,
-                   snapshot: str | None = None) -> DataFrame:
+                   snapshot: str | None = None, busy_terminals: DataFrame | None = None
+                   ) -> DataFrame:
     """The later of two operations on one card in different cities within an hour.
 
     Each side takes the city of its terminal's version valid on its own day.
@@ -140,7 +156,7 @@ def fraud_city_hop(fact: DataFrame, owners: DataFrame, history: DataFrame,
     as_of = F.least(_day(), F.col(snapshot)) if snapshot else None
     located = attach_terminal_version(
         fact.select("transaction_id", "transaction_date", "card_num", "terminal", *keys),
-        history, columns=("terminal_city",), as_of=as_of)
+        history, columns=("terminal_city",), as_of=as_of, busy_terminals=busy_terminals)
     partners = city_hop_partners(located, minutes, bucket_minutes, keys).where(
         F.col("partners") > 0)
     if dedupe:

@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, functions as F
 
 from vigil.operators import dimensions, facts, history, owners, staging
-from vigil.session import checkpoint_root
+from vigil.operators.skew import most_frequent
 from vigil.sources.tables import RawTables
 
 
@@ -77,18 +77,12 @@ class Warehouse:
     def owners(self) -> DataFrame:
         return owners.card_owners(self.dim_cards, self.dim_accounts, self.dim_clients)
 
-    def materialized(self) -> "Warehouse":
-        """This warehouse with the layers the rules share written out once.
-
-        The transaction fact (a deduplicating shuffle), the blacklist fact,
-        the terminal history, the account dimension and the card owners are
-        each read by several rules; they are checkpointed to the shared
-        checkpoint folder, which also cuts their lineage, so every rule
-        starts from stored rows.
-        """
-        checkpoint_root(self.raw.card_transactions.sparkSession)
-        out = Warehouse(self.raw, self.batch_date)
-        for name in ("fact_transactions", "fact_blacklist", "terminal_history", "dim_accounts",
-                     "owners"):
-            out.__dict__[name] = getattr(self, name).checkpoint(eager=True)
-        return out
+    @cached_property
+    def busy_cards(self) -> DataFrame:
+        """The cards with most delivered rows, read from one column of the files."""
+        return most_frequent(self.raw.card_transactions, ["card_num"])
+
+    @cached_property
+    def busy_terminals(self) -> DataFrame:
+        """The terminals with most delivered rows, read from one column of the files."""
+        return most_frequent(self.raw.card_transactions, ["terminal"])
