@@ -91,6 +91,18 @@ def test_dropping_duplicates_keeps_columns_and_one_of_repeated_rows(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [1, 2]
 
 
+def test_rows_made_from_one_stored_row_are_told_apart(spark, tmp_path):
+    """An explode gives several rows the place of one row of a file."""
+    path = str(tmp_path / "nested")
+    spark.createDataFrame([(1, ["a b", "ab", "c"]), (2, ["c", "d"])], "doc_id long, texts array<string>"
+                          ).write.parquet(path)
+    docs = spark.read.parquet(path).select("doc_id", F.explode("texts").alias("text"))
+    assert sorted(r.text for r in exact_dedup.drop_duplicates(docs).collect()) == ["a b", "c", "d"]
+    marked = exact_dedup.exact_duplicates(docs).collect()
+    assert sorted((r.group_size, r.kept) for r in marked) == [
+        (1, True), (2, False), (2, False), (2, True), (2, True)]
+
+
 @pytest.mark.parametrize("bucket_rows", [1_000_000, 40])
 def test_repeated_bytes_go_from_later_documents(spark, rows, bucket_rows):
     """Small buckets cut groups of equal strings apart."""
@@ -116,6 +128,15 @@ def test_repeated_sentences_go_after_their_first_run(spark):
                    5: "Yes. No. Yes. "}
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_rows_with_one_id_or_none_lose_only_their_own_repeats(spark, doc_id):
+    passage = "One long sentence about rivers. Another one about stones. A third on the sea. "
+    other = "Nothing here stands anywhere else. Bread is baked early. Night trains run late. The end."
+    docs = table(spark, [(1, passage), (doc_id, "Start here. " + passage), (doc_id, other), (doc_id, None)])
+    got = sorted(r.text for r in sentence_spans.remove_repeated_passages(docs).collect())
+    assert got == sorted(["", other, passage, "Start here. "])
+
+
 def test_long_passages_of_short_sentences_go_too(spark):
     passage = "".join(f"Item{k}. " for k in range(30))
     docs = table(spark, [(1, passage), (2, "Before this. " + passage + "After it."), (3, "Item1. Item2. Item3. ")])

@@ -46,6 +46,20 @@ def test_mixture_takes_whole_epochs_and_a_front(spark):
     assert mixing.mix(docs.limit(0), F.lit("d"), {}, F.lit(1)).count() == 0
 
 
+def test_mixture_takes_its_share_of_rows_without_ids(spark):
+    docs = spark.range(200).select(F.lit(None).cast("long").alias("doc_id"), F.col("id").cast("string").alias("text"),
+                                   F.lit("en").alias("lang"), F.lit("s").alias("source"))
+    got = [r.text for r in mixing.mix(docs, F.lit("d"), {}, F.lit(1), total_share=0.5).collect()]
+    assert len(got) == len(set(got)) == 100
+
+
+def test_many_sources_are_budgeted_at_once():
+    supply = {(f"d{k % 7}", f"l{k % 50}", str(k)): 1 + k % 9 for k in range(50_000)}
+    share = mixing.budgets(supply, {}, total=100_000, max_epochs=1)
+    assert share.keys() == supply.keys() and abs(sum(share.values()) - 100_000) < 1
+    assert all(share[leaf] <= n + 1e-9 for leaf, n in supply.items())
+
+
 def test_urls_follow_the_longest_rule_then_the_list(spark):
     pages = ["http://A.org/x", "https://b.org", "http://notorg/x", None, "mailto:x", "http://c.a.org/en/12?q",
              "ftp://bad.net/p/", "http://www.bad.net/p#x", "http://bad.net/p/q", "x://://y"]

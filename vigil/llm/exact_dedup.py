@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from vigil.session import scratch_dir, stored
@@ -31,15 +32,16 @@ def normalised(text: Column) -> Column:
 def with_locator(docs: DataFrame) -> DataFrame:
     """``docs`` as files, so each row has a lasting place: its file and its row there.
 
-    A table read straight from files is used as it is; any other is stored first.
+    A table read straight from files is used as it is. Any other is stored first:
+    after a join or an explode, for one, several rows share a row of a file.
     """
-    try:
-        docs.select("_metadata.row_index")
-        return docs
-    except Exception as error:
-        if getattr(error, "getCondition", lambda: None)() is None:
-            raise
-        return stored(docs, "documents")
+    if docs._jdf.queryExecution().analyzed().children().isEmpty():
+        try:
+            docs.select("_metadata.row_index")
+            return docs
+        except AnalysisException:
+            pass
+    return stored(docs, "documents")
 
 
 @contextmanager

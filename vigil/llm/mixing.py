@@ -9,6 +9,7 @@ asks for more than it has.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
@@ -45,20 +46,26 @@ def budgets(supply: Mapping[tuple, int], weights: Mapping[tuple, float], total:
     a weight counts 1 among its siblings. No leaf gives more than
     ``max_epochs`` times what it has.
     """
-    def capacity(node: tuple) -> float:
-        return max_epochs * sum(n for leaf, n in supply.items() if leaf[:len(node)] == node)
+    # One walk from the leaves up gives every node's tokens and children.
+    tokens: dict[tuple, int] = defaultdict(int)
+    below: dict[tuple, set[tuple]] = defaultdict(set)
+    for leaf, n in supply.items():
+        tokens[leaf] += n
+        for level in range(len(leaf)):
+            tokens[leaf[:level]] += n
+            below[leaf[:level]].add(leaf[:level + 1])
 
     out: dict[tuple, float] = {}
     depth = len(next(iter(supply), ()))
-    todo = [((), min(total, capacity(())))]
+    todo = [((), min(total, max_epochs * tokens[()]))]
     while todo:
         node, amount = todo.pop()
         if len(node) == depth:
             out[node] = amount
             continue
-        children = sorted({leaf[:len(node) + 1] for leaf in supply if leaf[:len(node)] == node})
+        children = sorted(below[node])
         parts = share_out(amount, [weights.get(c, 1.0) for c in children],
-                          [capacity(c) for c in children])
+                          [max_epochs * tokens[c] for c in children])
         todo += zip(children, parts)
     return {k: v for k, v in out.items() if k}
 
@@ -96,15 +103,18 @@ def mix(docs: DataFrame, domain: Column, weights: Mapping[tuple, float], tokens:
     ``total_share`` is the budget as a share of all tokens there are. A source
     asked for 1.6 times its tokens gives each document once and the front of a
     second, newly ordered epoch. A document is taken when it fits whole into
-    what is left of the budget at its place. The tree is worked out on the
+    what is left of the budget at its place. Documents are ordered by hashes of
+    id and text, so shared and missing ids do no harm; rows alike in both are
+    taken or left together. The tree is worked out on the
     driver; more than ``max_leaves`` sources raise an error. Null names form
     their own branch, null texts have no tokens, a source without tokens gives nothing, an empty table gives no rows,
     and other columns come back as they were (one named epoch is replaced).
     """
+    row_hash = F.xxhash64("doc_id", "text", F.lit(seed))
     names = F.array(*[F.coalesce(c.cast("string"), F.lit("")) for c in
                       (domain, F.col("lang"), F.col("source"))])
     counted = docs.select(names.alias("leaf"), tokens.cast("long").alias("tokens"),
-                          F.xxhash64("doc_id", F.lit(seed)).alias("id_hash"))
+                          row_hash.alias("id_hash"))
     sizes = stored(counted, "mixing-sizes")
     found = sizes.groupBy("leaf").agg(F.sum("tokens").alias("tokens")).limit(max_leaves + 1).collect()
     if len(found) > max_leaves:
@@ -122,7 +132,7 @@ def mix(docs: DataFrame, domain: Column, weights: Mapping[tuple, float], tokens:
     cut = _cut(ordered, wanted).select("leaf", "prefix")
     plan_rows = wanted.join(cut, "leaf", "left")
 
-    inner = {"leaf": names, "id_hash": F.xxhash64("doc_id", F.lit(seed))}
+    inner = {"leaf": names, "id_hash": row_hash}
     row = docs.drop("epoch").columns
     held = docs.select(F.struct(*[docs[c] for c in row]).alias("row"),
                        *[c.alias(k) for k, c in inner.items()])

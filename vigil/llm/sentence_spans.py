@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, functions as F, types as T
+from pyspark.sql import DataFrame, functions as F, types as T
 
 from vigil.session import stored
 
@@ -111,29 +111,44 @@ def _texts(batch: pa.RecordBatch) -> list[str]:
     return [(t or b"").decode("utf-8", "replace") for t in batch["text"].to_pylist()]
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """doc_id and text of every row, with ``id`` and ``twin``, which tell different texts apart.
+
+    ``id`` orders the documents; those without one come last. Where several rows
+    share an id or have none, ``twin`` is a hash of the text, else zero.
+    """
+    rows = docs.select("doc_id", F.col("doc_id").cast("long").alias("id"),
+                       F.col("text").cast("binary").alias("text"))
+    shared = stored(rows.where("id is not null").groupBy("id").count().where("count > 1")
+                    .select("id", F.lit(True).alias("shared")), "shared-ids")
+    if shared.isEmpty():
+        rows = rows.withColumn("shared", F.lit(False))
+    else:
+        rows = rows.join(shared, "id", "left")
+    unclear = F.isnull("id") | F.coalesce("shared", F.lit(False))
+    return rows.select("doc_id", "text", F.coalesce("id", F.lit(2 ** 63 - 1)).alias("id"),
+                       F.when(unclear, F.xxhash64("text")).otherwise(0).alias("twin"))
+
+
 def spans(docs: DataFrame, run_length: int, min_words: int) -> DataFrame:
-    """(high, low, id, at, end): two hashes of each run, its document and which sentences it covers.
+    """Two hashes of each run, its document (id, twin) and which sentences it covers (at, end).
 
-    A run has ``run_length`` sentences, or as many more as it takes to hold ``min_words`` words.
+    ``docs`` comes from :func:`with_row_key`. A run has ``run_length`` sentences, or as many more as it takes to hold ``min_words`` words.
     """
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch.slice(k, DOCS_AT_ONCE) for k in range(0, batch.num_rows, DOCS_AT_ONCE)):
                 found = [_runs(t, run_length, min_words) for t in _texts(part)]
                 hashes, at, end = (np.concatenate(column) for column in zip(*found))
-                ids = np.repeat(part["id"].to_numpy(), [len(starts) for _, starts, _ in found])
+                counts = [len(starts) for _, starts, _ in found]
+                ids, twins = (pa.array(np.repeat(part[key].to_numpy(), counts)) for key in ("id", "twin"))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes[:, 0]), pa.array(hashes[:, 1]), pa.array(ids),
+                    [pa.array(hashes[:, 0]), pa.array(hashes[:, 1]), ids, twins,
                      pa.array(at.astype(np.int32)), pa.array(end.astype(np.int32))],
-                    names=["high", "low", "id", "at", "end"])
-
-    return docs.select(_order(), F.col("text").cast("binary").alias("text")).mapInArrow(
-        rows, "high long, low long, id long, at int, end int")
-
+                    names=["high", "low", "id", "twin", "at", "end"])
 
-def _order() -> Column:
-    """Documents are ordered by id; those without one come last."""
-    return F.coalesce(F.col("doc_id").cast("long"), F.lit(2 ** 63 - 1)).alias("id")
+    return docs.select("id", "twin", "text").mapInArrow(
+        rows, "high long, low long, id long, twin long, at int, end int")
 
 
 def _without(text: str, starts: list[int], ends: list[int]) -> tuple[str, int, int]:
@@ -143,9 +158,8 @@ def _without(text: str, starts: list[int], ends: list[int]) -> tuple[str, int, i
     if not starts or not count:
         return text, count, 0
     edges = np.zeros(count + 1, np.int64)
-    # Another text with the same id may have more sentences.
-    np.add.at(edges, np.minimum(starts, count), 1)
-    np.add.at(edges, np.minimum(ends, count), -1)
+    np.add.at(edges, starts, 1)
+    np.add.at(edges, ends, -1)
     stay = np.flatnonzero(np.cumsum(edges[:-1]) == 0)
     bounds = [0, *words[sentences[1:-1]].tolist(), len(text)]
     return "".join([text[bounds[i]:bounds[i + 1]] for i in stay.tolist()]), count, count - len(stay)
@@ -159,19 +173,21 @@ def remove_repeated_passages(docs: DataFrame, run_length: int = 3,
     than ``min_words`` words is lengthened by the following ones until it holds
     them, so short phrases are no passage but many short sentences in a row are.
     The first run is the one with the smallest doc_id, then the earliest in the
-    text; rows that share a doc_id count as one document and are treated alike.
+    text. Different texts that share a doc_id or have none are documents of their
+    own, in the order of their hashes; rows alike in id and text count as one.
     Null texts come back empty; texts with fewer than ``run_length`` sentences
     or ``min_words`` words are left as they are; an empty table gives no rows;
     other columns are not read.
     """
     # What repeats grows with the collection, so it is always joined by shuffles.
-    found = spans(docs, run_length, min_words)
-    place = F.struct("id", "at")
+    keyed = with_row_key(docs)
+    found = spans(keyed, run_length, min_words)
+    place = F.struct("id", "twin", "at")
     first = stored(found.groupBy("high", "low").agg(
         F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
         .select("high", "low", "first"), "first-spans")
     later = found.join(first.hint("merge"), ["high", "low"]).where(place > F.col("first"))
-    gone = stored(later.groupBy("id").agg(F.collect_set(F.struct("at", "end")).alias("runs")),
+    gone = stored(later.groupBy("id", "twin").agg(F.collect_set(F.struct("at", "end")).alias("runs")),
                   "later-spans")
 
     def remaining(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,7 +201,6 @@ def remove_repeated_passages(docs: DataFrame, run_length: int = 3,
 
     schema = T.StructType([docs.schema["doc_id"]]).add("text", "string").add(
         "n_sentences", "integer").add("n_removed", "integer")
-    cut_docs = docs.select("doc_id", _order(), F.col("text").cast("binary").alias("text"))
-    return cut_docs.join(gone.hint("merge"), "id", "left").select(
+    return keyed.join(gone.hint("merge"), ["id", "twin"], "left").select(
         "doc_id", "text", F.col("runs.at").alias("starts"), F.col("runs.end").alias("ends")).mapInArrow(
         remaining, schema)
