@@ -40,6 +40,7 @@ from vigil.operators.temporal import (
     DEFAULT_BUCKET_MINUTES, MICROS_PER_MINUTE, city_hop_partners, falling_amount_streak,
     with_time_buckets)
 from vigil.functions import epoch_micros
+from vigil.plans.fact_ids import FactIds, fact_ids
 from vigil.plans.storage import Store, create_warehouse_tables
 from vigil.session import checkpoint_root, stored
 from vigil.sources.tables import RawTables
@@ -276,12 +277,19 @@ def load_transaction_fact(store: Store, earliest: _dt.date) -> None:
     date on are rebuilt from staging, which gives the same fact as loading
     every file in date order.
     """
-    staged = store.read("stg_transactions").where(F.col("file_date") >= F.lit(earliest))
-    earlier_ids = (store.read("dwh_fact_transactions")
-                   .where(F.col("create_dt") < F.lit(earliest)).select("transaction_id"))
-    rows = facts.load_fact_transactions(staged, earlier_ids)
-    store.overwrite_partitions("dwh_fact_transactions", rows,
+    known = fact_ids(store)
+    store.overwrite_partitions("dwh_fact_transactions", new_transactions(store, known, earliest),
                                replaces=lambda day: day >= earliest.isoformat())
+    known.keep(store.read("dwh_fact_transactions"), earliest)
+
+
+def new_transactions(store: Store, known: FactIds, earliest: _dt.date) -> DataFrame:
+    """Staged rows of files dated ``earliest`` or later whose ids no earlier file delivered.
+
+    Only these rows are shuffled; the ids of the history are read where they lie.
+    """
+    staged = store.read("stg_transactions").where(F.col("file_date") >= F.lit(earliest))
+    return known.unseen(facts.first_delivery(known.spread(staged)), earliest)
 
 
 def load_blacklist_fact(store: Store, files: DataFrame) -> None:

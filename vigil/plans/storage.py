@@ -81,7 +81,7 @@ class Store:
         fs, p = self._fs(path)
         return bool(fs.exists(p))
 
-    def _children(self, path: str) -> list[str]:
+    def children(self, path: str) -> list[str]:
         fs, p = self._fs(path)
         if not fs.exists(p):
             return []
@@ -91,12 +91,12 @@ class Store:
         """True when a table has any committed rows' folder or version."""
         if table in VERSIONED:
             return self.current_path(table) is not None
-        return any(not n.startswith(("_", ".")) for n in self._children(self.path(table)))
+        return any(not n.startswith(("_", ".")) for n in self.children(self.path(table)))
 
     # Versioned tables
     def _versions(self, table: str) -> list[int]:
         out = []
-        for name in self._children(self.path(table)):
+        for name in self.children(self.path(table)):
             if name.startswith("v=") and name[2:].isdigit():
                 if self.exists(posixpath.join(self.path(table), name, "_SUCCESS")):
                     out.append(int(name[2:]))
@@ -110,7 +110,7 @@ class Store:
 
     def replace(self, table: str, df: DataFrame) -> None:
         """Write ``df`` as the next version of a table replaced whole."""
-        taken = [int(n[2:]) for n in self._children(self.path(table))
+        taken = [int(n[2:]) for n in self.children(self.path(table))
                  if n.startswith("v=") and n[2:].isdigit()]
         nxt = (max(taken) + 1) if taken else 1
         df.write.mode("errorifexists").parquet(posixpath.join(self.path(table), f"v={nxt:06d}"))
@@ -149,7 +149,7 @@ class Store:
         partition it names that ``df`` has no rows for becomes empty; all
         others stay as they are.
         """
-        due = {name: self._children(posixpath.join(path, name)) for name in self._children(path)
+        due = {name: self.children(posixpath.join(path, name)) for name in self.children(path)
                if name.startswith(f"{part}=") and replaces(name.partition("=")[2])}
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(part).parquet(path))
@@ -157,7 +157,7 @@ class Store:
         for name, files in due.items():
             folder = posixpath.join(path, name)
             # Every write names its files anew, so unchanged names mean no new rows.
-            if sorted(self._children(folder)) == sorted(files):
+            if sorted(self.children(folder)) == sorted(files):
                 nothing.write.mode("overwrite").parquet(folder)
 
 

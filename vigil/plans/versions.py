@@ -35,7 +35,7 @@ class TerminalVersions:
 
     def last_day(self) -> _dt.date | None:
         """The last snapshot day whose open versions are stored whole."""
-        days = [name[4:] for name in self.store._children(self._path("open"))
+        days = [name[4:] for name in self.store.children(self._path("open"))
                 if name.startswith("day=") and self.store.exists(self._path("open", name, "_SUCCESS"))]
         return _dt.date.fromisoformat(max(days)) if days else None
 
