@@ -21,7 +21,7 @@ ODD_NAMES = [
     "fraud_amount_guess", "fraud_amount_guess_chain", "fraud_card_velocity",
     "duplicate_transaction_deliveries", "orphan_references", "daily_operation_totals",
     "check_constraints", "terminal_change_events", "late_transaction_rows", "fraud_counts",
-    "card_daily_activity", "holder_portfolio",
+    "card_daily_activity", "holder_portfolio", "fraud_evidence",
 ]
 
 
@@ -45,3 +45,12 @@ def test_matches_reference_sql(spark, small_dir, small_duck, name):
 def test_matches_reference_sql_on_dirty_rows(spark, odd_dir, odd_duck, name):
     want = odd_duck.execute(reference_sql(name)).fetchall()
     assert_same_rows(getattr(jobs, name)(spark, odd_dir), want)
+
+
+def test_evidence_covers_exactly_the_report(spark, small_dir):
+    proofs = jobs.fraud_evidence(spark, small_dir).collect()
+    report = jobs.fraud_report_rows(spark, small_dir).collect()
+    assert {(r.event_dt, r.passport, r.event_type) for r in proofs} == {
+        (r.event_dt, r.passport, r.event_type) for r in report}
+    hops = [[r for r in rows if r.event_type == "city_hop"] for rows in (proofs, report)]
+    assert len(hops[0]) == len(hops[1])

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from vigil import config, schemas
 from vigil.operators import (
-    analytics, anomaly, approx, compromise, facts, history, identity, owners, quality, report, rules,
-    staging)
+    analytics, anomaly, approx, compromise, evidence, facts, history, identity, owners, quality, report,
+    rules, staging)
 from vigil.plans import changes, daily
 from vigil.plans.storage import Store, create_warehouse_tables
 from vigil.plans.versions import TerminalVersions
@@ -219,6 +219,14 @@ def report_rows_all_rules(wh: Warehouse, report_dt=config.DEFAULT_REPORT_DT) ->
     ])
 
 
+def fraud_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each operation behind the report, the listing, contract or operation that made it a hit."""
+    wh = warehouse(spark, tables_dir)
+    return evidence.fraud_evidence(
+        stored(wh.fact_transactions, "fact"), wh.owners, wh.fact_blacklist, wh.dim_accounts,
+        wh.terminal_history, wh.busy_cards, wh.busy_terminals)
+
+
 def fraud_report_all_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The report with all seven rules for the default report date (not written)."""
     return report_rows_all_rules(warehouse(spark, tables_dir))
