@@ -164,3 +164,18 @@ def test_check_counts_are_kept_per_file(spark, small_dir, raw):
             "bank_cards": raw.bank_cards, "bank_accounts": raw.bank_accounts, "account_holders": raw.account_holders})
         want += bag(found.select(F.lit(day), "*"))
     assert got == want and len({row[0] for row in want}) == 3
+
+
+def test_backfilled_reports_have_consecutive_ids(spark, raw):
+    root = scratch_dir(spark, "backfill-ids")
+    days = daily.delivery_days(raw)
+    daily.backfill_daily_reports(spark, raw, root, days)
+    store = Store(spark, root)
+    last, rows = 0, store.read("rep_fraud").select("report_dt", "id").collect()
+    for day in days:
+        ids = sorted(r.id for r in rows if r.report_dt == day)
+        assert ids == list(range(last + 1, last + len(ids) + 1)), day
+        last += len(ids)
+    # Running a day again replaces its rows under the same ids and leaves the others alone.
+    daily.write_report(store, daily.report_from_store(store, days[9]), days[9])
+    assert sorted(r.id for r in store.read("rep_fraud").select("id").collect()) == list(range(1, last + 1))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from vigil.plans import daily
 
-ROW = ("event_dt", "passport", "fio", "phone", "event_type")
+ROW = daily.REPORT_ROW
 
 
 def _on_or_after(day: Column, days: list[_dt.date], later: int = 0) -> Column:
@@ -23,21 +23,6 @@ def _on_or_after(day: Column, days: list[_dt.date], later: int = 0) -> Column:
     return F.get(F.filter(calendar, lambda d: d >= day), F.lit(later))
 
 
-def _once_a_day(early: DataFrame, later: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The same states with each row at most once in every day's report.
-
-    Rows are grouped with the single days that hold them, never more than there
-    are delivery days.
-    """
-    none = F.lit(None).cast("date")
-    held = (early.select(*ROW, "report_dt", none.alias("_since"))
-            .unionByName(later.select(*ROW, none.alias("report_dt"), "_since"))
-            .groupBy(*ROW).agg(F.collect_set("report_dt").alias("_days"), F.min("_since").alias("_since")))
-    single = F.filter("_days", lambda d: F.col("_since").isNull() | (d < F.col("_since")))
-    return (held.select(*ROW, F.explode(single).alias("report_dt")),
-            held.where(F.col("_since").isNotNull()).select(*ROW, "_since"))
-
-
 def _steps(early: DataFrame, later: DataFrame, days: list[_dt.date]) -> DataFrame:
     """Copies of a row gained (or lost, below zero) by the report of ``report_dt``."""
     since = _on_or_after(F.col("_since"), days)
@@ -60,7 +45,7 @@ def fraud_report_changes(fact: DataFrame, listings: DataFrame, owners: DataFrame
     lasting = (daily.first_listing_hits(fact, owners, listings).select(*ROW, "_since")
                .unionByName(daily.first_contract_hits(fact, owners, accounts).select(*ROW, "_since"))
                .unionByName(settled.select(*ROW, "_since")))
-    steps = _steps(*_once_a_day(guesses, lasting), days).unionByName(
+    steps = _steps(*daily.once_a_day(guesses, lasting), days).unionByName(
         _steps(*daily.city_hop_states(fact, owners, history, days), days))
     changes = (steps.where(F.col("day").isNotNull()).groupBy(F.col("day").alias("report_dt"), *ROW)
                .agg(F.sum("step").alias("_copies")).where(F.col("_copies") != 0))
