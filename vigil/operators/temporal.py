@@ -205,15 +205,16 @@ def session_fragments(fact: DataFrame, gap_minutes: int = 20,
 
     length = bucket_minutes * MICROS_PER_MINUTE
     rows = (fact.where(F.col("card_num").isNotNull() & F.col("transaction_date").isNotNull())
-            .select("card_num", "transaction_date", "transaction_id", "oper_result")
+            .select("card_num", "transaction_date", "oper_result")
             .withColumn("_bucket", F.floor(epoch_micros("transaction_date") / F.lit(length))))
-    w = Window.partitionBy("card_num", "_bucket").orderBy("transaction_date", "transaction_id")
+    w = Window.partitionBy("card_num", "_bucket").orderBy("transaction_date")
     prev = F.lag("transaction_date").over(w)
     starts = F.when(prev.isNull() | (F.col("transaction_date") > prev + F.make_dt_interval(
         F.lit(0), F.lit(0), F.lit(gap_minutes))), F.lit(1)).otherwise(F.lit(0))
     rows = rows.withColumn("_start", starts)
+    # Rows of one instant always share a fragment, whatever their order.
     rows = rows.withColumn("_frag", F.sum("_start").over(
-        w.rowsBetween(Window.unboundedPreceding, 0)))
+        w.rangeBetween(Window.unboundedPreceding, Window.currentRow)))
     return (rows.groupBy("card_num", "_bucket", "_frag")
             .agg(F.min("transaction_date").alias("session_start"),
                  F.max("transaction_date").alias("session_end"),

@@ -166,6 +166,8 @@ class TransactionFactSink:
         alert tables are independent, so their jobs are submitted together
         and share the cluster.
         """
+        if not self.alert_names:
+            return
         if days is None:
             longest = max(alerts.LOOK_BACK[n] for n in self.alert_names)
             days = affected_days_local(new_rows, longest)
