@@ -40,13 +40,9 @@ def context_rows(fact: DataFrame, days: DataFrame, minutes: int) -> DataFrame:
     """Fact rows on the given days or within ``minutes`` before one of them."""
     ts = F.col("transaction_date")
     later = ts + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(minutes))
-    tagged = fact.where(ts.isNotNull()).withColumn(
-        "_days", F.array_distinct(F.array(F.to_date(ts), F.to_date(later))))
-    # ``days`` has one row per calendar day touched by a batch: small enough
-    # to broadcast.
-    keep = (tagged.select("transaction_id", F.explode("_days").alias("day"))
-            .join(F.broadcast(days), "day", "left_semi").select("transaction_id").distinct())
-    return tagged.drop("_days").join(keep, "transaction_id", "left_semi")
+    # One row per calendar day touched by a batch: a short list.
+    wanted = [r["day"] for r in days.collect()]
+    return fact.where(F.to_date(ts).isin(wanted) | F.to_date(later).isin(wanted))
 
 
 def _on_days(df: DataFrame, days: DataFrame, ts: str) -> DataFrame:
