@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from vigil import config
 from vigil.operators.history import attach_terminal_version
+from vigil.operators.skew import most_frequent
 from vigil.operators.temporal import (
     city_hop_pairs, falling_amount_streak, operations_in_window, session_fragments)
 
@@ -73,7 +74,7 @@ def city_hop_alerts(fact: DataFrame, history: DataFrame, days: DataFrame) -> Dat
     rows = context_rows(fact, days, LOOK_BACK["city_hop"])
     located = attach_terminal_version(
         rows.select("transaction_id", "transaction_date", "card_num", "terminal"),
-        history, columns=("terminal_city",))
+        history, columns=("terminal_city",), busy_terminals=most_frequent(rows, ["terminal"]))
     pairs = city_hop_pairs(located, LOOK_BACK["city_hop"])
     return _on_days(pairs, days, "later_dt").select(
         "earlier_id", "later_id", "card_num", "earlier_city", "later_city", "day")
