@@ -255,18 +255,28 @@ def start_stream(source: DataFrame, sink, checkpoint: str, available_now: bool =
     return writer.start()
 
 
-def transaction_file_stream(spark: SparkSession, folder: str, files_per_batch: int = 1
+def delivered_files(spark: SparkSession, schema: StructType, folder: str,
+                    files_per_batch: int | None) -> DataFrame:
+    """Rows arriving as Parquet files in ``folder``, oldest first.
+
+    A batch takes ``files_per_batch`` files, or with None all that have arrived.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
+
+
+def transaction_file_stream(spark: SparkSession, folder: str, files_per_batch: int | None = 1
                             ) -> DataFrame:
-    """Delivered transaction rows arriving as Parquet files in ``folder``, oldest first."""
-    return (spark.readStream.schema(schemas.CARD_TRANSACTIONS)
-            .option("maxFilesPerTrigger", files_per_batch).parquet(folder))
+    """Delivered transaction rows; see :func:`delivered_files`."""
+    return delivered_files(spark, schemas.CARD_TRANSACTIONS, folder, files_per_batch)
 
 
-def blacklist_file_stream(spark: SparkSession, folder: str, files_per_batch: int = 1
+def blacklist_file_stream(spark: SparkSession, folder: str, files_per_batch: int | None = 1
                           ) -> DataFrame:
-    """Delivered blacklist rows arriving as Parquet files in ``folder``, oldest first."""
-    return (spark.readStream.schema(schemas.PASSPORT_BLACKLIST)
-            .option("maxFilesPerTrigger", files_per_batch).parquet(folder))
+    """Delivered blacklist rows; see :func:`delivered_files`."""
+    return delivered_files(spark, schemas.PASSPORT_BLACKLIST, folder, files_per_batch)
 
 
 # Final results read from the stream-maintained tables

@@ -37,14 +37,16 @@ _HITS = StructType([f for f in schemas.REPORT.fields if f.name != "report_dt"]
                    + [StructField("day", DateType())])
 
 
-def delivery_stream(spark: SparkSession, folders: dict[str, str], files_per_batch: int = 1) -> DataFrame:
+def delivery_stream(spark: SparkSession, folders: dict[str, str], files_per_batch: int | None = 1
+                    ) -> DataFrame:
     """Rows of all feeds as one stream, tagged with their ``feed``.
 
     ``folders`` names the folder of each feed, where delivered files arrive as
-    Parquet, oldest first. Columns a feed does not have are NULL.
+    Parquet, oldest first; with None for ``files_per_batch`` a batch takes all that
+    have arrived. Columns a feed does not have are NULL.
     """
-    feeds = [spark.readStream.schema(FEEDS[feed]).option("maxFilesPerTrigger", files_per_batch)
-             .parquet(folder).withColumn("feed", F.lit(feed)) for feed, folder in folders.items()]
+    feeds = [ingest.delivered_files(spark, FEEDS[feed], folder, files_per_batch)
+             .withColumn("feed", F.lit(feed)) for feed, folder in folders.items()]
     out = feeds[0]
     for feed in feeds[1:]:
         out = out.unionByName(feed, allowMissingColumns=True)
