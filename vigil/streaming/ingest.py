@@ -128,8 +128,13 @@ def store_listings(batch: DataFrame, layout: StreamLayout, batch_id: int) -> Dat
     return spark.read.schema(schemas.FACT_BLACKLIST).parquet(target)
 
 
-def days_listings_reach(fact: DataFrame, owners: DataFrame, listings: DataFrame) -> DataFrame:
+def days_listings_reach(layout: StreamLayout, owners: DataFrame, listings: DataFrame) -> DataFrame:
     """Days with an operation of a listed passport's cards on or after the listing."""
+    # Only operations since the earliest of the listings can matter.
+    since = listings.agg(F.min("date")).first()[0]
+    if since is None:
+        return listings.sparkSession.createDataFrame([], "day date")
+    fact = read_fact(listings.sparkSession, layout, since=since)
     first = listings.groupBy("passport").agg(F.min("date").alias("_from"))
     cards = (owners.join(first, F.col("passport_num") == F.col("passport"))
              .select("card_num", "_from"))
@@ -237,12 +242,12 @@ class BlacklistSink:
         owners = self.fact_sink.owners
         if owners is None:
             return
-        fact = read_fact(spark, self.layout)
-        days = days_listings_reach(fact, owners, new)
+        days = days_listings_reach(self.layout, owners, new)
         found = days.collect()
         if not found:
             return
         days = spark.createDataFrame(found, days.schema)
+        fact = read_fact(spark, self.layout, days=days, look_back_days=0)
         listings_all = read_blacklist(spark, self.layout)
         out = alerts.blacklist_hits(fact, owners, listings_all, days)
         _overwrite_days(out, self.layout.alert("blacklist_hits"), days)

@@ -82,8 +82,7 @@ class LiveReport:
             of("terminals").select(*schemas.TERMINAL_SNAPSHOTS.fieldNames())))
 
         own_days = _days(alerts.affected_days(new, HOUR))
-        listing_days = _days(ingest.days_listings_reach(
-            ingest.read_fact(spark, self.layout), self.owners, listed))
+        listing_days = _days(ingest.days_listings_reach(self.layout, self.owners, listed))
         moved_days = self._moved(spark, versions, applied[0]) if applied else set()
         self.refresh(spark, {
             config.BLACKLISTED_PASSPORT: own_days | listing_days, config.INVALID_CONTRACT: own_days,
