@@ -111,7 +111,8 @@ def store_transactions(batch: DataFrame, layout: StreamLayout, batch_id: int) ->
     # refreshes read only the days they recompute. The option empties days that a
     # stopped attempt wrote.
     (new.withColumn("day", F.to_date("transaction_date")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "static").partitionBy("day").parquet(target))
+     .option("partitionOverwriteMode", "static").option("compression", "zstd")
+     .partitionBy("day").parquet(target))
     return spark.read.schema(schemas.FACT_TRANSACTIONS).parquet(target)
 
 
