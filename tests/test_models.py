@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from collections import defaultdict
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from vigil import jobs
 from vigil.functions import parse_amount
+from vigil.operators import anomaly
 
 
 @pytest.fixture(scope="module")
@@ -122,3 +124,15 @@ def test_anomaly_scores_match_leave_one_out_profile(spark, small_dir):
                 assert g.amount_z == pytest.approx(abs(math.log1p(max(r.a, 0.0)) - mean) / std,
                                                    rel=1e-6)
         assert 0 <= g.anomaly_score <= 3
+
+
+def test_operations_meet_their_cards_profile_in_one_join(spark):
+    rows = spark.createDataFrame(
+        [("a", dt.datetime(2024, 9, 2, 10), "c", "10,00", "Omsk"), ("b", dt.datetime(2024, 9, 2, 10), "c", "12,00", None),
+         ("d", dt.datetime(2024, 9, 3, 11), "c", None, "Omsk"), ("e", dt.datetime(2024, 9, 3, 11), "single", "5,00", None)],
+        "transaction_id string, transaction_date timestamp_ntz, card_num string, amount string, terminal_city string")
+    scores = anomaly.amount_anomaly_scores(rows)
+    got = {r.transaction_id: (r.history_ops, r.hour_rarity, r.place_rarity) for r in scores.collect()}
+    assert got == {"a": (2, 0.5, 0.5), "b": (2, 0.5, 1.0), "d": (2, 1.0, 0.5), "e": (0, None, None)}
+    # One join puts the profile together, the other brings it to the operations.
+    assert scores._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 2

@@ -26,7 +26,7 @@ def amount_anomaly_scores(located_fact: DataFrame) -> DataFrame:
     ``anomaly_score`` adds them, the amount part capped at 1 (three standard
     deviations), so it ranges from 0 to 3. A card with a single operation has
     no other history and scores NULL parts. Profiles are grouped aggregations
-    joined back by key, so a card with a huge history is pre-aggregated in
+    joined back by card, so a card with a huge history is pre-aggregated in
     every task instead of being windowed in one.
     """
     rows = (located_fact.where(F.col("card_num").isNotNull()
@@ -37,14 +37,7 @@ def amount_anomaly_scores(located_fact: DataFrame) -> DataFrame:
             .withColumn("_x", F.when(F.col("amount_value").isNotNull(), F.log1p(
                 F.greatest(F.col("amount_value").cast("double"), F.lit(0.0)))))
             .withColumn("_hour", F.hour("transaction_date")))
-    per_card = rows.groupBy("card_num").agg(
-        F.count(F.lit(1)).alias("_n"), F.count("_x").alias("_nx"),
-        F.sum("_x").alias("_sx"), F.sum(F.col("_x") * F.col("_x")).alias("_sxx"))
-    per_hour = rows.groupBy("card_num", "_hour").agg(F.count(F.lit(1)).alias("_nh"))
-    per_city = rows.where(F.col("city").isNotNull()).groupBy("card_num", "city").agg(
-        F.count(F.lit(1)).alias("_nc"))
-    scored = (rows.join(per_card, "card_num").join(per_hour, ["card_num", "_hour"])
-              .join(per_city, ["card_num", "city"], "left"))
+    scored = rows.join(_profiles(rows), "card_num")
     has_x = F.col("_x").isNotNull().cast("double")
     n_other = F.col("_n") - 1
     nx = F.col("_nx") - has_x
@@ -57,8 +50,9 @@ def amount_anomaly_scores(located_fact: DataFrame) -> DataFrame:
     std = F.greatest(F.sqrt(F.greatest(var, F.lit(0.0))), F.lit(LEAST_SPREAD))
     amount_z = F.when((nx >= 2) & F.col("_x").isNotNull(),
                       F.try_divide(F.abs(F.col("_x") - mean), std))
-    hour_rarity = F.when(n_other > 0, 1 - F.try_divide(F.col("_nh") - 1, n_other))
-    same_city = F.coalesce(F.col("_nc"), F.lit(1)) - 1
+    hour_rarity = F.when(n_other > 0, 1 - F.try_divide(
+        F.try_element_at("_hours", "_hour") - 1, n_other))
+    same_city = F.coalesce(F.try_element_at("_cities", "city"), F.lit(1)) - 1
     place_rarity = F.when(n_other > 0, 1 - F.try_divide(same_city, n_other))
     out = scored.select(
         "transaction_id", "transaction_date", "card_num", "amount_value", "city",
@@ -68,3 +62,21 @@ def amount_anomaly_scores(located_fact: DataFrame) -> DataFrame:
         "anomaly_score",
         F.least(F.coalesce(F.col("amount_z"), F.lit(0.0)) / 3, F.lit(1.0))
         + F.coalesce(F.col("hour_rarity"), F.lit(0.0)) + F.coalesce(F.col("place_rarity"), F.lit(0.0)))
+
+
+def _profiles(rows: DataFrame) -> DataFrame:
+    """One row per card: its counts and amount sums, and its operations per hour and per city.
+
+    The hours and cities lie in maps (24 hours and the cities of a country at
+    most), so that the operations meet all of a profile in a single join.
+    """
+    hours = (rows.groupBy("card_num", "_hour").agg(
+        F.count(F.lit(1)).alias("_n"), F.count("_x").alias("_nx"),
+        F.sum("_x").alias("_sx"), F.sum(F.col("_x") * F.col("_x")).alias("_sxx"))
+        .groupBy("card_num").agg(
+            F.map_from_entries(F.collect_list(F.struct("_hour", "_n"))).alias("_hours"),
+            *[F.sum(c).alias(c) for c in ("_n", "_nx", "_sx", "_sxx")]))
+    cities = (rows.where(F.col("city").isNotNull()).groupBy("card_num", "city")
+              .agg(F.count(F.lit(1)).alias("_n")).groupBy("card_num")
+              .agg(F.map_from_entries(F.collect_list(F.struct("city", "_n"))).alias("_cities")))
+    return hours.join(cities, "card_num", "left")
