@@ -10,7 +10,8 @@ from hypothesis import HealthCheck, given, settings, strategies as st
 from vigil import schemas
 from vigil.operators import history
 from vigil.operators.temporal import (
-    card_sessions, city_hop_pairs, city_hop_partners, falling_amount_streak, operations_in_window)
+    card_sessions, city_hop_pairs, city_hop_partners, close_rows, falling_amount_streak, mark_close,
+    operations_in_window)
 
 SETTINGS = settings(max_examples=8, deadline=None,
                     suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -103,6 +104,28 @@ def test_city_pairs_match_brute_force(spark, rows):
     assert joined == pairs
 
 
+@SETTINGS
+@given(rows=rows_strategy)
+def test_looking_back_over_close_operations_finds_the_same(spark, rows):
+    # The times lie around midnight, where one time bucket ends and the next begins.
+    fact = _fact(spark, _tx(rows))
+    marked = mark_close(fact).cache()
+    near = close_rows(marked)
+    assert sorted(r.transaction_id for r in marked.where("_core").collect()) == [t[0] for t in _tx(rows)]
+
+    def found(df, *columns):
+        return sorted(tuple(r) for r in df.select(*columns).collect())
+
+    ids = ("transaction_id", "previous_id")
+    assert found(falling_amount_streak(near, bucketed=True), *ids) == found(falling_amount_streak(fact), *ids)
+    counts = ("transaction_id", "ops_in_window")
+    assert found(operations_in_window(near, bucketed=True).where("ops_in_window > 1"), *counts) == found(
+        operations_in_window(fact).where("ops_in_window > 1"), *counts)
+    pairs = ("earlier_id", "later_id")
+    cities = lambda df: df.withColumnRenamed("terminal", "terminal_city")
+    assert found(city_hop_pairs(cities(near), bucketed=True), *pairs) == found(city_hop_pairs(cities(fact)), *pairs)
+
+
 @SETTINGS
 @given(rows=rows_strategy)
 def test_sessions_match_brute_force(spark, rows):

@@ -11,6 +11,8 @@ dropped after the window.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from vigil.functions import epoch_micros
@@ -20,6 +22,11 @@ MICROS_PER_MINUTE = 60_000_000
 # Default bucket length: wide enough that a 20-minute or one-hour halo adds
 # few duplicate rows, narrow enough to split a busy card over many tasks.
 DEFAULT_BUCKET_MINUTES = 240
+# Twice a day is enough for operations that are only compared with their neighbours.
+CLOSE_BUCKET_MINUTES = 720
+
+# What rows cut into time buckets carry beside their own columns.
+BUCKET_COLUMNS = ("_bucket", "_core", "_micros")
 
 
 def with_time_buckets(df: DataFrame, ts: str, halo_minutes: int,
@@ -61,10 +68,39 @@ def card_sequence_window(key: str = "card_num", ts: str = "transaction_date",
     return Window.partitionBy(key, *keys, "_bucket").orderBy(F.col(ts), F.col(tie))
 
 
+def mark_close(fact: DataFrame, minutes: int = 60, bucket_minutes: int = CLOSE_BUCKET_MINUTES,
+               keys: tuple[str, ...] = ()) -> DataFrame:
+    """Operations with ``_close``: whether another one of their card is at most ``minutes`` away.
+
+    Most operations stand alone, and a rule that looks back at most ``minutes`` finds
+    the same hits without them. The rows come cut into time buckets, with ``_bucket``
+    and ``_core``. Core rows are the operations with a card and a time, each once; close
+    rows also hold the halo, and are read with ``bucketed=True``.
+    """
+    ts = F.col("transaction_date")
+    rows = with_time_buckets(fact.where(F.col("card_num").isNotNull()), "transaction_date", minutes,
+                             bucket_minutes).drop("_micros").repartition("card_num", *keys, "_bucket")
+    # Card numbers begin alike, so they are slow to sort; a hash is not.
+    rows = rows.withColumn("_card", F.xxhash64("card_num"))
+    w = Window.partitionBy("_card", "card_num", *keys, "_bucket").orderBy(ts)
+    rows = rows.select("*", F.lag(ts).over(w).alias("_before"), F.lead(ts).over(w).alias("_after"))
+    reach = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(minutes))
+    close = F.coalesce(ts <= F.col("_before") + reach, F.lit(False)) | F.coalesce(
+        F.col("_after") <= ts + reach, F.lit(False))
+    return (rows.withColumn("_close", close).drop("_before", "_after", "_card")
+            .where(F.col("_core") | F.col("_close")))
+
+
+def close_rows(marked: DataFrame) -> DataFrame:
+    """The close rows of :func:`mark_close`, for rules that take ``bucketed`` rows."""
+    return marked.where("_close").drop("_close").withColumn("_micros", epoch_micros("transaction_date"))
+
+
 def falling_amount_streak(fact: DataFrame, failures: int = 1, minutes: int = 20,
                           success: str = "SUCCESS", failure: str = "FAILURE",
                           bucket_minutes: int = DEFAULT_BUCKET_MINUTES,
-                          keys: tuple[str, ...] = (), bucketed: bool = False) -> DataFrame:
+                          keys: tuple[str, ...] = (), bucketed: bool = False,
+                          carry: tuple[str, ...] = ()) -> DataFrame:
     """Successes right after ``failures`` failed attempts with falling amounts.
 
     Per card, in time order (ties by id): the row succeeds, the ``failures``
@@ -73,33 +109,34 @@ def falling_amount_streak(fact: DataFrame, failures: int = 1, minutes: int = 20,
     (inclusive). Every row of the card takes part, failed or not; an
     unparseable amount never qualifies. Returns the hit rows with
     ``previous_id``, the id of the row just before. ``bucketed`` rows
-    already carry ``_bucket``, ``_core`` and ``_micros``.
+    already carry ``_bucket``, ``_core`` and ``_micros``. ``carry`` names further
+    columns of the hit to return, such as its amount.
     """
     from vigil.functions import parse_amount
 
-    extra = ("_bucket", "_core", "_micros") if bucketed else ()
+    extra = BUCKET_COLUMNS if bucketed else ()
     rows = (fact.where(F.col("card_num").isNotNull())
             .select("transaction_id", "transaction_date", "card_num", "oper_result", *keys,
-                    *extra, parse_amount("amount").alias("_amount")))
+                    *extra, "amount", *[c for c in carry if c != "amount"]))
     if not bucketed:
         rows = with_time_buckets(rows, "transaction_date", minutes, bucket_minutes)
     w = card_sequence_window(keys=keys)
     lags = []
     for i in range(1, failures + 1):
         lags += [F.lag("oper_result", i).over(w).alias(f"_res{i}"),
-                 F.lag("_amount", i).over(w).alias(f"_amt{i}"),
-                 F.lag("transaction_date", i).over(w).alias(f"_ts{i}")]
-    rows = rows.select("*", F.lag("transaction_id", 1).over(w).alias("previous_id"), *lags)
-    cond = (F.col("oper_result") == F.lit(success)) & F.col("_amount").isNotNull()
-    newer = F.col("_amount")
+                 F.lag("amount", i).over(w).alias(f"_amt{i}")]
+    rows = rows.select("*", F.lag("transaction_id", 1).over(w).alias("previous_id"),
+                       F.lag("transaction_date", failures).over(w).alias("_oldest"), *lags)
+    # Few rows pass these tests, so only their amounts are parsed.
+    likely = F.col("_core") & (F.col("oper_result") == F.lit(success))
     for i in range(1, failures + 1):
-        cond = cond & (F.col(f"_res{i}") == F.lit(failure)) & (F.col(f"_amt{i}") > newer)
-        newer = F.col(f"_amt{i}")
-    oldest = F.col(f"_ts{failures}")
-    cond = cond & (F.col("transaction_date") <= oldest + F.make_dt_interval(
+        likely = likely & (F.col(f"_res{i}") == F.lit(failure))
+    likely = likely & (F.col("transaction_date") <= F.col("_oldest") + F.make_dt_interval(
         F.lit(0), F.lit(0), F.lit(minutes)))
-    hits = rows.where(F.col("_core") & F.coalesce(cond, F.lit(False)))
-    return hits.select("transaction_id", "transaction_date", "card_num", "previous_id", *keys)
+    amounts = [parse_amount(c) for c in ("amount", *[f"_amt{i}" for i in range(1, failures + 1)])]
+    falling = [older > newer for newer, older in zip(amounts, amounts[1:])]
+    hits = rows.where(reduce(Column.__and__, falling, likely))
+    return hits.select("transaction_id", "transaction_date", "card_num", "previous_id", *keys, *carry)
 
 
 def _range_count(order_micros: Column, partition: list, minutes: int, value: Column) -> Column:
@@ -110,15 +147,17 @@ def _range_count(order_micros: Column, partition: list, minutes: int, value: Col
 
 def operations_in_window(fact: DataFrame, minutes: int = 20,
                          bucket_minutes: int = DEFAULT_BUCKET_MINUTES,
-                         keys: tuple[str, ...] = ()) -> DataFrame:
+                         keys: tuple[str, ...] = (), bucketed: bool = False) -> DataFrame:
     """For each row: operations of its card timed in [t - minutes, t], inclusive.
 
     Counts the row itself and every row at the same instant. Rows without a
     card or time are left out.
     """
+    extra = BUCKET_COLUMNS if bucketed else ()
     rows = (fact.where(F.col("card_num").isNotNull())
-            .select("transaction_id", "transaction_date", "card_num", *keys))
-    rows = with_time_buckets(rows, "transaction_date", minutes, bucket_minutes)
+            .select("transaction_id", "transaction_date", "card_num", *keys, *extra))
+    if not bucketed:
+        rows = with_time_buckets(rows, "transaction_date", minutes, bucket_minutes)
     count = _range_count(F.col("_micros"), ["card_num", *keys, "_bucket"], minutes, F.lit(1))
     return core_rows(rows.select("*", count.alias("ops_in_window")))
 
@@ -134,7 +173,7 @@ def city_hop_partners(rows: DataFrame, minutes: int = 60,
     The count is all partners in range minus those in the same city, each a
     range-window count, so no pair is ever materialised.
     """
-    extra = ("_bucket", "_core", "_micros") if bucketed else ()
+    extra = BUCKET_COLUMNS if bucketed else ()
     rows = (rows.where(F.col("card_num").isNotNull() & F.col("terminal_city").isNotNull())
             .select("transaction_id", "transaction_date", "card_num", "terminal_city", *keys,
                     *extra))
@@ -154,34 +193,41 @@ def city_hop_partners(rows: DataFrame, minutes: int = 60,
     return core_rows(rows.select("*", partners.alias("partners")))
 
 
-def city_hop_pairs(rows: DataFrame, minutes: int = 60) -> DataFrame:
+def city_hop_pairs(rows: DataFrame, minutes: int = 60, bucketed: bool = False,
+                   carry: tuple[str, ...] = ()) -> DataFrame:
     """Every (earlier, later) pair of one card in different cities within ``minutes``.
 
     An interval self-join made an equi-join: time is cut into buckets of the
     window length, the earlier side is sent to its own bucket and the next,
     and the later side meets it on (card, bucket). Each pair meets exactly
-    once and only rows at most two buckets apart are ever compared.
+    once and only rows at most two buckets apart are ever compared. ``bucketed``
+    rows come from :func:`close_rows`, and pairs are sought within their buckets.
+    ``carry`` names further columns of the later row to return.
     """
     length = minutes * MICROS_PER_MINUTE
+    if not bucketed:
+        rows = rows.withColumns({"_bucket": F.lit(0), "_core": F.lit(True)})
     base = (rows.where(F.col("card_num").isNotNull() & F.col("terminal_city").isNotNull()
                        & F.col("transaction_date").isNotNull())
-            .select("transaction_id", "transaction_date", "card_num", "terminal_city")
+            .select("transaction_id", "transaction_date", "card_num", "terminal_city", "_bucket", "_core", *carry)
             .withColumn("_b", F.floor(epoch_micros("transaction_date") / F.lit(length))))
     earlier = base.select(
         F.col("transaction_id").alias("earlier_id"), F.col("transaction_date").alias("_ets"),
         F.col("card_num").alias("_ecard"), F.col("terminal_city").alias("earlier_city"),
+        F.col("_bucket").alias("_ebucket"),
         F.explode(F.array(F.col("_b"), F.col("_b") + 1)).alias("_eb"))
-    later = base.select(
+    later = base.where("_core").select(
         F.col("transaction_id").alias("later_id"), F.col("transaction_date").alias("_lts"),
-        "card_num", F.col("terminal_city").alias("later_city"), F.col("_b").alias("_lb"))
+        "card_num", "_bucket", *carry, F.col("terminal_city").alias("later_city"), F.col("_b").alias("_lb"))
     cond = ((F.col("card_num") == F.col("_ecard")) & (F.col("_lb") == F.col("_eb"))
+            & (F.col("_bucket") == F.col("_ebucket"))
             & (F.col("_ets") < F.col("_lts"))
             & (F.col("_lts") <= F.col("_ets") + F.make_dt_interval(F.lit(0), F.lit(0),
                                                                    F.lit(minutes)))
             & (F.col("earlier_city") != F.col("later_city")))
     return (later.join(earlier, cond)
             .select("earlier_id", "later_id", "card_num", "earlier_city", "later_city",
-                    F.col("_ets").alias("earlier_dt"), F.col("_lts").alias("later_dt")))
+                    F.col("_ets").alias("earlier_dt"), F.col("_lts").alias("later_dt"), *carry))
 
 
 def card_sessions(fact: DataFrame, gap_minutes: int = 20,
