@@ -53,6 +53,12 @@ def test_fact_load_keeps_one_copy_per_id_before_the_shuffle(spark, small_dir):
     assert any("WindowGroupLimit" in line and "Partial" in line for line in lines[exchange:])
 
 
+def test_report_rules_share_one_fact(spark, small_dir):
+    # No rule picks the first delivery of every id again.
+    text = plan(jobs.fraud_report_rows(spark, small_dir))
+    assert "windowspecdefinition(transaction_id" not in text
+
+
 @pytest.mark.parametrize("name", ["fraud_amount_guess", "fraud_card_velocity", "fraud_city_hop"])
 def test_card_windows_are_split_by_time_bucket(spark, small_dir, name):
     # A busy card spreads over (card, time bucket) partitions instead of one task.
