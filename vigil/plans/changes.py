@@ -12,6 +12,7 @@ import datetime as _dt
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from vigil.operators.temporal import close_rows
 from vigil.plans import daily
 
 ROW = daily.REPORT_ROW
@@ -33,20 +34,22 @@ def _steps(early: DataFrame, later: DataFrame, days: list[_dt.date]) -> DataFram
     return gone.unionByName(later.select(*ROW, since.alias("day"), F.lit(1).alias("step")))
 
 
-def fraud_report_changes(fact: DataFrame, listings: DataFrame, owners: DataFrame, accounts: DataFrame,
+def fraud_report_changes(marked: DataFrame, listings: DataFrame, owners: DataFrame, accounts: DataFrame,
                          history: DataFrame, days: list[_dt.date]) -> DataFrame:
     """Report rows added or withdrawn by each day's report, with the number of copies.
 
+    ``marked`` is as in :func:`vigil.operators.rules.daily_rules`, with ``create_dt``.
     ``days`` are the delivery days, ascending; the first is compared with an
     empty report. Rows are the same when time, passport, name, phone and rule
     are. Added less withdrawn copies up to a day give that day's report.
     """
-    guesses, settled = daily.amount_guess_states(fact, owners, days)
+    fact, near = marked.where("_core"), close_rows(marked)
+    guesses, settled = daily.amount_guess_states(near, owners, days)
     lasting = (daily.first_listing_hits(fact, owners, listings).select(*ROW, "_since")
                .unionByName(daily.first_contract_hits(fact, owners, accounts).select(*ROW, "_since"))
                .unionByName(settled.select(*ROW, "_since")))
     steps = _steps(*daily.once_a_day(guesses, lasting), days).unionByName(
-        _steps(*daily.city_hop_states(fact, owners, history, days), days))
+        _steps(*daily.city_hop_states(near, owners, history, days), days))
     changes = (steps.where(F.col("day").isNotNull()).groupBy(F.col("day").alias("report_dt"), *ROW)
                .agg(F.sum("step").alias("_copies")).where(F.col("_copies") != 0))
     return changes.select(
