@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
 
 from tests.compare import as_bag
-from vigil import jobs
+from vigil import jobs, schemas
 from vigil.functions import file_date_from_name
 from vigil.plans.warehouse import Warehouse
 from vigil.sources.tables import read_raw_tables
@@ -95,3 +96,15 @@ def test_stopped_and_repeated_batches(spark, warehouse, report_rows, tmp_path):
     files.load(sink, files_per_batch=5)
     assert as_bag(live_report.current_report(spark, sink.layout).collect()) == report_rows
     assert spark.read.parquet(sink.layout.quarantine).columns[-2:] == ["reason", "batch"]
+
+
+def test_rules_that_look_back_read_only_close_operations(spark, warehouse, tmp_path):
+    # Made-up operations: a pair across midnight, one alone, and a pair on another day.
+    times = {"a": "01 23:50", "b": "02 00:10", "alone": "02 12:00", "c": "05 10:00", "d": "05 10:05"}
+    sink = live(warehouse, tmp_path)
+    rows = spark.createDataFrame(
+        [("transactions_05092024.txt", i, dt.datetime.fromisoformat(f"2024-09-{t}"), "10,00", "card", "PAYMENT",
+          "SUCCESS", "T1") for i, t in times.items()], schemas.CARD_TRANSACTIONS)
+    ingest.store_transactions(rows, sink.layout, 0)
+    near = sink._close_operations(spark, {dt.date(2024, 9, 2)})
+    assert {r["transaction_id"] for r in near.collect()} == {"a", "b"}

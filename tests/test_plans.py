@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from vigil import jobs
+from vigil.operators import facts
 
 RULE_JOBS = ["fraud_blacklisted_passport", "fraud_invalid_contract",
              "fraud_invalid_contract_account_scope", "fraud_city_hop", "fraud_city_hop_dedupe",
@@ -69,3 +70,9 @@ def test_card_windows_are_split_by_time_bucket(spark, small_dir, name):
                and ("transaction_date" in line or "_micros" in line)]
     assert windows
     assert all("_bucket" in line for line in windows)
+
+
+def test_known_ids_are_left_out_without_shuffling_the_new_rows_twice(spark, small_dir):
+    staged = jobs.ingest_transaction_files(spark, small_dir)
+    text = plan(facts.load_fact_transactions(staged, staged))
+    assert text.count("windowspecdefinition(transaction_id") == 1

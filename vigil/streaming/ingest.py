@@ -21,6 +21,7 @@ from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 from vigil import schemas
 from vigil.operators import facts, staging
 from vigil.plans.storage import Store
+from vigil.session import stored
 from vigil.streaming import alerts
 
 
@@ -137,8 +138,11 @@ def days_listings_reach(layout: StreamLayout, owners: DataFrame, listings: DataF
         return listings.sparkSession.createDataFrame([], "day date")
     fact = read_fact(listings.sparkSession, layout, since=since)
     first = listings.groupBy("passport").agg(F.min("date").alias("_from"))
-    cards = (owners.join(first, F.col("passport_num") == F.col("passport"))
-             .select("card_num", "_from"))
+    # Few cards are newly listed. Once stored their size is known, and Spark sends them to
+    # the operations instead of shuffling those.
+    cards = stored(owners.select("card_num", "passport_num")
+                   .join(first, F.col("passport_num") == F.col("passport"))
+                   .select("card_num", "_from"), "listed-cards")
     return (fact.join(cards, "card_num")
             .where(F.to_date("transaction_date") >= F.col("_from"))
             .select(F.to_date("transaction_date").alias("day")).distinct())

@@ -26,8 +26,10 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from vigil import config, schemas
 from vigil.operators import report, rules, staging
+from vigil.operators.temporal import close_rows, mark_close
 from vigil.plans.storage import Store
 from vigil.plans.versions import TerminalVersions
+from vigil.session import stored
 from vigil.streaming import alerts, ingest
 
 FEEDS = {"transactions": schemas.CARD_TRANSACTIONS, "terminals": schemas.TERMINAL_SNAPSHOTS,
@@ -97,22 +99,38 @@ class LiveReport:
     def refresh(self, spark: SparkSession, days: dict[str, set[_dt.date]]) -> None:
         """Replace each rule's hits on its ``days``; the rules run side by side."""
         due = [(rule, wanted) for rule, wanted in days.items() if wanted]
+        look_back = days.get(config.CITY_HOP, set()) | days.get(config.AMOUNT_GUESS, set())
+        near = self._close_operations(spark, look_back) if look_back else None
         with ThreadPoolExecutor(max_workers=len(due) or 1) as pool:
-            list(pool.map(lambda item: self._refresh_rule(spark, *item), due))
-
-    def _refresh_rule(self, spark: SparkSession, rule: str, days: set[_dt.date]) -> None:
-        calendar = spark.createDataFrame([(d,) for d in sorted(days)], "day date")
-        fact = ingest.read_fact(spark, self.layout, days=calendar)
-        if rule == config.BLACKLISTED_PASSPORT:
-            hits = rules.fraud_blacklisted_passport(
-                fact, self.owners, ingest.read_blacklist(spark, self.layout))
-        elif rule == config.INVALID_CONTRACT:
-            hits = rules.fraud_invalid_contract(fact, self.owners, self.accounts)
-        elif rule == config.CITY_HOP:
+            list(pool.map(lambda item: self._refresh_rule(spark, near, *item), due))
+
+    def _close_operations(self, spark: SparkSession, days: set[_dt.date]) -> DataFrame:
+        """The operations that the rules which look back can pair on ``days``, found once for both."""
+        calendar = _calendar(spark, days)
+        fact = alerts.context_rows(ingest.read_fact(spark, self.layout, days=calendar), calendar, HOUR)
+        return close_rows(stored(mark_close(fact.select(*rules.LOOK_BACK_COLUMNS), HOUR).where("_close"), "close"))
+
+    def _listed_owners(self, spark: SparkSession) -> DataFrame:
+        """Owners with a listed passport: few, and once stored Spark knows that."""
+        listed = ingest.read_blacklist(spark, self.layout).select(F.col("passport").alias("passport_num"))
+        return stored(self.owners.select("card_num", "passport_num", "fio", "phone").join(
+            listed.distinct(), "passport_num", "left_semi"), "listed-owners")
+
+    def _refresh_rule(self, spark: SparkSession, near: DataFrame | None, rule: str, days: set[_dt.date]) -> None:
+        if rule == config.CITY_HOP:
             versions = TerminalVersions(spark, self.layout.path("terminals")).read()
-            hits = rules.fraud_city_hop(fact, self.owners, versions)
+            hits = rules.fraud_city_hop(near, self.owners, versions, bucketed=True)
+        elif rule == config.AMOUNT_GUESS:
+            hits = rules.fraud_amount_guess(near, self.owners, bucketed=True)
         else:
-            hits = rules.fraud_amount_guess(fact, self.owners)
+            fact = ingest.read_fact(spark, self.layout, days=_calendar(spark, days), look_back_days=0)
+            if rule == config.BLACKLISTED_PASSPORT:
+                listed = self._listed_owners(spark)
+                hits = rules.fraud_blacklisted_passport(
+                    fact.join(listed.select("card_num"), "card_num", "left_semi"), listed,
+                    ingest.read_blacklist(spark, self.layout))
+            else:
+                hits = rules.fraud_invalid_contract(fact, self.owners, self.accounts)
         path = _hits_path(self.layout, rule)
         hits = hits.drop("report_dt").withColumn("day", F.to_date("event_dt")).where(
             F.col("day").isin(sorted(days)))
@@ -120,6 +138,10 @@ class LiveReport:
         Store(spark, path).overwrite_folders(path, hits, "day", due.__contains__)
 
 
+def _calendar(spark: SparkSession, days: set[_dt.date]) -> DataFrame:
+    return spark.createDataFrame([(d,) for d in sorted(days)], "day date")
+
+
 def _days(found: DataFrame) -> set[_dt.date]:
     """The days as a local set: one entry per calendar day, however many rows there are."""
     return {r["day"] for r in found.collect() if r["day"] is not None}
